@@ -37,7 +37,9 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
 
 
 def clip(c: Column | str, bound: float) -> Column:
-    return F.greatest(F.lit(-bound), F.least(F.lit(bound), _col(c)))
+    """Clip to [-bound, bound]; NULL stays NULL (greatest/least alone would skip it)."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.greatest(F.lit(-bound), F.least(F.lit(bound), c)))
 
 
 def no_negative_zero(c: Column | str) -> Column:
