@@ -12,19 +12,34 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlane.operators import audit as au
+from pitlane.operators import documents
 from pitlane.operators import factors as fx
 from pitlane.operators import prices, sectors, staging, universe
 from pitlane.policy import DEFAULT_POLICY, Policy
+from pitlane.plans.storage import cut_lineage
 from pitlane.sources import RawTables
 
 
 class FactorBuild:
-    def __init__(self, spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        policy: Policy = DEFAULT_POLICY,
+        audit_limits: au.AuditLimits | None = None,
+        materialize: bool = True,
+    ):
+        self.materialize = materialize
         self.spark = spark
         self.base_dir = base_dir
         self.policy = policy
+        self.audit_limits = audit_limits or au.AuditLimits.from_policy(policy)
         self.raw = RawTables(spark, base_dir)
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialize else df
+
     # ------------------------------------------------------------ staging and silver
     @cached_property
     def staged_facts(self) -> DataFrame:
@@ -32,7 +47,9 @@ class FactorBuild:
 
     @cached_property
     def first_reported(self) -> DataFrame:
-        return staging.first_reported_facts(self.staged_facts, self.policy)
+        return self._cut(
+            staging.first_reported_facts(self.staged_facts, self.policy)
+        )
 
     @cached_property
     def annual(self) -> DataFrame:
@@ -44,7 +61,9 @@ class FactorBuild:
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        return prices.adjusted_prices(self.staged_prices)
+        return self._cut(
+            prices.adjusted_prices(self.staged_prices)
+        )
 
     @cached_property
     def month_end(self) -> DataFrame:
@@ -57,9 +76,11 @@ class FactorBuild:
     # ------------------------------------------------------------ universe
     @cached_property
     def sector_map(self) -> DataFrame:
-        return sectors.refresh_sector_map(
+        return self._cut(
+            sectors.refresh_sector_map(
             self.raw.sector_records, self.raw.index_members, self.raw.membership_history, self.policy
         )
+        )
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -67,11 +88,15 @@ class FactorBuild:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return universe.rebalance_grid(self.calendar, self.timeline, self.sector_map, self.policy)
+        return self._cut(
+            universe.rebalance_grid(self.calendar, self.timeline, self.sector_map, self.policy)
+        )
 
     @cached_property
     def ticker_counts(self) -> DataFrame:
-        return universe.multi_class_issuers(self.grid)
+        return self._cut(
+            universe.multi_class_issuers(self.grid)
+        )
 
     # ------------------------------------------------------------ factors
     @cached_property
@@ -80,29 +105,41 @@ class FactorBuild:
 
     @cached_property
     def revenue(self) -> DataFrame:
-        return fx.revenue_lookup(self.keys, self.annual, self.policy)
+        return self._cut(
+            fx.revenue_lookup(self.keys, self.annual, self.policy)
+        )
 
     @cached_property
     def momentum(self) -> DataFrame:
-        return fx.momentum_factor(self.grid, self.month_end, self.policy)
+        return self._cut(
+            fx.momentum_factor(self.grid, self.month_end, self.policy)
+        )
 
     @cached_property
     def growth(self) -> DataFrame:
-        return fx.growth_factor(self.grid, self.annual, self.revenue, self.policy)
+        return self._cut(
+            fx.growth_factor(self.grid, self.annual, self.revenue, self.policy)
+        )
 
     @cached_property
     def sbc(self) -> DataFrame:
-        return fx.sbc_factor(self.grid, self.annual, self.revenue, self.policy)
+        return self._cut(
+            fx.sbc_factor(self.grid, self.annual, self.revenue, self.policy)
+        )
 
     @cached_property
     def fcf(self) -> DataFrame:
-        return fx.fcf_yield_factor(
+        return self._cut(
+            fx.fcf_yield_factor(
             self.grid, self.annual, self.first_reported, self.adjusted, self.ticker_counts, self.policy
         )
+        )
 
     @cached_property
     def earnings(self) -> DataFrame:
-        return fx.earnings_growth_factor(self.grid, self.first_reported, self.policy)
+        return self._cut(
+            fx.earnings_growth_factor(self.grid, self.first_reported, self.policy)
+        )
 
     @cached_property
     def pillars(self) -> DataFrame:
@@ -112,4 +149,58 @@ class FactorBuild:
 
     @cached_property
     def composite(self) -> DataFrame:
-        return fx.composite_scores(self.grid, self.pillars, self.policy)
+        return self._cut(
+            fx.composite_scores(self.grid, self.pillars, self.policy)
+        )
+
+    # ------------------------------------------------------------ coverage and audit
+    @cached_property
+    def flags(self) -> DataFrame:
+        return self._cut(
+            au.coverage_flags(self.composite, self.fcf, self.sbc, self.adjusted)
+        )
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        return au.coverage_report(self.composite, self.flags)
+
+    @cached_property
+    def coverage_by_sector(self) -> DataFrame:
+        return au.coverage_report_by_sector(self.composite, self.flags)
+
+    @cached_property
+    def ages(self) -> DataFrame:
+        return self._cut(
+            au.input_ages(self.composite, self.fcf, self.sbc, self.growth, self.earnings, self.adjusted)
+        )
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        return self._cut(
+            au.input_statuses(
+            self.composite, self.grid, self.annual, self.first_reported, self.fcf, self.sbc,
+            self.growth, self.earnings, self.adjusted, self.policy,
+        )
+        )
+
+    @cached_property
+    def eligibility(self) -> DataFrame:
+        return au.research_eligibility(self.composite, self.ages, self.audit_limits)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self._cut(
+            documents.profile_fact_documents(self.raw.fact_documents)
+        )
+
+    @cached_property
+    def scope(self) -> DataFrame:
+        return au.reporting_scope(self.composite, self.profiles)
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        return self._cut(
+            au.audit_research_signals(
+            self.composite, self.ages, self.statuses, self.eligibility, self.scope
+        )
+        )

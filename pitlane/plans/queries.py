@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.operators import sectors, universe
+from pitlane.operators import audit, documents, sectors, universe
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import DEFAULT_POLICY, Policy
 
@@ -119,3 +119,106 @@ def pillar_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def composite_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equal-weight composite of the four pillars."""
     return _build(spark, base_dir).composite
+
+
+# ---------------------------------------------------------------- documents
+def flatten_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept facts of fetched company-facts documents, one row per fact."""
+    return documents.flatten_company_facts(_build(spark, base_dir).raw.fact_documents)
+
+
+def profile_fact_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetched document: issuer name, namespaces, kept fact count and refresh status."""
+    return _build(spark, base_dir).profiles
+
+
+def flatten_ticker_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One issuer id and title per ticker of the fetched directory."""
+    return documents.flatten_ticker_directory(_build(spark, base_dir).raw.ticker_directory)
+
+
+# ---------------------------------------------------------------- coverage and audit
+def coverage_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fifteen reasons why a composite row lacks inputs or scores."""
+    return _build(spark, base_dir).flags
+
+
+def coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coverage per rebalance date."""
+    return _build(spark, base_dir).coverage
+
+
+def coverage_report_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coverage per rebalance date and sector."""
+    return _build(spark, base_dir).coverage_by_sector
+
+
+def input_ages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age of each scored input at the rebalance date, with the signal price."""
+    return _build(spark, base_dir).ages
+
+
+def _status(spark, base_dir, column):
+    return _build(spark, base_dir).statuses.select("rebalance_date", "ticker", column)
+
+
+def fcf_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why a row's cash-flow-yield score is missing."""
+    return _status(spark, base_dir, "fcf_status")
+
+
+def sbc_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why a row's stock-compensation score is missing."""
+    return _status(spark, base_dir, "sbc_status")
+
+
+def growth_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why a row's growth score is missing."""
+    return _status(spark, base_dir, "growth_status")
+
+
+def quality_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why a row's quality score is missing."""
+    return _status(spark, base_dir, "quality_status")
+
+
+def research_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each composite row is a usable research signal."""
+    return _build(spark, base_dir).eligibility
+
+
+def reporting_scope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issuers reporting only in the IFRS taxonomy."""
+    return _build(spark, base_dir).scope
+
+
+def audit_research_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Composite rows with ages, statuses, eligibility and reporting scope."""
+    return _build(spark, base_dir).signals
+
+
+def audit_period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit coverage per rebalance date."""
+    return audit.audit_period_summary(_build(spark, base_dir).signals)
+
+
+def audit_sector_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit counts per rebalance date and sector."""
+    return audit.audit_sector_summary(_build(spark, base_dir).signals)
+
+
+def input_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per factor and input status in the latest period."""
+    return audit.input_status_counts(_build(spark, base_dir).signals)
+
+
+def audit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row audit totals."""
+    b = _build(spark, base_dir)
+    return audit.audit_totals(b.signals, b.composite)
+
+
+def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members whose rebalance dates lack a price bar."""
+    b = _build(spark, base_dir)
+    return audit.price_gaps(b.grid, b.adjusted)
