@@ -69,14 +69,7 @@ def rebalance_grid(
     row per month, so it is broadcast into the interval join. When several windows cover, the latest
     start wins, then the latest end (open latest), then the smallest id.
     """
-    d_ts = F.col("rebalance_date").cast("timestamp_ntz")
-    windows = timeline.where(F.col("membership_quality").isin(*policy.membership_labels))
-    covered = windows.join(
-        F.broadcast(calendar.select("rebalance_date")),
-        (F.col("valid_from") < d_ts + F.expr("INTERVAL 1 DAY"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > d_ts)),
-        "inner",
-    )
+    covered = covered_windows(calendar, timeline, policy)
     w = Window.partitionBy("rebalance_date", "ticker").orderBy(
         F.col("valid_from").desc(),
         F.col("valid_to").desc_nulls_first(),
@@ -95,6 +88,22 @@ def rebalance_grid(
     )
 
 
+def covered_windows(calendar: DataFrame, timeline: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every (rebalance_date, window) pair where an allowed window covers the date.
+
+    The calendar holds one row per month, a bound that does not grow with the data, so it is
+    broadcast into the interval join.
+    """
+    d_ts = F.col("rebalance_date").cast("timestamp_ntz")
+    windows = timeline.where(F.col("membership_quality").isin(*policy.membership_labels))
+    return windows.join(
+        F.broadcast(calendar.select("rebalance_date")),
+        (F.col("valid_from") < d_ts + F.expr("INTERVAL 1 DAY"))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > d_ts)),
+        "inner",
+    )
+
+
 def issuer_ticker_count(grid: DataFrame) -> DataFrame:
     """Distinct tickers sharing each (rebalance_date, cik); NULL ids are not counted together."""
     return (

@@ -8,11 +8,13 @@ later stages reuse, which also cuts the plan's lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators import audit as au
+from pitlane.operators import checks as ck
 from pitlane.operators import documents
 from pitlane.operators import factors as fx
 from pitlane.operators import prices, sectors, staging, universe
@@ -204,3 +206,40 @@ class FactorBuild:
             self.composite, self.ages, self.statuses, self.eligibility, self.scope
         )
         )
+
+    # ------------------------------------------------------------ gates
+    @cached_property
+    def covered(self) -> DataFrame:
+        return universe.covered_windows(self.calendar, self.timeline, self.policy)
+
+    def gate_violations(self) -> dict[str, Callable[[], DataFrame]]:
+        """Builders of the violating rows of every build gate, by gate name.
+
+        Builders are called on demand, so one gate only builds the layers it reads.
+        """
+        return {
+            "unknown_label_values": lambda: ck.unknown_label_values(self.timeline, self.staged_facts),
+            "duplicate_key_report": lambda: ck.duplicate_key_report(
+                self.staged_prices, self.sector_map, self.pillars, self.composite
+            ),
+            "nonpositive_adjusted_prices": lambda: ck.nonpositive_adjusted_prices(self.adjusted),
+            "vendor_price_mismatch": lambda: ck.vendor_price_mismatch(self.adjusted, self.staged_prices),
+            "annual_fact_violations": lambda: ck.annual_fact_violations(self.annual, self.policy),
+            "membership_window_violations": lambda: ck.membership_window_violations(self.timeline),
+            "members_missing_sector": lambda: ck.members_missing_sector(self.raw.index_members, self.sector_map),
+            "grid_input_gaps": lambda: ck.grid_input_gaps(self.grid, self.adjusted),
+            "grid_violations": lambda: ck.grid_violations(self.grid, self.covered, self.policy),
+            "gold_key_violations": lambda: ck.gold_key_violations(self.grid, self.pillars, self.composite),
+            "gold_provenance_violations": lambda: ck.gold_provenance_violations(
+                self.grid, self.pillars, self.composite
+            ),
+            "score_bound_violations": lambda: ck.score_bound_violations(self.pillars, self.composite),
+            "gold_formula_violations": lambda: ck.gold_formula_violations(
+                self.pillars, self.composite, self.fcf, self.sbc, self.growth, self.momentum,
+                self.earnings, self.policy,
+            ),
+        }
+
+    @cached_property
+    def gates(self) -> DataFrame:
+        return ck.gate_summary({name: build() for name, build in self.gate_violations().items()})

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.operators import audit, documents, sectors, universe
+from pitlane.operators import audit, checks, documents, sectors, universe
+from pitlane.sources.schemas import RAW_SCHEMAS
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import DEFAULT_POLICY, Policy
 
@@ -222,3 +223,83 @@ def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members whose rebalance dates lack a price bar."""
     b = _build(spark, base_dir)
     return audit.price_gaps(b.grid, b.adjusted)
+
+
+# ---------------------------------------------------------------- gates
+def _gate(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return _build(spark, base_dir).gate_violations()[name]()
+
+
+def unknown_label_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the unknown label values gate."""
+    return _gate(spark, base_dir, "unknown_label_values")
+
+
+def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the duplicate key report gate."""
+    return _gate(spark, base_dir, "duplicate_key_report")
+
+
+def nonpositive_adjusted_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the nonpositive adjusted prices gate."""
+    return _gate(spark, base_dir, "nonpositive_adjusted_prices")
+
+
+def vendor_price_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the vendor price mismatch gate."""
+    return _gate(spark, base_dir, "vendor_price_mismatch")
+
+
+def annual_fact_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the annual fact violations gate."""
+    return _gate(spark, base_dir, "annual_fact_violations")
+
+
+def membership_window_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the membership window violations gate."""
+    return _gate(spark, base_dir, "membership_window_violations")
+
+
+def members_missing_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the members missing sector gate."""
+    return _gate(spark, base_dir, "members_missing_sector")
+
+
+def grid_input_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the grid input gaps gate."""
+    return _gate(spark, base_dir, "grid_input_gaps")
+
+
+def grid_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the grid violations gate."""
+    return _gate(spark, base_dir, "grid_violations")
+
+
+def gold_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the gold key violations gate."""
+    return _gate(spark, base_dir, "gold_key_violations")
+
+
+def gold_provenance_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the gold provenance violations gate."""
+    return _gate(spark, base_dir, "gold_provenance_violations")
+
+
+def score_bound_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the score bound violations gate."""
+    return _gate(spark, base_dir, "score_bound_violations")
+
+
+def gold_formula_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violating rows of the gold formula violations gate."""
+    return _gate(spark, base_dir, "gold_formula_violations")
+
+
+def gate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation count and pass, warn or error for every build gate."""
+    return _build(spark, base_dir).gates
+
+
+def table_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of every raw input table, flagging absent or empty ones."""
+    return checks.table_census(spark, base_dir, tuple(RAW_SCHEMAS))
