@@ -273,18 +273,26 @@ def rank_movement(
     ).orderBy(F.col("rank").asc_nulls_last(), F.col("ticker"))
 
 
-def entity_history(signals: DataFrame, ticker: str, periods: Sequence | None = None) -> DataFrame:
-    """One ticker on every reviewed period; absence is told apart from membership without scores."""
+def entity_history(signals: DataFrame, ticker: str | None = None, periods: Sequence | None = None) -> DataFrame:
+    """One ticker on every reviewed period; absence is told apart from membership without scores.
+
+    Without a ticker, the first ticker (in text order) of the signals is shown.
+    """
+    spark = signals.sparkSession
     if periods is None:
         dates = signals.select(D).distinct()
     else:
-        dates = signals.sparkSession.createDataFrame([(p,) for p in periods], f"{D} date").distinct()
-    row = signals.where(F.col("ticker") == ticker).select(
+        dates = spark.createDataFrame([(p,) for p in periods], f"{D} date").distinct()
+    if ticker is None:
+        focus = signals.agg(F.min("ticker").alias("_focus"))
+    else:
+        focus = spark.range(1).select(F.lit(ticker).alias("_focus"))
+    row = signals.join(F.broadcast(focus), F.col("ticker") == F.col("_focus")).select(
         D, *SCORES, "available_pillar_count", "is_research_signal_eligible", F.lit(True).alias("_present")
     )
-    out = dates.join(row, D, "left")
+    out = dates.crossJoin(F.broadcast(focus)).join(row, D, "left")
     return out.select(
-        D, F.lit(ticker).alias("ticker"), F.coalesce("_present", F.lit(False)).alias("present_in_universe"),
+        D, F.col("_focus").alias("ticker"), F.coalesce("_present", F.lit(False)).alias("present_in_universe"),
         *SCORES, "available_pillar_count", "is_research_signal_eligible",
     ).orderBy(D)
 
@@ -388,12 +396,22 @@ def signal_history_window(
     return rows.select(D, "ticker", "sector_label", "composite_score", "is_research_signal_eligible")
 
 
-def compare_entities(signals: DataFrame, tickers: Sequence[str], period=None) -> DataFrame:
-    """Side-by-side scores of two to four tickers in one period, in the requested order."""
-    if not 2 <= len(tickers) <= 4 or len(set(tickers)) != len(tickers):
-        raise ValueError("compare two to four distinct tickers")
-    spark = signals.sparkSession
-    req = spark.createDataFrame([(i + 1, t) for i, t in enumerate(tickers)], "position int, ticker string")
+def compare_entities(signals: DataFrame, tickers: Sequence[str] | DataFrame | None = None, period=None) -> DataFrame:
+    """Side-by-side scores of two to four tickers in one period, in the requested order.
+
+    `tickers` is an ordered list, or a (position, ticker) frame such as default_peers gives; by
+    default the period's default peer set of four is compared.
+    """
+    if tickers is None:
+        req = default_peers(signals, None, period, None, 4)
+    elif isinstance(tickers, DataFrame):
+        req = tickers.select("position", "ticker")
+    else:
+        if not 2 <= len(tickers) <= 4 or len(set(tickers)) != len(tickers):
+            raise ValueError("compare two to four distinct tickers")
+        req = signals.sparkSession.createDataFrame(
+            [(i + 1, t) for i, t in enumerate(tickers)], "position int, ticker string"
+        )
     rows = at_period(signals, period_frame(signals, period))
     return (
         F.broadcast(req)

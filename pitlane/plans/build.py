@@ -40,6 +40,7 @@ class FactorBuild:
         self.raw = RawTables(spark, base_dir)
 
     def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialise a reused layer and cut its lineage, so later plans stay small."""
         return cut_lineage(df) if self.materialize else df
 
     # ------------------------------------------------------------ staging and silver

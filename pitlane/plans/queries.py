@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.operators import audit, checks, documents, sectors, universe
+from pitlane.operators import analytics, audit, checks, documents, sectors, universe
 from pitlane.sources.schemas import RAW_SCHEMAS
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import DEFAULT_POLICY, Policy
@@ -303,3 +303,123 @@ def gate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def table_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of every raw input table, flagging absent or empty ones."""
     return checks.table_census(spark, base_dir, tuple(RAW_SCHEMAS))
+
+
+# ---------------------------------------------------------------- exploration (default parameters)
+def _signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _build(spark, base_dir).signals
+
+
+def _latest(signals: DataFrame) -> DataFrame:
+    return analytics.at_period(signals, analytics.period_frame(signals))
+
+
+def sector_pillar_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector and score in the latest period: median of finite values and coverage."""
+    return analytics.sector_pillar_medians(_latest(_signals(spark, base_dir)))
+
+
+def score_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank correlations between every pair of scores over all audited rows."""
+    return analytics.score_correlations(_signals(spark, base_dir))
+
+
+def score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary of the composite score over all audited rows."""
+    return analytics.score_distribution(_signals(spark, base_dir))
+
+
+def composite_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Composite score histogram of the latest period."""
+    return analytics.composite_histogram(_signals(spark, base_dir))
+
+
+def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline counts of the latest period with changes from the previous one."""
+    return analytics.period_kpis(_signals(spark, base_dir))
+
+
+def rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Composite rank of each member in the latest period and its change."""
+    return analytics.rank_movement(_signals(spark, base_dir))
+
+
+def entity_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ticker's scores on every period (the first ticker by default)."""
+    return analytics.entity_history(_signals(spark, base_dir))
+
+
+def eligibility_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Research-eligible coverage per period."""
+    return analytics.eligibility_by_period(_signals(spark, base_dir))
+
+
+def eligibility_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Research-eligible coverage per sector over all audited rows."""
+    return analytics.eligibility_by_sector(_signals(spark, base_dir))
+
+
+def exclusion_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value-pillar input groups over all audited rows."""
+    return analytics.exclusion_groups(_signals(spark, base_dir))
+
+
+def pillar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finite-score coverage per period and score."""
+    return analytics.pillar_coverage(_signals(spark, base_dir))
+
+
+def screener(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All members of the latest period, best composite first, with ranks."""
+    return analytics.screener(_signals(spark, base_dir))
+
+
+def top_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight best research-eligible members of the latest period."""
+    return analytics.top_signals(_signals(spark, base_dir))
+
+
+def default_peers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default comparison set of the latest period's first ticker."""
+    return analytics.default_peers(_signals(spark, base_dir))
+
+
+def paired_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value against growth scores in the latest period."""
+    return analytics.paired_scores(_signals(spark, base_dir))
+
+
+def signal_history_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signals of the last 12 periods."""
+    return analytics.signal_history_window(_signals(spark, base_dir))
+
+
+def compare_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side-by-side scores of the default peer set in the latest period."""
+    return analytics.compare_entities(_signals(spark, base_dir))
+
+
+def approx_composite_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate composite quartiles per rebalance date."""
+    return analytics.approx_composite_quantiles(_build(spark, base_dir).composite)
+
+
+def _returns(b: FactorBuild) -> DataFrame:
+    return analytics.forward_returns(b.signals, b.adjusted, b.calendar)
+
+
+def forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-period return of every audited signal."""
+    return _returns(_build(spark, base_dir))
+
+
+def quintile_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean next-period return of composite quintiles per date."""
+    b = _build(spark, base_dir)
+    return analytics.quintile_returns(b.signals, _returns(b))
+
+
+def rank_ic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank correlation of composite score and next-period return per date."""
+    b = _build(spark, base_dir)
+    return analytics.rank_ic(b.signals, _returns(b))
