@@ -6,7 +6,7 @@ distinct (cik, rebalance_date) and joined back, so share classes of one issuer r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions import safe_div
@@ -393,3 +393,17 @@ def composite_scores(grid: DataFrame, pillars: DataFrame, policy: Policy = DEFAU
         F.when(count == 4, score).alias("composite_score"),
         (count == 4).alias("is_score_eligible"),
     )
+
+
+def sector_momentum_leaders(momentum: DataFrame, k: int = 5) -> DataFrame:
+    """Top k members per sector by sector-neutral momentum in the latest rebalance period."""
+    scored = momentum.where(F.col("momentum_zscore").isNotNull() & F.col("sector").isNotNull())
+    latest = scored.agg(F.max(D).alias("_d"))
+    rows = scored.join(F.broadcast(latest), F.col(D) == F.col("_d"))
+    w = Window.partitionBy("sector").orderBy(F.col("momentum_zscore").desc(), F.col("ticker").asc())
+    return (
+        rows.withColumn("rank_in_sector", F.row_number().over(w).cast("int"))
+        .where(F.col("rank_in_sector") <= k)
+        .select(D, "sector", "ticker", F.col("momentum_12_1_raw").alias("momentum"), "momentum_zscore",
+                "rank_in_sector")
+    )

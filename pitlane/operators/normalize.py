@@ -1,7 +1,9 @@
 """Sector-neutral z-scores with a whole-date fallback, computed from grouped statistics.
 
-Statistics are aggregated per (date, sector) and per date with partial aggregation and joined
-back, so no task ever holds a whole cross-section the way a window over the date would.
+Statistics are aggregated per (date, sector) and per date and joined back. Each group's values
+are summed in sorted order, so the scores are bit-for-bit identical on every run whatever the
+partitioning (floating-point sums depend on order); a group is one date's members of an index, a
+size that does not grow with history.
 """
 
 from __future__ import annotations
@@ -31,20 +33,10 @@ def sector_zscore(
     """
     v = "_zv"
     base = df.withColumn(v, finite_or_null(F.col(raw_col)))
-    by_sector = (
-        base.where(F.col(v).isNotNull() & F.col(sector_col).isNotNull())
-        .groupBy(date_col, sector_col)
-        .agg(
-            F.count(v).alias("_zn_s"),
-            F.avg(v).alias("_zm_s"),
-            F.stddev_samp(v).alias("_zsd_s"),
-        )
-    )
-    by_date = (
-        base.where(F.col(v).isNotNull())
-        .groupBy(date_col)
-        .agg(F.avg(v).alias("_zm_d"), F.stddev_samp(v).alias("_zsd_d"))
+    by_sector = _stats(
+        base.where(F.col(v).isNotNull() & F.col(sector_col).isNotNull()), [date_col, sector_col], v, "_s"
     )
+    by_date = _stats(base.where(F.col(v).isNotNull()), [date_col], v, "_d").drop("_zn_d")
     joined = base.join(by_sector, [date_col, sector_col], "left").join(by_date, [date_col], "left")
     use_sector = (F.col("_zn_s") >= policy.min_sector_size) & (F.col("_zsd_s") > 0)
     z = (
@@ -56,3 +48,15 @@ def sector_zscore(
     if negate:
         score = no_negative_zero(-score)
     return joined.withColumn(out_col, score).drop(v, "_zn_s", "_zm_s", "_zsd_s", "_zm_d", "_zsd_d")
+
+
+def _stats(df: DataFrame, keys: list[str], v: str, suffix: str) -> DataFrame:
+    """Count, mean and sample deviation per group, summed in sorted order (deterministic)."""
+    vals = df.groupBy(*keys).agg(F.array_sort(F.collect_list(v)).alias("_vals"))
+    n = F.size("_vals")
+    mean = F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + x) / n
+    with_mean = vals.select(*keys, n.alias(f"_zn{suffix}"), mean.alias(f"_zm{suffix}"), "_vals")
+    m = F.col(f"_zm{suffix}")
+    ss = F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))
+    sd = F.when(F.col(f"_zn{suffix}") > 1, F.sqrt(ss / (F.col(f"_zn{suffix}") - 1)))
+    return with_mean.select(*keys, f"_zn{suffix}", f"_zm{suffix}", sd.alias(f"_zsd{suffix}"))

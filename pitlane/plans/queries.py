@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.operators import analytics, audit, checks, documents, sectors, universe
+import os
+import uuid
+
+from pitlane.operators import analytics, audit, checks, documents, membership, refresh, sectors, snapshot, universe
+from pitlane.operators import factors as fx
+from pitlane.operators import staging as stg
+from pitlane.plans import jobs
+from pitlane.plans.storage import ensure_checkpoint_dir
+from pitlane.sources.readers import table_path
+from pitlane.streaming import stream_first_reported_facts as _stream_first_reported
 from pitlane.sources.schemas import RAW_SCHEMAS
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import DEFAULT_POLICY, Policy
@@ -423,3 +432,135 @@ def rank_ic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank correlation of composite score and next-period return per date."""
     b = _build(spark, base_dir)
     return analytics.rank_ic(b.signals, _returns(b))
+
+
+# ---------------------------------------------------------------- membership upkeep and refresh
+def facts_known_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-reported facts available by as_of (what the market could know that day)."""
+    b = _build(spark, base_dir)
+    return stg.facts_known_at(b.first_reported, b.policy.as_of)
+
+
+def enrich_membership_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Membership history with empty ids filled from containing registry windows."""
+    raw = _build(spark, base_dir).raw
+    return membership.enrich_membership_history(raw.membership_history, raw.identifier_registry)
+
+
+def history_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems of the membership history table."""
+    return membership.history_violations(_build(spark, base_dir).raw.membership_history)
+
+
+def registry_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems of the identifier registry."""
+    return membership.registry_violations(_build(spark, base_dir).raw.identifier_registry)
+
+
+def observation_list_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived member lists that are too short or repeat a symbol."""
+    b = _build(spark, base_dir)
+    return membership.observation_list_violations(b.raw.member_lists, b.policy)
+
+
+def backfill_membership_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observation windows from archived monthly member lists."""
+    b = _build(spark, base_dir)
+    raw = b.raw
+    return membership.backfill_membership_history(
+        raw.member_lists, raw.index_members, raw.identifier_registry, b.policy
+    ).drop("conflict")
+
+
+def member_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type 2 history of the current member list as of the build date."""
+    b = _build(spark, base_dir)
+    return membership.member_version_history(b.raw.member_versions, b.raw.index_members, b.policy.as_of)
+
+
+def refresh_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current member list from the newest archived list, with resolved issuer ids."""
+    b = _build(spark, base_dir)
+    raw = b.raw
+    return membership.refresh_index_members(raw.member_lists, raw.ticker_directory, raw.identifier_registry, b.policy)
+
+
+def plan_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh ledger after the run of as_of, with the tickers still pending."""
+    b = _build(spark, base_dir)
+    raw = b.raw
+    return refresh.plan_daily_refresh(
+        raw.refresh_ledger, raw.fetch_log, raw.index_members, raw.membership_history, b.policy.as_of
+    )
+
+
+def ingest_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored facts with refreshed issuers replaced by their fetched documents."""
+    raw = _build(spark, base_dir).raw
+    return refresh.ingest_company_facts(raw.fact_documents, raw.company_facts)
+
+
+def sector_momentum_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top five members per sector by sector-neutral momentum in the latest period."""
+    return fx.sector_momentum_leaders(_build(spark, base_dir).momentum)
+
+
+# ---------------------------------------------------------------- jobs that write
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run, inside the session's shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), "pitlane-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def build_factor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole monthly build; writes every layer, the gates, the coverage reports and the manifest."""
+    b = _build(spark, base_dir)
+    return jobs.run_build(b, work_root(spark, "build"), stop_on_error=False)
+
+
+def build_run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row manifest of the build."""
+    b = _build(spark, base_dir)
+    return jobs.build_run_manifest(b, b.gates)
+
+
+def load_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily price load with its gates; returns the adjusted prices."""
+    return jobs.run_price_load(_build(spark, base_dir), work_root(spark, "prices"))
+
+
+def publish_signal_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the audited signals as a versioned snapshot; returns its description."""
+    return jobs.publish(_build(spark, base_dir), work_root(spark, "snapshots"))
+
+
+def _published(spark: SparkSession, base_dir: str):
+    b = _build(spark, base_dir)
+    root = work_root(spark, "snapshots")
+    jobs.publish(b, root)
+    return jobs.load_latest(b, root)
+
+
+LOADED_SNAPSHOT_COLUMNS = (
+    "rebalance_date", "ticker", "cik", "sector", "membership_quality", "identifier_quality", "value_score",
+    "growth_score", "momentum_score", "quality_score", "available_pillar_count", "composite_score",
+    "is_score_eligible", "sector_label", "momentum_status",
+)
+
+
+def load_signal_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest snapshot with display labels; empty when it fails validation."""
+    data, violations = _published(spark, base_dir)
+    if violations.limit(1).count():
+        return data.select(*LOADED_SNAPSHOT_COLUMNS).limit(0)
+    return data.select(*LOADED_SNAPSHOT_COLUMNS)
+
+
+def snapshot_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems found in the latest published snapshot."""
+    return _published(spark, base_dir)[1]
+
+
+def stream_first_reported_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-reported facts maintained by a stream over the landed facts."""
+    state = work_root(spark, "facts-stream")
+    return _stream_first_reported(spark, table_path(base_dir, "company_facts"), state)
