@@ -27,7 +27,11 @@ def adjusted_prices(staged: DataFrame) -> DataFrame:
     """
     bars = one_bar_per_day(staged)
     by_date = Window.partitionBy("ticker").orderBy("trade_date")
-    later = by_date.rowsBetween(1, Window.unboundedFollowing)
+    # Strictly later days as a running frame over descending dates: linear per ticker, where a
+    # frame reaching to the unbounded end would recompute the product for every row.
+    later = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     prev_close = F.lag("close_price").over(by_date)
     div = F.col("dividend_amount")
     factor = F.when(

@@ -7,9 +7,10 @@ session's checkpoint folder, which on a cluster must be shared storage named by
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,13 +30,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running a build")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a reused layer and cut its lineage (the files survive lost executors).
+def cut_lineage(df: DataFrame, name: str = "layer") -> DataFrame:
+    """Materialise a reused layer as Parquet in the shared checkpoint folder and read it back.
 
-    The layer is persisted while it is written, so the checkpoint job does not compute it twice.
+    One write job per layer; the files survive lost executors, later plans start from a small
+    scan (with column pruning and filter pushdown) instead of the layer's whole lineage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist(blocking=False)
-    return out
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "pitlane-layers", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
