@@ -9,10 +9,14 @@ from pitlane.policy import DEFAULT_POLICY, Policy
 
 
 def one_bar_per_day(staged: DataFrame) -> DataFrame:
-    """One bar per (ticker, day): the greatest close, then the greatest volume."""
-    w = Window.partitionBy("ticker", "trade_date").orderBy(
-        F.col("close_price").desc_nulls_last(), F.col("volume").desc_nulls_last()
-    )
+    """One bar per (ticker, day): the greatest close, then the greatest volume.
+
+    Remaining ties (same close and volume) are broken on the other columns, so the choice never
+    depends on row order.
+    """
+    order = ("close_price", "volume", "adj_close_price", "dividend_amount", "split_ratio", "open_price",
+             "high_price", "low_price")
+    w = Window.partitionBy("ticker", "trade_date").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return staged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
