@@ -31,8 +31,10 @@ class FactorBuild:
         policy: Policy = DEFAULT_POLICY,
         audit_limits: au.AuditLimits | None = None,
         materialize: bool = True,
+        reuse_factors: bool = True,
     ):
         self.materialize = materialize
+        self.reuse_factors = reuse_factors
         self.spark = spark
         self.base_dir = base_dir
         self.policy = policy
@@ -43,6 +45,14 @@ class FactorBuild:
         """Materialise a reused layer and cut its lineage, so later plans stay small."""
         return cut_lineage(df) if self.materialize else df
 
+    def _cut_if_reused(self, df: DataFrame) -> DataFrame:
+        """Materialise a factor-level layer only when later stages read it several times.
+
+        A build that stops at the composite reads each factor once, so a write there would only
+        add a job; the audit, gates and analytics read the factors again and again.
+        """
+        return self._cut(df) if self.reuse_factors else df
+
     # ------------------------------------------------------------ staging and silver
     @cached_property
     def staged_facts(self) -> DataFrame:
@@ -79,7 +89,7 @@ class FactorBuild:
     # ------------------------------------------------------------ universe
     @cached_property
     def sector_map(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             sectors.refresh_sector_map(
             self.raw.sector_records, self.raw.index_members, self.raw.membership_history, self.policy
         )
@@ -97,7 +107,7 @@ class FactorBuild:
 
     @cached_property
     def ticker_counts(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             universe.multi_class_issuers(self.grid)
         )
 
@@ -114,25 +124,25 @@ class FactorBuild:
 
     @cached_property
     def momentum(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             fx.momentum_factor(self.grid, self.month_end, self.policy)
         )
 
     @cached_property
     def growth(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             fx.growth_factor(self.grid, self.annual, self.revenue, self.policy)
         )
 
     @cached_property
     def sbc(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             fx.sbc_factor(self.grid, self.annual, self.revenue, self.policy)
         )
 
     @cached_property
     def fcf(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             fx.fcf_yield_factor(
             self.grid, self.annual, self.first_reported, self.adjusted, self.ticker_counts, self.policy
         )
@@ -140,7 +150,7 @@ class FactorBuild:
 
     @cached_property
     def earnings(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             fx.earnings_growth_factor(self.grid, self.first_reported, self.policy)
         )
 
@@ -152,7 +162,7 @@ class FactorBuild:
 
     @cached_property
     def composite(self) -> DataFrame:
-        return self._cut(
+        return self._cut_if_reused(
             fx.composite_scores(self.grid, self.pillars, self.policy)
         )
 

@@ -28,6 +28,11 @@ def _build(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY)
     return FactorBuild(spark, base_dir, policy)
 
 
+def _scores(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY) -> FactorBuild:
+    """A build read only up to the factor tables or the composite (each factor read once)."""
+    return FactorBuild(spark, base_dir, policy, reuse_factors=False)
+
+
 def stage_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, cleaned facts of original annual and quarterly filings."""
     return _build(spark, base_dir).staged_facts
@@ -78,7 +83,7 @@ def sector_refresh_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_sector_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored sector map merged with the newest fetch when the gate allows it."""
-    return _build(spark, base_dir).sector_map
+    return _scores(spark, base_dir).sector_map
 
 
 def membership_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,47 +93,47 @@ def membership_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rebalance_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per rebalance date and index member."""
-    return _build(spark, base_dir).grid
+    return _scores(spark, base_dir).grid
 
 
 def multi_class_issuers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct tickers sharing each grid row's issuer id on its date."""
-    return _build(spark, base_dir).ticker_counts
+    return _scores(spark, base_dir).ticker_counts
 
 
 def momentum_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """12-1 momentum, z-scored within sector."""
-    return _build(spark, base_dir).momentum
+    return _scores(spark, base_dir).momentum
 
 
 def growth_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-of-40 growth from first-reported annual facts."""
-    return _build(spark, base_dir).growth
+    return _scores(spark, base_dir).growth
 
 
 def sbc_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock-compensation intensity, z-scored and negated."""
-    return _build(spark, base_dir).sbc
+    return _scores(spark, base_dir).sbc
 
 
 def fcf_yield_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Free-cash-flow yield on split-adjusted, as-traded market cap."""
-    return _build(spark, base_dir).fcf
+    return _scores(spark, base_dir).fcf
 
 
 def earnings_growth_factor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year growth of first-reported quarterly net income."""
-    return _build(spark, base_dir).earnings
+    return _scores(spark, base_dir).earnings
 
 
 def pillar_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value, growth, momentum and quality scores per grid row."""
-    return _build(spark, base_dir).pillars
+    return _scores(spark, base_dir).pillars
 
 
 def composite_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equal-weight composite of the four pillars."""
-    return _build(spark, base_dir).composite
+    return _scores(spark, base_dir).composite
 
 
 # ---------------------------------------------------------------- documents
@@ -319,13 +324,9 @@ def _signals(spark: SparkSession, base_dir: str) -> DataFrame:
     return _build(spark, base_dir).signals
 
 
-def _latest(signals: DataFrame) -> DataFrame:
-    return analytics.at_period(signals, analytics.period_frame(signals))
-
-
 def sector_pillar_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sector and score in the latest period: median of finite values and coverage."""
-    return analytics.sector_pillar_medians(_latest(_signals(spark, base_dir)))
+    """Per sector and score over all audited rows: median of finite values and coverage."""
+    return analytics.sector_pillar_medians(_signals(spark, base_dir))
 
 
 def score_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -502,7 +503,7 @@ def ingest_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sector_momentum_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five members per sector by sector-neutral momentum in the latest period."""
-    return fx.sector_momentum_leaders(_build(spark, base_dir).momentum)
+    return fx.sector_momentum_leaders(_scores(spark, base_dir).momentum)
 
 
 # ---------------------------------------------------------------- jobs that write
