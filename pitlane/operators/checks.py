@@ -312,3 +312,49 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def factor_availability_violations(
+    growth: DataFrame, fcf: DataFrame, sbc: DataFrame, earnings: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Factor rows whose inputs break point-in-time rules: available after the rebalance date, too
+    old, of the wrong length, free cash flow without capex, or a multi-class market cap.
+
+    A correct build gives no rows; it is the build's own look-ahead test.
+    """
+
+    def days(a: str, b: str) -> F.Column:
+        return F.datediff(F.col(b), F.col(a))
+
+    def outside(c: F.Column, lo: int, hi: int) -> F.Column:
+        return ~c.between(lo, hi)
+
+    def after(c: str) -> F.Column:
+        return F.col(c) > F.col(D)
+
+    rules = {
+        "growth": (growth, after("revenue_available_date") | after("income_available_date")
+                   | after("previous_revenue_available_date")
+                   | outside(days("period_start_curr", "period_end_curr"), policy.annual_min_days, policy.annual_max_days)
+                   | outside(days("previous_period_end_date", "period_end_curr"), policy.prior_annual_min_days,
+                             policy.prior_annual_max_days)
+                   | (days("period_end_curr", D) > policy.max_age_annual)),
+        "fcf": (fcf, after("shares_measurement_date")
+                | outside(days("period_start_date", "period_end_date"), policy.annual_min_days, policy.annual_max_days)
+                | (F.col("capex").isNull() & F.col("free_cash_flow").isNotNull())
+                | ((F.col("issuer_ticker_count") != 1) & F.col("market_cap").isNotNull())
+                | (days("period_end_date", D) > policy.max_age_annual)
+                | (days("shares_measurement_date", D) > policy.max_age_shares)),
+        "sbc": (sbc, after("revenue_available_date") | after("sbc_available_date")
+                | outside(days("period_start_date", "period_end_date"), policy.annual_min_days, policy.annual_max_days)
+                | (days("period_end_date", D) > policy.max_age_annual)),
+        "quality_proxy": (earnings, after("current_income_available_date") | after("previous_income_available_date")
+                          | outside(days("period_start_curr", "period_end_curr"), policy.quarter_min_days,
+                                    policy.quarter_max_days)
+                          | outside(days("period_end_prev", "period_end_curr"), policy.prior_quarter_min_days,
+                                    policy.prior_quarter_max_days)
+                          | (days("period_end_curr", D) > policy.max_age_quarter)),
+    }
+    return _union([
+        df.where(cond).select("ticker", D, F.lit(name).alias("factor")) for name, (df, cond) in rules.items()
+    ])

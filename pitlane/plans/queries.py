@@ -565,3 +565,9 @@ def stream_first_reported_facts(spark: SparkSession, base_dir: str) -> DataFrame
     """First-reported facts maintained by a stream over the landed facts."""
     state = work_root(spark, "facts-stream")
     return _stream_first_reported(spark, table_path(base_dir, "company_facts"), state)
+
+
+def factor_availability_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Factor rows whose inputs break the point-in-time rules (no rows in a correct build)."""
+    b = _build(spark, base_dir)
+    return checks.factor_availability_violations(b.growth, b.fcf, b.sbc, b.earnings, b.policy)
