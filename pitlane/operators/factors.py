@@ -247,7 +247,8 @@ def fcf_yield_factor(
         .join(price, ["ticker", D], "left")
         .join(ticker_counts.select(D, "ticker", "issuer_ticker_count"), [D, "ticker"], "left")
     )
-    splits = split_factor_between(g, adjusted, "sh_period_end_date")
+    share_dates = grid.select(D, "ticker", "cik").join(shares.select("cik", D, "sh_period_end_date"), ["cik", D])
+    splits = split_factor_between(share_dates, adjusted, "sh_period_end_date")
     g = g.join(splits, [D, "ticker"], "left").withColumn(
         "shares_split_factor", F.coalesce("_split_factor", F.lit(1.0))
     )

@@ -1,14 +1,14 @@
 """Sector-neutral z-scores with a whole-date fallback, computed from grouped statistics.
 
-Statistics are aggregated per (date, sector) and per date and joined back. Each group's values
-are summed in sorted order, so the scores are bit-for-bit identical on every run whatever the
-partitioning (floating-point sums depend on order); a group is one date's members of an index, a
-size that does not grow with history.
+Statistics are computed over windows of one date's members (and one sector of them): a
+cross-section of an index, a size that does not grow with history or data volume. Each group's
+values are summed in sorted order, so scores are bit-for-bit identical on every run whatever the
+partitioning (floating-point sums depend on order).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions import clip, finite_or_null, no_negative_zero
@@ -30,33 +30,49 @@ def sector_zscore(
     mean and deviation are used when it has at least `min_sector_size` values with positive
     deviation; otherwise the whole date's, rows without sector included; otherwise NULL. The
     score, not the input, is clipped, and only after that decision.
+
+    Statistics come from windows over one date's members (and one sector of them), so the input
+    is read once and never joined back to itself.
     """
     v = "_zv"
     base = df.withColumn(v, finite_or_null(F.col(raw_col)))
-    by_sector = _stats(
-        base.where(F.col(v).isNotNull() & F.col(sector_col).isNotNull()), [date_col, sector_col], v, "_s"
+    in_sector = F.when(F.col(sector_col).isNotNull(), F.col(v))
+    by_sector = Window.partitionBy(date_col, sector_col)
+    by_date = Window.partitionBy(date_col)
+    stats = base.withColumns(
+        {"_zs": _sorted_values(in_sector, by_sector), "_zd": _sorted_values(F.col(v), by_date)}
     )
-    by_date = _stats(base.where(F.col(v).isNotNull()), [date_col], v, "_d").drop("_zn_d")
-    joined = base.join(by_sector, [date_col, sector_col], "left").join(by_date, [date_col], "left")
-    use_sector = (F.col("_zn_s") >= policy.min_sector_size) & (F.col("_zsd_s") > 0)
+    stats = _with_moments(_with_moments(stats, "_zs"), "_zd")
+    n_s, m_s, sd_s = F.col("_zs_n"), F.col("_zs_mean"), F.col("_zs_sd")
+    m_d, sd_d = F.col("_zd_mean"), F.col("_zd_sd")
+    use_sector = (n_s >= policy.min_sector_size) & (sd_s > 0)
     z = (
         F.when(F.col(v).isNull() | F.col(sector_col).isNull(), F.lit(None).cast("double"))
-        .when(use_sector, (F.col(v) - F.col("_zm_s")) / F.col("_zsd_s"))
-        .when(F.col("_zsd_d") > 0, (F.col(v) - F.col("_zm_d")) / F.col("_zsd_d"))
+        .when(use_sector, (F.col(v) - m_s) / sd_s)
+        .when(sd_d > 0, (F.col(v) - m_d) / sd_d)
     )
     score = clip(z, policy.zscore_clip)
     if negate:
         score = no_negative_zero(-score)
-    return joined.withColumn(out_col, score).drop(v, "_zn_s", "_zm_s", "_zsd_s", "_zm_d", "_zsd_d")
-
-
-def _stats(df: DataFrame, keys: list[str], v: str, suffix: str) -> DataFrame:
-    """Count, mean and sample deviation per group, summed in sorted order (deterministic)."""
-    vals = df.groupBy(*keys).agg(F.array_sort(F.collect_list(v)).alias("_vals"))
-    n = F.size("_vals")
-    mean = F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + x) / n
-    with_mean = vals.select(*keys, n.alias(f"_zn{suffix}"), mean.alias(f"_zm{suffix}"), "_vals")
-    m = F.col(f"_zm{suffix}")
-    ss = F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))
-    sd = F.when(F.col(f"_zn{suffix}") > 1, F.sqrt(ss / (F.col(f"_zn{suffix}") - 1)))
-    return with_mean.select(*keys, f"_zn{suffix}", f"_zm{suffix}", sd.alias(f"_zsd{suffix}"))
+    return stats.withColumn(out_col, score).drop(
+        v, "_zs", "_zd", "_zs_n", "_zs_mean", "_zs_sd", "_zd_n", "_zd_mean", "_zd_sd"
+    )
+
+
+def _sorted_values(value: F.Column, window) -> F.Column:
+    """The group's non-NULL values in ascending order (sums over them do not depend on row order)."""
+    return F.array_sort(F.collect_list(value).over(window))
+
+
+def _with_moments(df: DataFrame, arr: str) -> DataFrame:
+    """Add count, mean and sample deviation of a sorted array column, summed in order.
+
+    The mean is materialised as a column before the squared deviations, so each is one pass.
+    """
+    n = F.size(arr)
+    with_mean = df.withColumns(
+        {f"{arr}_n": n, f"{arr}_mean": F.when(n > 0, F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / n)}
+    )
+    mean = F.col(f"{arr}_mean")
+    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return with_mean.withColumn(f"{arr}_sd", F.when(F.col(f"{arr}_n") > 1, F.sqrt(ss / (F.col(f"{arr}_n") - 1))))

@@ -16,7 +16,8 @@ def one_bar_per_day(staged: DataFrame) -> DataFrame:
     """
     order = ("close_price", "volume", "adj_close_price", "dividend_amount", "split_ratio", "open_price",
              "high_price", "low_price")
-    w = Window.partitionBy("ticker", "trade_date").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    present = [c for c in order if c in staged.columns]
+    w = Window.partitionBy("ticker", "trade_date").orderBy(*[F.col(c).desc_nulls_last() for c in present])
     return staged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
