@@ -189,12 +189,10 @@ class FactorBuild:
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return self._cut(
-            au.input_statuses(
+        return au.input_statuses(
             self.composite, self.grid, self.annual, self.first_reported, self.fcf, self.sbc,
             self.growth, self.earnings, self.adjusted, self.policy,
         )
-        )
 
     @cached_property
     def eligibility(self) -> DataFrame:
@@ -202,9 +200,7 @@ class FactorBuild:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return self._cut(
-            documents.profile_fact_documents(self.raw.fact_documents)
-        )
+        return documents.profile_fact_documents(self.raw.fact_documents)
 
     @cached_property
     def scope(self) -> DataFrame:
