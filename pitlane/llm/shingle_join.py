@@ -1,14 +1,17 @@
 """Joining documents whose sets of word shingles have a high Jaccard similarity.
 
-Documents first meet in cells of equal small shingle hashes and near sizes. In each cell a tree of
-signatures is joined with itself: every node holds the OR of its documents' token bitmaps and the range
-of their sizes, and a pair of nodes is left out as soon as its largest possible overlap is too small.
+Signature trees do the comparing: every node holds the OR of its documents' token bitmaps and the range of
+their sizes, and joining a tree with itself leaves out a pair of nodes as soon as its largest possible overlap
+is too small. The trees are used twice. First over short sketches, in cells of documents with a small shingle
+hash in common; that puts documents with promising partners into groups. Then over the whole sets, once per
+group, which decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,11 @@ from pitlane.llm.components import connected_components, local_components
 from pitlane.llm.words import distinct, find_words, hash_spans, pieces, shingles
 from pitlane.plans.storage import cut_lineage
 
-#: Smallest shingle hashes that name a document's cells. Of the k smallest hashes of the union of two sets, each
-#: is shared with a chance of their similarity, so a pair at 0.9 misses all cells once in 10 ** 12 times.
-CELL_HASHES = 12
-#: A cell with more documents or shingles is split into blocks, and each pair of blocks is joined on its own.
+#: Smallest shingle hashes that name a document's cells, and those that make its sketch. Of the k smallest hashes of
+#: the union of two sets, each is shared with a chance of their similarity s. A pair at the limit thus misses all cells
+#: with a chance of (1 - s) ** 16, and has fewer than SKETCH_SHARED of 32 in common about as rarely.
+CELL_HASHES, SKETCH = 16, 32
+#: A cell or group with more documents or shingles is split into blocks, and each pair of blocks is joined on its own.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
 _FAN_OUT = 8
 _PAIR_BYTES = 1 << 24
@@ -35,6 +39,17 @@ class Jaccard:
     width: int = 5
     percent: int = 80
 
+    def overlap(self, sizes: np.ndarray) -> np.ndarray:
+        """The least intersection of two sets whose sizes add up to this."""
+        return -(-self.percent * sizes // (100 + self.percent))
+
+    def sketch_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        """The least number of hashes that two sketches share; a linked pair shares fewer once in 10 ** 10 times."""
+        shared, missed = 0, 0.0
+        while (missed := missed + comb(SKETCH, shared) * (self.percent / 100) ** shared * (1 - self.percent / 100) ** (SKETCH - shared)) < 1e-10:
+            shared += 1
+        return np.minimum(shared, self.overlap(sizes))
+
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows from, to; their sorted distinct shingle hashes; where each row's begin, and the end."""
@@ -55,34 +70,37 @@ def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
 
 
 def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its number of distinct shingles, a fingerprint of their set, and its smallest hashes."""
+    """Per document its number of distinct shingles, a fingerprint of their set, its smallest hashes, and 16 bits each of some more."""
+
+    def smallest(values: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        few = np.minimum(np.diff(at), most)
+        ends = np.concatenate([[0], np.cumsum(few)])
+        return values[np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], few)], ends
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to, values, at in _sets(batch["text"], width):
-                size = np.diff(at)
-                few = np.minimum(size, CELL_HASHES)
-                ends = np.concatenate([[0], np.cumsum(few)])
-                smallest = values[np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], few)]
+                low, ends = smallest(values, at, SKETCH)
+                sketches = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(low.astype(np.uint16).view(np.int16)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][row:to], pa.array(size), pa.array(_sums(values, at)), pa.array(_sums(values * values, at)), _lists(smallest, ends)],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "hashes"],
+                    [batch["doc_id"][row:to], pa.array(np.diff(at)), pa.array(_sums(values, at)), pa.array(_sums(values * values, at)), _lists(*smallest(values, at, CELL_HASHES)), sketches],
+                    ["doc_id", "n_shingles", "print_a", "print_b", "hashes", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, print_a long, print_b long, hashes array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, print_a long, print_b long, hashes array<long>, sketch array<short>")
 
 
-def similar(values: np.ndarray, at: np.ndarray, allowed: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets (positions) that reach the similarity, found by joining a signature tree with itself.
+def similar(values: np.ndarray, at: np.ndarray, sizes: np.ndarray, side: np.ndarray, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of token lists (positions) with enough tokens in common, found by joining a signature tree with itself.
 
-    ``allowed`` gives each set's side: 0 and 1 pair with each other, 2 with all.
+    ``sizes`` are those of the sets that the lists stand for; ``needed`` says how many tokens a pair must share, by the sum
+    of its sizes. Lists of side 0 and 1 pair with each other only, lists of side 2 with all.
     """
-    sizes = np.diff(at)
     order = np.argsort(values[np.minimum(at[:-1], len(values) - 1)], kind="stable")
     tokens, token, times = np.unique(values, return_inverse=True, return_counts=True)
     shared = np.cumsum(times > 1) - 1
     width = max(1, int(shared[-1]) + 1)
-    bitmaps = np.zeros((len(sizes), -(-width // 64)), np.uint64)
+    bitmaps = np.zeros((len(order), -(-width // 64)), np.uint64)
     row = np.zeros(bitmaps.shape[1] * 64, np.uint8)
     for place, i in enumerate(order):
         own = token[at[i] : at[i + 1]]
@@ -100,15 +118,15 @@ def similar(values: np.ndarray, at: np.ndarray, allowed: np.ndarray, percent: in
     for depth in range(len(levels) - 1, -1, -1):
         bits, low, high = levels[depth]
         if not depth:
-            side = allowed[order]
-            fits = (a != b) & ((side[a] != side[b]) | (side[a] == 2))
+            own = side[order]
+            fits = (a != b) & ((own[a] != own[b]) | (own[a] == 2))
             a, b = a[fits], b[fits]
+        fits = (100 * high[a] >= rule.percent * low[b]) & (100 * high[b] >= rule.percent * low[a])
+        a, b = a[fits], b[fits]
         step = max(1, _PAIR_BYTES // (8 * bits.shape[1]))
         overlap = [np.bitwise_count(bits[a[i : i + step]] & bits[b[i : i + step]]).sum(1, dtype=np.int64) for i in range(0, len(a), step)]
         overlap = np.concatenate(overlap) if overlap else np.zeros(0, np.int64)
-        if depth:  # single documents' own tokens aren't in the bitmaps, but neither are they in any overlap
-            overlap = np.minimum(overlap, np.minimum(high[a], high[b]))
-        near = (100 + percent) * overlap >= percent * (low[a] + low[b])
+        near = np.minimum(overlap, np.minimum(high[a], high[b])) >= needed(low[a] + low[b])
         a, b = a[near], b[near]
         if depth:
             below = len(levels[depth - 1][0])
@@ -119,27 +137,54 @@ def similar(values: np.ndarray, at: np.ndarray, allowed: np.ndarray, percent: in
     return order[a], order[b]
 
 
-def _shared_cells(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``cells``: which cells each distinct set goes to, for sets that have company there.
+def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    lists = column.combine_chunks()
+    at = lists.offsets.to_numpy()
+    return lists.values.to_numpy()[at[0] : at[-1]], at - at[0]
+
+
+def _join(tokens: str, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """Joins one pair of blocks: links (``a``, ``b``) that connect all documents connected by its similar pairs."""
+
+    def join(cell: pa.Table) -> pa.Table:
+        sets, block, high = cell["set_id"].to_numpy(), cell["block"].to_numpy(), cell["high"][0].as_py()
+        side = np.full(len(sets), 2) if cell["low"][0].as_py() == high else (block == high).astype(int)
+        label = local_components(len(sets), *similar(*_tokens(cell[tokens]), cell["n_shingles"].to_numpy(), side, rule, needed))
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": sets[linked], "b": sets[label[linked]]})
+
+    return join
+
+
+def _join_blocks(members: DataFrame, cell: list[str], tokens: str, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Join each cell's ``members`` with each other; ``blocks`` says into how many blocks their cell is split."""
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    paired = members.select("set_id", "n_shingles", tokens, *cell, block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return paired.groupBy(*cell, "low", "high").applyInArrow(_join(tokens, rule, needed), "a long, b long")
+
+
+def promising_groups(sets: DataFrame, rule: Jaccard) -> DataFrame:
+    """``set_id`` and ``component`` of the sets whose sketches resemble another's; similar sets are in one component.
 
     Two similar sets are in the same class of size or in neighbouring ones, so each set enters its own class and the
-    next. Cells with the same members are kept once.
+    next. Cells with the same members are joined once.
     """
-    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / float(-np.log(percent / 100 - 1e-6))).cast("int")
+    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / float(-np.log(rule.percent / 100 - 1e-6))).cast("int")
     entries = sets.select("set_id", "n_shingles", F.explode("hashes").alias("hash"), size_class.alias("own")).select(
-        "set_id", "n_shingles", "hash", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("size_class"), "own"
+        "set_id", "n_shingles", "hash", "own", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("size_class")
     )
     cells = (
         entries.groupBy("hash", "size_class")
-        .agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("total"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.max("own").alias("largest"))
+        .agg(F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.max("own").alias("largest"))
         .where("n_sets > 1 and largest = size_class")
-        .groupBy("n_sets", "total", "members").agg(F.min(F.struct("hash", "size_class")).alias("cell"))
-        .select("cell.*", F.ceil(F.greatest(F.col("n_sets") / BLOCK_DOCS, F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    return entries.join(cells, ["hash", "size_class"]).groupBy("set_id").agg(
-        F.collect_list(F.struct("hash", "size_class", "blocks", block.alias("block"))).alias("cells")
+        .groupBy("n_sets", "members").agg(F.min(F.struct("hash", "size_class")).alias("cell"))
+        .select("cell.*", F.ceil(F.col("n_sets") / BLOCK_DOCS).cast("int").alias("blocks"))
     )
+    members = entries.join(cells, ["hash", "size_class"]).select("set_id", "hash", "size_class", "blocks").join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
+    links = _join_blocks(members, ["hash", "size_class"], "sketch", rule, rule.sketch_overlap)
+    links = connected_components(links)
+    return links.select(F.col("node").alias("set_id"), "component").union(links.select("component", "component").distinct())
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
@@ -148,31 +193,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to, values, at in _sets(batch["text"], rule.width):
-                same = pa.array(_sums(values, at) == batch["print_a"][row:to].to_numpy(zero_copy_only=False))
-                found = pa.RecordBatch.from_arrays([batch["set_id"][row:to], batch["cells"][row:to], _lists(values, at)], ["set_id", "cells", "shingles"])
-                yield found.filter(same)
-
-    def join(cell: pa.Table) -> pa.Table:
-        column = cell["shingles"].combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        at = column.offsets.to_numpy()
-        sets_there, blocks = cell["set_id"].to_numpy(), cell["block"].to_numpy()
-        low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
-        side = np.full(len(blocks), 2) if low == high else (blocks == high).astype(int)
-        a, b = similar(column.values.to_numpy()[at[0] : at[-1]], at - at[0], side, rule.percent)
-        label = local_components(len(sets_there), a, b)
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": sets_there[linked], "b": sets_there[label[linked]]})
+                same = pa.array(_sums(values, at) == batch["print_a"][row:to].to_numpy())  # an id may stand for several texts
+                names = ["set_id", "component", "blocks"]
+                yield pa.RecordBatch.from_arrays([*(batch[n][row:to] for n in names), pa.array(np.diff(at)), _lists(values, at)], [*names, "n_shingles", "shingles"]).filter(same)
 
-    cells = _shared_cells(sets, rule.percent).join(sets.select("set_id", "print_a"), "set_id")
+    groups = promising_groups(sets, rule).join(sets.select("set_id", "n_shingles", "print_a"), "set_id")
+    blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = (
-        docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(cells, "set_id")
-        .mapInArrow(attach, "set_id long, cells array<struct<hash:long,size_class:int,blocks:int,block:int>>, shingles array<long>")
-        .select("set_id", "shingles", F.explode("cells").alias("cell"))
-        .select("set_id", "shingles", "cell.*", F.explode(F.sequence(F.lit(0), F.col("cell.blocks") - 1)).alias("other"))
-        .select("set_id", "shingles", "hash", "size_class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        docs.select(F.col("doc_id").cast("long").alias("set_id"), "text")
+        .join(groups.join(blocks, "component").select("set_id", "component", "blocks", "print_a"), "set_id")
+        .mapInArrow(attach, "set_id long, component long, blocks int, n_shingles long, shingles array<long>")
     )
-    return members.groupBy("hash", "size_class", "low", "high").applyInArrow(join, "a long, b long")
+    return _join_blocks(members, ["component"], "shingles", rule, rule.overlap)
 
 
 def near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
@@ -181,11 +213,11 @@ def near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
     Words are lower-cased (A to Z) runs without white space; a document with fewer words than a shingle has all of
     them as its one shingle. NULL, empty and blank texts have no shingles and link with nothing. Equal sets are
     compared once, as the document with their smallest id; repeated rows stay. All pairs above the similarity
-    are found, up to a chance of 10 ** -12 per pair; none below it links.
+    are found, up to a chance of 10 ** -10 per pair; none below it links.
     """
     profiles = cut_lineage(shingle_profiles(docs, rule.width), "shingle-profiles")
     prints = ["n_shingles", "print_a", "print_b"]
-    sets = cut_lineage(profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("set_id"), F.first("hashes").alias("hashes")), "shingle-sets")
+    sets = cut_lineage(profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("set_id"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch")), "shingle-sets")
     components = connected_components(similar_sets(docs, sets, rule)).withColumnRenamed("node", "set_id")
     classes = sets.join(components, "set_id", "left").select(*prints, F.coalesce("component", "set_id").alias("component_id"))
     return profiles.join(classes, prints, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
