@@ -6,13 +6,21 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitlane.llm.language import drop_unidentified
 from pitlane.llm.mixing import mix_documents
 from pitlane.llm.personal_data import mask_personal_data
 from pitlane.llm.shingle_join import Jaccard, drop_near_duplicates
+from pitlane.llm.unigram import encode_documents
 from pitlane.plans.storage import ensure_checkpoint_dir
 
 
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are in no language of the corpus."""
+    return drop_unidentified(docs)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its runs of five words."""
     return drop_near_duplicates(docs, Jaccard(width=5, percent=80))
@@ -20,7 +28,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask addresses, numbers and ids of persons in the text."""
-    return mask_personal_data(docs).withColumn("n_chars", _length())
+    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,16 +36,17 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return mix_documents(docs)
 
 
-def _length():
-    from pyspark.sql import functions as F
-
-    return F.length("text").cast("long")
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add the ids that a model is trained on."""
+    return encode_documents(docs)
 
 
 STAGES = [
+    ("language", known_languages),
     ("near duplicates", one_of_each_group),
     ("personal data", without_personal_data),
     ("source mix", mixed_sources),
+    ("token ids", token_ids),
 ]
 
 

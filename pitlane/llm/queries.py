@@ -9,9 +9,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlane.llm.language import identify_languages
 from pitlane.llm.mixing import mix_report
 from pitlane.llm.personal_data import personal_data_report
+from pitlane.llm.quality_rules import judge_quality
 from pitlane.llm.shingle_join import Jaccard, near_duplicates
+from pitlane.llm.token_counts import count_tokens
+from pitlane.llm.toxicity import judge_toxicity
+from pitlane.llm.unigram import round_trip
 from pitlane.llm.url_rules import judge_urls
 from pitlane.llm.vector_links import link_vectors
 
@@ -47,3 +52,28 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card, phone and account numbers and ids."""
     return personal_data_report(_table(spark, base_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many unigram tokens each document has."""
+    return count_tokens(_table(spark, base_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's token ids, and whether they decode to its exact text."""
+    return round_trip(_table(spark, base_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labels."""
+    return judge_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are fit for training, with the counts and tokeniser measures behind the verdict."""
+    return judge_quality(_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    return identify_languages(_table(spark, base_dir, "documents"))

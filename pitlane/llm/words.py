@@ -6,7 +6,7 @@ return, which is ``[^\\x20\\x09-\\x0D]+`` on code points, as no multi-byte chara
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,8 +47,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int, Texts]]:
-    """Consecutive rows (from, to, texts) of a string column, about ``size`` bytes each; null counts as empty."""
+def pieces(column: pa.Array, size: int = PIECE_BYTES, most: int = 1 << 30) -> Iterator[tuple[int, int, Texts]]:
+    """Consecutive rows (from, to, texts) of a string column, about ``size`` bytes and at most ``most`` rows each; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
@@ -56,6 +56,7 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int
     row = 0
     while row < len(column):
         to = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
+        to = min(to, row + most)
         yield row, to, Texts(data[at[row] : at[to]], at[row : to + 1] - at[row])
         row = to
 
@@ -76,6 +77,19 @@ def find_words(texts: Texts) -> Words:
     return Words(start, end, np.searchsorted(start, texts.starts))
 
 
+def fold_table(kept: Callable[[str], bool]) -> np.ndarray:
+    """For each code point of the basic plane: its lower-case form, or a space for what isn't kept."""
+    chars = [chr(c) for c in range(1 << 16)]
+    return np.array([ord(c.lower()[0]) if kept(c) else 32 for c in chars], np.uint32)
+
+
+def code_points(texts: Texts, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The folded code points of all texts, and where each text begins, and the end. Those beyond the basic plane stay."""
+    code = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
+    at = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])[texts.starts]
+    return np.where(code < 1 << 16, fold[np.minimum(code, (1 << 16) - 1)], code), at
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of a public 64-bit hash)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -95,18 +109,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, equal for equal bytes wherever they stand.
+class SpanHashes:
+    """64-bit hashes of spans of ``data``, equal for equal bytes wherever they stand.
 
     Running sums of byte times power give every span's polynomial in one subtraction; dividing by the power of its
     first byte (multiplying by the inverse) makes it independent of the place.
     """
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    values = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER if lower else slice(None)]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data))[start] + (end - start).astype(np.uint64))
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        values = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER if lower else slice(None)]
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * _powers(_BASE, len(data)), out=self.sums[1:])
+        self.inverse = _powers(_INVERSE, len(data) + 1)
+
+    def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The polynomials before mixing: as distinct, cheaper, but uneven in their low bits."""
+        return (self.sums[end] - self.sums[start]) * self.inverse[start]
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix(self.raw(start, end) + (end - start).astype(np.uint64))
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of some spans of bytes, without regard to A to Z or a to z if ``lower``."""
+    return SpanHashes(data, lower)(start, end)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
