@@ -12,14 +12,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitlane.llm.words import SpanHashes, Texts, pieces
 
 MODEL = "piece_bpe_32k.model"
 _SPACE, _MARK = 32, "▁"
-_CELLS = 1 << 20
+_CELLS, _PIECE_BYTES = 1 << 20, 1 << 20
 _NONE = np.float64(-1e18)
 
 
@@ -191,7 +191,7 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load(model)
         for batch in batches:
-            for row, to, texts in pieces(batch["text"]):
+            for row, to, texts in pieces(batch["text"], _PIECE_BYTES):
                 tokens, at = encode(vocabulary, texts)
                 part = batch.slice(row, to - row)
                 ids = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(tokens), mask=part["text"].is_null())
@@ -220,6 +220,21 @@ def decode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """One row per document: its token ids, their number, and whether decoding them gives back the text."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), folder), folder)
-    return decoded.select("doc_id", "token_ids", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    """One row per document: its token ids, their number, and whether decoding them gives back the text.
+
+    A NULL text has NULL ids, no tokens, and counts as exact.
+    """
+    model = read_model(folder)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = load(model)
+        for batch in batches:
+            for row, to, texts in pieces(batch["text"], _PIECE_BYTES):
+                tokens, at = encode(vocabulary, texts)
+                text = batch["text"][row:to]
+                exact = pa.compute.equal(pa.array(decode(vocabulary, tokens, at), pa.large_string()), text.cast(pa.large_string())).fill_null(True)
+                ids = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(tokens), mask=text.is_null())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][row:to], ids, pa.array(np.diff(at)), exact], ["doc_id", "token_ids", "n_tokens", "exact"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, token_ids array<int>, n_tokens long, exact boolean")
