@@ -461,7 +461,7 @@ def forward_returns(signals: DataFrame, adjusted: DataFrame, calendar: DataFrame
     )
     return s.select(
         D, "ticker", "entry_date", "exit_date",
-        F.when(status == "complete", F.col("_out") / F.col("_in") - 1).alias("forward_return"),
+        F.when(status == "complete", F.try_divide("_out", "_in") - 1).alias("forward_return"),
         status.alias("status"),
     )
 

@@ -51,6 +51,7 @@ FACTS_DOCUMENT = StructType(
         StructField("facts", MapType(_S, MapType(_S, CONCEPT))),
     ]
 )
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -60,8 +61,10 @@ def _iso_date(c):
 
 def parse_fact_documents(docs: DataFrame) -> DataFrame:
     """Adds `doc` (parsed body or NULL) and `is_readable` to each fetched document row."""
-    parsed = F.from_json("body", FACTS_DOCUMENT, {"mode": "PERMISSIVE"})
-    d = docs.withColumn("doc", parsed)
+    # Inside brackets, text after the closing brace makes the body invalid instead of being ignored.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(FACTS_DOCUMENT), {"mode": "PERMISSIVE"})
+    whole = (F.size(parsed) == 1) & F.rtrim(F.regexp_replace("body", r"\s+$", "")).endswith("}")
+    d = docs.withColumn("doc", F.when(whole, F.get(parsed, F.lit(0))))
     readable = (
         F.col("doc").isNotNull()
         & F.col("doc.facts").isNotNull()
@@ -71,9 +74,8 @@ def parse_fact_documents(docs: DataFrame) -> DataFrame:
     return d.withColumn("is_readable", F.coalesce(readable, F.lit(False)))
 
 
-def flatten_company_facts(docs: DataFrame) -> DataFrame:
-    """One row per kept fact of each readable document, in the landed company_facts layout."""
-    d = parse_fact_documents(docs).where("is_readable")
+def _kept_concepts() -> F.Column:
+    """The kept concepts of a parsed document by tag."""
     us = F.map_filter(
         F.coalesce(F.col("doc.facts").getItem("us-gaap"), F.create_map().cast(MapType(_S, CONCEPT))),
         lambda k, v: k.isin(*KEPT_US_GAAP_CONCEPTS),
@@ -83,12 +85,22 @@ def flatten_company_facts(docs: DataFrame) -> DataFrame:
         lambda k, v: k.isin(*KEPT_DEI_CONCEPTS),
     )
     dei = F.transform_keys(dei, lambda k, v: F.concat(F.lit("dei:"), k))
-    concepts = d.select(
-        strip_leading_zeros("cik").alias("cik"), F.explode(F.map_concat(us, dei)).alias("tag", "concept")
-    )
+    return F.map_concat(us, dei)
+
+
+def _is_kept(e: F.Column) -> F.Column:
+    """Whether an entry is a fact: a kept form, a number as value, and real end and filing dates."""
+    kept = e["form"].isin(*KEPT_FORMS) & e["val"].rlike(_NUMBER) & _iso_date(e["end"]).isNotNull() & _iso_date(e["filed"]).isNotNull()
+    return F.coalesce(kept, F.lit(False))
+
+
+def flatten_company_facts(docs: DataFrame) -> DataFrame:
+    """One row per kept fact of each readable document, in the landed company_facts layout."""
+    d = parse_fact_documents(docs).where("is_readable")
+    concepts = d.select(strip_leading_zeros("cik").alias("cik"), F.explode(_kept_concepts()).alias("tag", "concept"))
     units = concepts.select("cik", "tag", F.explode("concept.units").alias("unit", "entries"))
-    entries = units.select("cik", "tag", "unit", F.explode("entries").alias("e"))
-    out = entries.select(
+    entries = units.select("cik", "tag", "unit", F.explode("entries").alias("e")).where(_is_kept(F.col("e")))
+    return entries.select(
         "cik",
         "tag",
         F.col("e.val").try_cast("double").alias("value"),
@@ -100,31 +112,21 @@ def flatten_company_facts(docs: DataFrame) -> DataFrame:
         _iso_date(F.col("e.end")).alias("period_end"),
         _iso_date(F.col("e.filed")).alias("filing_date"),
     )
-    return out.where(
-        F.col("form").isin(*KEPT_FORMS)
-        & F.col("value").isNotNull()
-        & F.col("period_end").isNotNull()
-        & F.col("filing_date").isNotNull()
-    )
 
 
 def profile_fact_documents(docs: DataFrame) -> DataFrame:
     """Per document: issuer name, sorted namespaces, kept fact count and refresh status."""
-    parsed = parse_fact_documents(docs)
-    counts = (
-        flatten_company_facts(docs)
-        .groupBy("cik")
-        .agg(F.count(F.lit(1)).alias("fact_count"))
-    )
-    p = parsed.select(
+    units = F.flatten(F.transform(F.map_values(_kept_concepts()), lambda c: F.coalesce(F.map_values(c["units"]), F.array())))
+    facts = F.aggregate(units, F.lit(0), lambda n, entries: n + F.coalesce(F.size(F.filter(entries, _is_kept)), F.lit(0)))
+    out = parse_fact_documents(docs).select(
         strip_leading_zeros("cik").alias("cik"),
         F.when(F.col("is_readable"), F.col("doc.entityName")).alias("entity_name"),
         F.when(F.col("is_readable"), F.sort_array(F.map_keys("doc.facts")))
         .otherwise(F.array().cast("array<string>"))
         .alias("namespaces"),
         "is_readable",
+        F.when(F.col("is_readable"), F.greatest(facts, F.lit(0))).otherwise(0).cast("bigint").alias("fact_count"),
     )
-    out = p.join(counts, "cik", "left").withColumn("fact_count", F.coalesce("fact_count", F.lit(0)).cast("bigint"))
     status = (
         F.when(~F.col("is_readable"), "failed")
         .when(F.col("fact_count") == 0, "unsupported_taxonomy_or_forms")

@@ -1,9 +1,7 @@
-"""Sector-neutral z-scores with a whole-date fallback, computed from grouped statistics.
+"""Sector-neutral z-scores with a whole-date fallback, from ordered windows.
 
-Statistics are computed over windows of one date's members (and one sector of them): a
-cross-section of an index, a size that does not grow with history or data volume. Each group's
-values are summed in sorted order, so scores are bit-for-bit identical on every run whatever the
-partitioning (floating-point sums depend on order).
+Statistics come from windows over one date's members (and one sector of them), in the order of the
+values, so the floating-point sums are the same on every run whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -37,14 +35,20 @@ def sector_zscore(
     v = "_zv"
     base = df.withColumn(v, finite_or_null(F.col(raw_col)))
     in_sector = F.when(F.col(sector_col).isNotNull(), F.col(v))
-    by_sector = Window.partitionBy(date_col, sector_col)
-    by_date = Window.partitionBy(date_col)
+    by_sector, by_date = (
+        Window.partitionBy(*keys).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for keys in ([date_col, sector_col], [date_col])
+    )
     stats = base.withColumns(
-        {"_zs": _sorted_values(in_sector, by_sector), "_zd": _sorted_values(F.col(v), by_date)}
+        {
+            "_n_s": F.count(in_sector).over(by_sector),
+            "_m_s": F.avg(in_sector).over(by_sector),
+            "_sd_s": F.stddev_samp(in_sector).over(by_sector),
+            "_m_d": F.avg(v).over(by_date),
+            "_sd_d": F.stddev_samp(v).over(by_date),
+        }
     )
-    stats = _with_moments(_with_moments(stats, "_zs"), "_zd")
-    n_s, m_s, sd_s = F.col("_zs_n"), F.col("_zs_mean"), F.col("_zs_sd")
-    m_d, sd_d = F.col("_zd_mean"), F.col("_zd_sd")
+    n_s, m_s, sd_s, m_d, sd_d = map(F.col, ("_n_s", "_m_s", "_sd_s", "_m_d", "_sd_d"))
     use_sector = (n_s >= policy.min_sector_size) & (sd_s > 0)
     z = (
         F.when(F.col(v).isNull() | F.col(sector_col).isNull(), F.lit(None).cast("double"))
@@ -54,25 +58,4 @@ def sector_zscore(
     score = clip(z, policy.zscore_clip)
     if negate:
         score = no_negative_zero(-score)
-    return stats.withColumn(out_col, score).drop(
-        v, "_zs", "_zd", "_zs_n", "_zs_mean", "_zs_sd", "_zd_n", "_zd_mean", "_zd_sd"
-    )
-
-
-def _sorted_values(value: F.Column, window) -> F.Column:
-    """The group's non-NULL values in ascending order (sums over them do not depend on row order)."""
-    return F.array_sort(F.collect_list(value).over(window))
-
-
-def _with_moments(df: DataFrame, arr: str) -> DataFrame:
-    """Add count, mean and sample deviation of a sorted array column, summed in order.
-
-    The mean is materialised as a column before the squared deviations, so each is one pass.
-    """
-    n = F.size(arr)
-    with_mean = df.withColumns(
-        {f"{arr}_n": n, f"{arr}_mean": F.when(n > 0, F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / n)}
-    )
-    mean = F.col(f"{arr}_mean")
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return with_mean.withColumn(f"{arr}_sd", F.when(F.col(f"{arr}_n") > 1, F.sqrt(ss / (F.col(f"{arr}_n") - 1))))
+    return stats.withColumn(out_col, score).drop(v, "_n_s", "_m_s", "_sd_s", "_m_d", "_sd_d")

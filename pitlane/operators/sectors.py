@@ -16,7 +16,7 @@ def validate_sector_records(raw: DataFrame) -> DataFrame:
         clean_upper("ticker").alias("ticker"),
         sector.alias("sector"),
         empty_to_null(clean_upper("industry")).alias("industry"),
-        "fetched_at",
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
         sector.isNotNull().alias("is_valid"),
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,10 +119,11 @@ def publish_snapshot(signals: DataFrame, root: str, policy_text: str, limits: Au
         "research_signal_count": desc["research_signal_count"],
         "audit_age_limits_days": {"annual": limits.annual, "shares": limits.shares, "quarter": limits.quarter},
     }
-    for folder in (os.path.join(root, "versions", sid), os.path.join(root, "latest", sid)):
-        signals.write.mode("overwrite").parquet(os.path.join(folder, "data"))
+    copy = f"{sid}-{uuid.uuid4().hex[:12]}"  # publishing the same rows again leaves earlier copies alone
+    for folder in (os.path.join(root, "versions", copy), os.path.join(root, "latest", copy)):
+        signals.write.parquet(os.path.join(folder, "data"))
         _write_text(spark, os.path.join(folder, "manifest.json"), json.dumps(manifest, sort_keys=True))
-    _write_text(spark, os.path.join(root, "latest", POINTER), sid)
+    _write_text(spark, os.path.join(root, "latest", POINTER), copy)
     return spark.createDataFrame([tuple(desc)], describe_snapshot(signals, policy_text).schema)
 
 

@@ -35,11 +35,8 @@ def membership_timeline(history: DataFrame, versions: DataFrame) -> DataFrame:
         "source_url",
     )
     history_end = hist.agg(F.max("valid_to").alias("_history_end"))
-    start = F.when(
-        F.col("_history_end").isNull(), F.col("valid_from").cast("timestamp_ntz")
-    ).otherwise(
-        F.greatest(F.date_add(F.to_date("valid_from"), 1).cast("timestamp_ntz"), F.col("_history_end"))
-    )
+    # greatest() skips NULL, so without any end of history the day after the capture remains.
+    start = F.greatest(F.date_add(F.to_date("valid_from"), 1).cast("timestamp_ntz"), F.col("_history_end"))
     live = (
         versions.crossJoin(F.broadcast(history_end))
         .select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,20 @@ def run_id(policy: Policy) -> F.Column:
     return F.substring(F.sha2(F.lit(policy_text(policy)), 256), 1, 16)
 
 
-def write_version(df: DataFrame, root: str, name: str, version: str) -> str:
-    """Write `df` as version `version` of table `name`, then point the table at it."""
-    spark = df.sparkSession
-    path = os.path.join(root, name, f"version={version}")
-    df.write.mode("overwrite").parquet(path)
-    _write_text(spark, os.path.join(root, name, "CURRENT"), os.path.basename(path))
+def write_version(df: DataFrame, root: str, name: str, version: str, current: bool = True) -> str:
+    """Write `df` to a folder of its own, named by `version` and a run id; make it current unless told not to."""
+    path = os.path.join(root, name, f"version={version}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    if current:
+        make_current(df.sparkSession, path)
     return path
 
 
+def make_current(spark: SparkSession, path: str) -> None:
+    """Point the table at this version."""
+    _write_text(spark, os.path.join(os.path.dirname(path), "CURRENT"), os.path.basename(path))
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     current = _read_text(spark, os.path.join(root, name, "CURRENT"))
     return spark.read.parquet(os.path.join(root, name, current.strip())) if current else None
@@ -91,13 +97,12 @@ LAYERS = (
 
 
 def run_build(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
-    """The whole monthly build: write every layer, run the gates (stop on an error), write the
+    """The whole monthly build: write every layer, run the gates (stop on an error), make the layers current, write the
     coverage reports, and write the run manifest last. Returns the composite scores.
 
     With stop_on_error False a failing gate skips the reports and manifest instead of raising."""
     version = b.policy.as_of.isoformat()
-    for name, attr in LAYERS:
-        write_version(getattr(b, attr), out_root, name, version)
+    written = [write_version(getattr(b, attr), out_root, name, version, current=False) for name, attr in LAYERS]
     gates = b.gates.cache()
     write_version(gates, out_root, "gate_summary", version)
     failed = gates.where(F.col("status") == "error").select("check_name").collect()
@@ -105,6 +110,8 @@ def run_build(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> Data
         if stop_on_error:
             raise GateError("build gates failed: " + ", ".join(r[0] for r in failed))
         return b.composite
+    for path in written:
+        make_current(b.spark, path)
     reports = os.path.join(out_root, "reports", f"version={version}")
     analytics.export_csv(b.coverage, os.path.join(reports, "coverage_report"), ["rebalance_date"])
     analytics.export_csv(b.coverage_by_sector, os.path.join(reports, "coverage_report_by_sector"),

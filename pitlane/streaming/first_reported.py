@@ -4,12 +4,14 @@ The streaming aggregation keeps, per fact key, the earliest-filed row in the sta
 checkpoint folder makes survive restarts). Each micro-batch emits only the keys it changed (update
 mode); foreachBatch upserts them into the stored table, written as a new version per batch with a
 pointer written last. Because each key's state is a minimum, the final table does not depend on
-arrival order or batch boundaries, and replaying a batch after a crash rewrites the same rows.
+arrival order or batch boundaries, and replaying a batch after a crash gives the same rows. Every
+attempt writes a folder of its own, so a replay never touches the version that it reads.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ POINTER = "CURRENT"
 
 
 def _table_version(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, "table", f"batch={batch_id:010d}")
+    return os.path.join(state_dir, "table", f"batch={batch_id:010d}-{uuid.uuid4().hex[:12]}")
 
 
 def read_state_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -66,7 +68,7 @@ def stream_first_reported_facts(
         stored = read_state_table(spark, state_dir)
         merged = batch if stored is None else _null_safe_key_join(stored, batch).unionByName(batch)
         target = _table_version(state_dir, batch_id)
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.parquet(target)
         _write_text(spark, os.path.join(state_dir, "table", POINTER), os.path.basename(target))
 
     query = (
@@ -79,6 +81,7 @@ def stream_first_reported_facts(
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"facts were still arriving after {timeout_seconds} seconds; run again to go on from here")
     out = read_state_table(spark, state_dir)
     if out is None:
         return spark.createDataFrame([], firsts.schema)

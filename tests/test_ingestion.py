@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from pitlane.operators import documents, membership, refresh, sectors
+from pitlane.operators import documents, membership, refresh, sectors, universe
 from pitlane.operators.staging import first_reported_facts, stage_company_facts
+from pitlane.plans import jobs
 from pitlane.policy import Policy
 from pitlane.sources import read_raw
 from pitlane.streaming import stream_first_reported_facts
@@ -149,3 +150,39 @@ def test_stream_matches_batch_in_any_arrival_order(spark, data_dir, scratch):
     streamed = stream_first_reported_facts(spark, flat, os.path.join(scratch, "state"), Policy(), max_files_per_trigger=1)
     batch = first_reported_facts(stage_company_facts(raw))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_only_numbers_in_whole_documents_become_facts(spark):
+    entry = {"end": "2025-03-31", "form": "10-Q", "filed": "2025-05-02"}
+    body = {"cik": 8, "entityName": "Invented Mills", "facts": {"us-gaap": {"Assets": {"label": "Assets", "units": {
+        "USD": [dict(entry, val=v) for v in ("NaN", "Infinity", "5d", 61.5, -7)]}}}}}
+    one = dict(body, facts={"us-gaap": {"Assets": {"label": "Assets", "units": {"USD": [dict(entry, val=3)]}}}})
+    df = docs(spark, [("8", json.dumps(body)), ("8", json.dumps(one)), ("8", json.dumps(body) + " and more")])
+    assert sorted(r.value for r in documents.flatten_company_facts(df).collect()) == [-7.0, 3.0, 61.5]
+    assert sorted((r.status, r.fact_count) for r in documents.profile_fact_documents(df).collect()) == [
+        ("failed", 0), ("refreshed", 1), ("refreshed", 2)]
+
+
+def test_a_second_run_on_the_same_date_reads_the_version_it_follows(spark, scratch):
+    jobs.write_version(spark.range(3), scratch, "t", "2026-11-02")
+    jobs.write_version(jobs.read_current(spark, scratch, "t").union(spark.range(3, 5)), scratch, "t", "2026-11-02")
+    assert sorted(r.id for r in jobs.read_current(spark, scratch, "t").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_a_replayed_batch_keeps_every_row(spark, data_dir, scratch):
+    landing, state = (os.path.join(scratch, x) for x in ("facts", "state"))
+    read_raw(spark, os.path.join(data_dir, "sf0.001"), "company_facts").limit(200).coalesce(1).write.parquet(landing)
+    before = stream_first_reported_facts(spark, landing, state).collect()
+    commits = os.path.join(state, "checkpoint", "commits")
+    for name in os.listdir(commits):  # as if the run had stopped between writing the table and committing the batch
+        os.rename(os.path.join(commits, name), os.path.join(scratch, name))
+    after = stream_first_reported_facts(spark, landing, state).collect()
+    assert sorted(map(str, before)) == sorted(map(str, after)) and before
+
+
+def test_live_windows_start_after_their_capture_without_history(spark):
+    history = spark.createDataFrame([], "ticker string, cik string, company string, valid_from date, valid_to date, "
+                                        "membership_quality string, identifier_quality string, source_url string")
+    versions = spark.createDataFrame([("v1", "Invented Mills", "IVM", "8", dt.datetime(2026, 7, 1, 15), None)],
+                                     "version_id string, Company string, Ticker string, CIK string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    assert universe.membership_timeline(history, versions).first().valid_from == dt.datetime(2026, 7, 2)
