@@ -105,8 +105,8 @@ def basic_counts(texts: Texts) -> dict[str, np.ndarray]:
     line = texts.data == 10
     line_start = np.unique(np.concatenate([texts.starts[:-1], np.flatnonzero(line) + 1]))
     line_start = line_start[line_start < len(texts.data)]
-    line_end = np.append(line_start[1:], len(texts.data))
-    line_end = line_end - (line[line_end - 1] if len(line_end) else 0)
+    line_end = np.append(line_start[1:], len(texts.data))[: len(line_start)]
+    line_end = line_end - line[line_end - 1]
     full = np.searchsorted(words.start, line_end) > np.searchsorted(words.start, line_start)
     owner = np.searchsorted(texts.starts, line_start[full], "right") - 1
     _, first = np.unique(np.stack([owner.astype(np.uint64), hashes(line_start[full], line_end[full])]), axis=1, return_index=True)
