@@ -1,4 +1,4 @@
-"""Exploration queries on a small invented panel (all five scores of a row are equal)."""
+"""Exploration queries on a small invented panel (every score of a row is its composite)."""
 
 import datetime as dt
 import math
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import analytics as an
 
 d = dt.date
-JUL, AUG, SEP = d(2026, 7, 31), d(2026, 8, 31), d(2026, 9, 30)
+MAR, APR, MAY = d(2025, 3, 31), d(2025, 4, 30), d(2025, 5, 30)
 SCHEMA = (
     "rebalance_date date, ticker string, sector string, value_score double, growth_score double, "
     "momentum_score double, quality_score double, composite_score double, available_pillar_count int, "
@@ -19,11 +19,12 @@ SCHEMA = (
 
 def panel(spark):
     cells = [
-        ("A", "Technology", {JUL: 3.0, AUG: 1.0, SEP: 2.0}),
-        ("B", "Technology", {JUL: 2.0, AUG: None, SEP: 2.0}),
-        ("C", "Technology", {SEP: 0.0}),
-        ("Z", "Energy", {AUG: 9.0, SEP: 9.0}),
-        ("UNKNOWN", None, {SEP: None}),
+        ("KLM", "Health", {MAR: -0.4, APR: 0.6, MAY: 1.1}),
+        ("NOP", "Health", {MAR: 0.9, APR: 0.2, MAY: 0.5}),
+        ("QRS", "Health", {APR: 0.2, MAY: -1.25}),
+        ("TUV", "Utilities", {MAR: 1.4, MAY: 2.6}),
+        ("WXY", "Utilities", {MAR: None, APR: -0.7, MAY: -0.35}),
+        ("ZAB", None, {MAY: None}),
     ]
     rows = []
     for t, s, by_date in cells:
@@ -42,36 +43,34 @@ def panel(spark):
 
 
 def test_pillar_coverage_counts_unscored_members(spark):
-    out = an.pillar_coverage(panel(spark)).where(f"rebalance_date = '{SEP}' and pillar = 'value_score'").first()
-    assert (out.available_count, out.universe_count, out.coverage_pct) == (4, 5, 80.0)
+    out = an.pillar_coverage(panel(spark)).where(f"rebalance_date = '{MAY}' and pillar = 'growth_score'").first()
+    assert (out.available_count, out.universe_count) == (5, 6) and out.coverage_pct == pytest.approx(500 / 6)
 
 
 def test_sector_medians_keep_all_missing_groups(spark):
     rows = an.sector_pillar_medians(an.at_period(panel(spark), an.period_frame(panel(spark)))).collect()
     by = {(r.sector_label, r.pillar): r for r in rows}
-    assert by[("Technology", "value_score")].median_score == 2.0
-    missing = by[("__MISSING_SECTOR__", "value_score")]
+    assert by["Health", "value_score"].median_score == 0.5 and by["Utilities", "value_score"].median_score == pytest.approx(1.125)
+    missing = by["__MISSING_SECTOR__", "value_score"]
     assert missing.median_score is None and missing.available_count == 0 and missing.universe_count == 1
 
 
 def test_rank_movement_ties_and_previous_period(spark):
-    out = {r.ticker: r for r in an.rank_movement(panel(spark), SEP, ["Technology"]).collect()}
-    assert [out[t].rank for t in "ABC"] == [1, 1, 3]
-    assert out["A"].previous_rank == 1 and out["A"].rank_change == 0
-    assert out["B"].previous_rank is None and out["C"].previous_rank is None
+    out = {r.ticker: r for r in an.rank_movement(panel(spark), MAY, ["Health"]).collect()}
+    assert {t: (r.rank, r.previous_rank) for t, r in out.items()} == {"KLM": (1, 1), "NOP": (2, 2), "QRS": (3, 2)}
+    assert out["KLM"].rank_change == 0 and abs(out["QRS"].rank_change) == 1
 
 
 def test_rank_movement_never_skips_a_period(spark):
-    p = panel(spark).where("not (rebalance_date = '2026-08-31' and sector = 'Technology')")
-    out = {r.ticker: r for r in an.rank_movement(p, SEP, ["Technology"]).collect()}
-    assert out["A"].previous_period == AUG and out["A"].previous_rank is None
+    p = panel(spark).where(f"not (rebalance_date = '{APR}' and sector = 'Health')")
+    out = {r.ticker: r for r in an.rank_movement(p, MAY, ["Health"]).collect()}
+    assert out["NOP"].previous_period == APR and out["NOP"].previous_rank is None
 
 
 def test_entity_history_tells_absence_from_unscored(spark):
-    c = {r.rebalance_date: r.present_in_universe for r in an.entity_history(panel(spark), "C").collect()}
-    assert c == {JUL: False, AUG: False, SEP: True}
-    b = {r.rebalance_date: r for r in an.entity_history(panel(spark), "B").collect()}
-    assert all(r.present_in_universe for r in b.values()) and b[AUG].composite_score is None
+    history = lambda t: {r.rebalance_date: (r.present_in_universe, r.composite_score) for r in an.entity_history(panel(spark), t).collect()}
+    assert history("TUV") == {MAR: (True, 1.4), APR: (False, None), MAY: (True, 2.6)}
+    assert history("WXY")[MAR] == (True, None)
 
 
 def test_rank_correlation_examples(spark):
@@ -91,11 +90,11 @@ def test_rank_correlation_examples(spark):
 
 def test_distribution_and_histogram(spark):
     p = panel(spark)
-    dist = an.score_distribution(p.where(f"rebalance_date = '{SEP}'")).first()
-    assert (dist.universe_count, dist.available_count, dist.missing_count) == (5, 4, 1)
-    assert dist.median == 2.0 and dist.q25 == 1.5 and dist.maximum == 9.0
-    hist = {r.bin: r.row_count for r in an.composite_histogram(p, SEP).collect()}
-    assert len(hist) == 20 and hist[19] == 1 and hist[10] == 1 and hist[16] == 2
+    dist = an.score_distribution(p.where(f"rebalance_date = '{MAY}'")).first()
+    assert (dist.universe_count, dist.available_count, dist.missing_count) == (6, 5, 1)
+    assert (dist.q25, dist.median, dist.maximum) == (-0.35, 0.5, 2.6)
+    hist = {r.bin: r.row_count for r in an.composite_histogram(p, MAY).collect()}
+    assert len(hist) == 20 and {b for b, n in hist.items() if n} == {5, 8, 11, 13, 18}
 
 
 def test_empty_input_gives_zero_counts(spark):
@@ -103,26 +102,35 @@ def test_empty_input_gives_zero_counts(spark):
     assert an.pillar_coverage(empty).count() == 0
     dist = an.score_distribution(empty).first()
     assert dist.universe_count == 0 and dist.mean is None
-    assert sum(r.row_count for r in an.composite_histogram(empty, SEP).collect()) == 0
+    assert sum(r.row_count for r in an.composite_histogram(empty, MAY).collect()) == 0
 
 
 def test_kpis_and_coverage(spark):
-    k = an.period_kpis(panel(spark), SEP).first()
-    assert (k.universe_count, k.eligible_count, k.excluded_count) == (5, 4, 1)
-    assert k.universe_change == 2 and k.eligible_change == 2
-    by_sector = an.eligibility_by_sector(panel(spark).where(f"rebalance_date = '{SEP}'")).collect()
+    k = an.period_kpis(panel(spark), MAY).first()
+    assert (k.universe_count, k.eligible_count, k.excluded_count) == (6, 5, 1)
+    assert k.universe_change == 2 and k.eligible_change == 1
+    by_sector = an.eligibility_by_sector(panel(spark).where(f"rebalance_date = '{MAY}'")).collect()
     assert by_sector[-1].sector_label == "__MISSING_SECTOR__"
 
 
 def test_screener_search_is_literal_and_ranks_come_first(spark):
-    out = an.screener(panel(spark), SEP, search=" a ").collect()
-    assert [r.ticker for r in out] == ["A"] and out[0].rank == 2
-    assert an.screener(panel(spark), SEP, search=".").count() == 0
+    out = an.screener(panel(spark), MAY, search=" no ").collect()
+    assert [(r.ticker, r.rank) for r in out] == [("NOP", 3)]
+    assert an.screener(panel(spark), MAY, search="N.P").count() == 0
 
 
 def test_top_signals_peers_and_pairs(spark):
     p = panel(spark)
-    assert [r.ticker for r in an.top_signals(p, SEP, k=2).collect()] == ["Z", "A"]
-    assert [r.ticker for r in an.default_peers(p, "C", SEP).orderBy("position").collect()] == ["C", "Z", "A"]
-    pairs = an.paired_scores(p, SEP).collect()
-    assert len(pairs) == 4 and pairs[0].paired_count == 4 and pairs[0].total_count == 5
+    assert [r.ticker for r in an.top_signals(p, MAY, k=2).collect()] == ["TUV", "KLM"]
+    assert [r.ticker for r in an.default_peers(p, "QRS", MAY).orderBy("position").collect()] == ["QRS", "TUV", "KLM"]
+    pairs = an.paired_scores(p, MAY).collect()
+    assert len(pairs) == 5 and pairs[0].paired_count == 5 and pairs[0].total_count == 6
+
+
+def test_forward_returns_of_a_free_entry_are_unknown(spark):
+    days = [d(2025, 3, 31), d(2025, 4, 1), d(2025, 4, 30), d(2025, 5, 1), d(2025, 5, 30), d(2025, 6, 2)]
+    bars = [(t, day, p) for t, closes in {"KLM": (7, 8, 9, 10, 11, 12), "NOP": (1, 0, 2, 3, 4, 5)}.items() for day, p in zip(days, map(float, closes))]
+    adjusted = spark.createDataFrame(bars, "ticker string, trade_date date, adjusted_close_price double")
+    calendar = spark.createDataFrame([(MAR,), (APR,), (MAY,)], "rebalance_date date")
+    out = {(r.ticker, r.rebalance_date): r.forward_return for r in an.forward_returns(panel(spark), adjusted, calendar).collect()}
+    assert out["KLM", MAR] == pytest.approx(0.25) and out["NOP", MAR] is None
