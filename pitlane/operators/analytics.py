@@ -512,3 +512,62 @@ def export_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
 def screener_export(screen: DataFrame) -> DataFrame:
     """The screener columns fit for export: no raw price column is ever written."""
     return screen.select([c for c in screen.columns if "price" not in c])
+
+
+def compare_to_baseline(summary: DataFrame, baseline: DataFrame) -> DataFrame:
+    """An audit period summary beside an earlier build's composite and value counts.
+
+    A date that the baseline lacks has NULL counts; one that it holds without scores has 0.
+    """
+    before = baseline.groupBy(D).agg(
+        F.count("composite_score").alias("before_composite_count"), F.count("value_score").alias("before_value_count")
+    )
+    return summary.join(before, D, "left")
+
+
+def score_matrix(signals: DataFrame, period=None, sectors: Sequence[str] | None = None) -> DataFrame:
+    """Coverage by period and medians by sector as two matrices with one column per score.
+
+    Every period keeps its row; where the chosen sectors have no members then, its cells are NULL.
+    """
+    chosen = filter_sectors(signals, sectors)
+    finite = {c: finite_or_null(F.col(c)) for c in SCORES}
+    counts = [F.count(v).alias(f"{c}_count") for c, v in finite.items()]
+    members = F.count(F.lit(1))
+    coverage = chosen.groupBy(D).agg(members.alias("universe_count"), *((100.0 * F.count(v) / members).alias(c) for c, v in finite.items()), *counts)
+    coverage = signals.select(D).distinct().join(coverage, D, "left").withColumn("row_label", F.date_format(D, "yyyy-MM-dd"))
+    medians = at_period(chosen, period_frame(signals, period)).groupBy(F.col("sector_label").alias("row_label")).agg(
+        members.alias("universe_count"), *(F.median(v).alias(c) for c, v in finite.items()), *counts
+    )
+    columns = ["row_label", "universe_count", *SCORES, *(f"{c}_count" for c in SCORES)]
+    return coverage.select(F.lit("coverage").alias("matrix"), *columns).unionByName(medians.select(F.lit("median").alias("matrix"), *columns))
+
+
+def entity_profile(signals: DataFrame, annual_limit: int, shares_limit: int, quarter_limit: int, ticker: str | None = None, period=None, sectors: Sequence[str] | None = None) -> DataFrame:
+    """One member's composite rank among its scored peers, and a row per input with its status, age and limit.
+
+    `signals` carry their momentum status. The default member is the first of the selection by ticker.
+    """
+    peers = filter_sectors(at_period(signals, period_frame(signals, period)), sectors)
+    by_score = Window.partitionBy(D).orderBy(F.desc_nulls_last("composite_score"))
+    ranked = peers.withColumns({
+        "composite_rank": F.when(F.col("composite_score").isNotNull(), F.rank().over(by_score)),
+        "scored_count": F.count("composite_score").over(Window.partitionBy(D)),
+        "_first": F.min("ticker").over(Window.partitionBy(D)),
+    })
+    inputs = [
+        ("fcf", "fcf_status", "fcf_age_days", annual_limit), ("sbc", "sbc_status", "sbc_age_days", annual_limit),
+        ("growth", "growth_status", "growth_age_days", annual_limit), ("shares", None, "shares_age_days", shares_limit),
+        ("quality", "quality_status", "quarter_age_days", quarter_limit), ("momentum", "momentum_status", None, None),
+    ]
+    rows = F.array(*(
+        F.struct(
+            F.lit(name).alias("input"), (F.col(status) if status else F.lit(None)).cast("string").alias("status"),
+            (F.col(age) if age else F.lit(None)).cast("bigint").alias("age_days"), F.lit(limit).cast("int").alias("limit_days"),
+        )
+        for name, status, age, limit in inputs
+    ))
+    member = ranked.where(F.col("ticker") == (F.lit(ticker) if ticker else F.col("_first")))
+    return member.select(D, "ticker", "composite_score", "composite_rank", "scored_count", F.explode(rows).alias("_i")).select(
+        D, "ticker", "composite_score", "composite_rank", "scored_count", "_i.*"
+    )

@@ -358,3 +358,15 @@ def factor_availability_violations(
     return _union([
         df.where(cond).select("ticker", D, F.lit(name).alias("factor")) for name, (df, cond) in rules.items()
     ])
+
+
+def required_null_report(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Required columns that hold NULLs, with how many. Each table is scanned once for all its columns."""
+    parts = []
+    for name, (df, columns) in tables.items():
+        counts = df.agg(F.array(*(F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count")) for c in columns)).alias("_c"))
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.explode("_c").alias("_c")).select("table_name", "_c.*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where("null_count > 0")

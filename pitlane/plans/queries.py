@@ -16,7 +16,7 @@ from pitlane.operators import analytics, audit, checks, documents, membership, r
 from pitlane.operators import factors as fx
 from pitlane.operators import staging as stg
 from pitlane.plans import jobs
-from pitlane.plans.storage import ensure_checkpoint_dir
+from pitlane.plans.storage import cut_lineage, ensure_checkpoint_dir
 from pitlane.sources.readers import table_path
 from pitlane.streaming import stream_first_reported_facts as _stream_first_reported
 from pitlane.sources.schemas import RAW_SCHEMAS
@@ -571,3 +571,48 @@ def factor_availability_violations(spark: SparkSession, base_dir: str) -> DataFr
     """Factor rows whose inputs break the point-in-time rules (no rows in a correct build)."""
     b = _build(spark, base_dir)
     return checks.factor_availability_violations(b.growth, b.fcf, b.sbc, b.earnings, b.policy)
+
+
+def compare_to_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit coverage per date beside the counts of an earlier build; also written as CSV."""
+    summary = audit.audit_period_summary(_build(spark, base_dir).signals)
+    out = cut_lineage(analytics.compare_to_baseline(summary, spark.read.parquet(table_path(base_dir, "baseline_scores"))), "baseline")
+    analytics.export_csv(out, os.path.join(work_root(spark, "baseline"), "compare_to_baseline"), ["rebalance_date"])
+    return out
+
+
+def score_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score coverage by period and score medians by sector, one column per score."""
+    return analytics.score_matrix(_signals(spark, base_dir))
+
+
+def entity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first member of the latest period: rank among peers, and status and age of each input."""
+    b = _build(spark, base_dir)
+    limits = b.audit_limits
+    return analytics.entity_profile(snapshot.with_display_labels(b.signals), limits.annual, limits.shares, limits.quarter)
+
+
+def required_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULLs in required columns of the raw tables and of every build layer."""
+    b = _build(spark, base_dir)
+    key = ("ticker", "rebalance_date")
+    return checks.required_null_report({
+        "company_facts": (b.raw.company_facts, ("cik", "filing_date", "period_end")),
+        "price_bars": (b.raw.price_bars, ("ticker", "bar_date")),
+        "index_members": (b.raw.index_members, ("Ticker", "CIK")),
+        "membership_history": (b.raw.membership_history, ("ticker", "valid_from", "valid_to", "source_url")),
+        "stage_company_facts": (b.staged_facts, ("cik", "filing_date", "period_end_date")),
+        "stage_price_bars": (b.staged_prices, ("ticker", "trade_date")),
+        "refresh_sector_map": (b.sector_map, ("ticker", "sector")),
+        "first_reported_facts": (b.first_reported, ("cik", "metric_tag", "period_end_date", "available_date")),
+        "adjusted_prices": (b.adjusted, ("ticker", "trade_date", "adjusted_close_price")),
+        "rebalance_grid": (b.grid, key),
+        "momentum_factor": (b.momentum, key),
+        "growth_factor": (b.growth, key),
+        "fcf_yield_factor": (b.fcf, key),
+        "sbc_factor": (b.sbc, key),
+        "earnings_growth_factor": (b.earnings, key),
+        "pillar_scores": (b.pillars, key),
+        "composite_scores": (b.composite, (*key, "membership_quality", "identifier_quality", "available_pillar_count", "is_score_eligible")),
+    })

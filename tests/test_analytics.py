@@ -134,3 +134,25 @@ def test_forward_returns_of_a_free_entry_are_unknown(spark):
     calendar = spark.createDataFrame([(MAR,), (APR,), (MAY,)], "rebalance_date date")
     out = {(r.ticker, r.rebalance_date): r.forward_return for r in an.forward_returns(panel(spark), adjusted, calendar).collect()}
     assert out["KLM", MAR] == pytest.approx(0.25) and out["NOP", MAR] is None
+
+
+def test_baseline_counts_tell_absent_dates_from_unscored_ones(spark):
+    summary = spark.createDataFrame([(MAR, 3), (APR, 4), (MAY, 6)], "rebalance_date date, universe_count int")
+    baseline = spark.createDataFrame([(MAR, 0.0, None), (MAR, 0.0, 1.5), (APR, None, None)], "rebalance_date date, value_score double, composite_score double")
+    out = {r.rebalance_date: (r.before_composite_count, r.before_value_count) for r in an.compare_to_baseline(summary, baseline).collect()}
+    assert out == {MAR: (1, 2), APR: (0, 0), MAY: (None, None)}
+
+
+def test_score_matrix_keeps_periods_without_members(spark):
+    out = {(r.matrix, r.row_label): r for r in an.score_matrix(panel(spark), sectors=["Utilities"]).collect()}
+    assert out["median", "Utilities"].growth_score == pytest.approx(1.125) and out["coverage", "2025-03-31"].value_score == 50.0
+    none = {(r.matrix, r.row_label): r for r in an.score_matrix(panel(spark), sectors=["__MISSING_SECTOR__"]).collect()}
+    assert none["coverage", "2025-03-31"].universe_count is None and none["coverage", "2025-05-30"].value_score == 0.0
+
+
+def test_entity_profile_ranks_among_scored_peers(spark):
+    signals = panel(spark).withColumn("momentum_status", F.lit("available"))
+    rows = {r.input: r for r in an.entity_profile(signals, 550, 400, 200, ticker="NOP").collect()}
+    assert len(rows) == 6 and (rows["fcf"].composite_rank, rows["fcf"].scored_count) == (3, 5)
+    assert (rows["shares"].status, rows["shares"].age_days, rows["shares"].limit_days) == (None, 30, 400)
+    assert {r.ticker for r in an.entity_profile(signals, 550, 400, 200).collect()} == {"KLM"}
