@@ -19,6 +19,7 @@ from pitlane.operators.factors import (
     quarter_income_facts,
     shares_candidates,
 )
+from pitlane.operators.prices import bars_on
 from pitlane.operators.temporal import D, latest_usable, same_period
 from pitlane.policy import DEFAULT_POLICY, Policy
 
@@ -62,7 +63,7 @@ def sector_label(col: str = "sector") -> F.Column:
 
 def price_exists(grid_like: DataFrame, adjusted: DataFrame) -> DataFrame:
     """(rebalance_date, ticker, _has_price, signal_price) for every row of grid_like."""
-    bars = adjusted.select(
+    bars = bars_on(adjusted, grid_like).select(
         "ticker", F.col("trade_date").alias(D), F.col("nominal_close_price").alias("signal_price"),
         F.lit(True).alias("_bar"),
     )

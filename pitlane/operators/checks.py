@@ -319,6 +319,7 @@ def factor_availability_violations(
 ) -> DataFrame:
     """Factor rows whose inputs break point-in-time rules: available after the rebalance date, too
     old, of the wrong length, free cash flow without capex, or a multi-class market cap.
+    `fcf` is the detailed frame, which says when each of its inputs was available.
 
     A correct build gives no rows; it is the build's own look-ahead test.
     """
@@ -339,7 +340,8 @@ def factor_availability_violations(
                    | outside(days("previous_period_end_date", "period_end_curr"), policy.prior_annual_min_days,
                              policy.prior_annual_max_days)
                    | (days("period_end_curr", D) > policy.max_age_annual)),
-        "fcf": (fcf, after("shares_measurement_date")
+        "fcf": (fcf, after("ocf_available_date") | after("capex_available_date") | after("shares_available_date")
+                | after("shares_measurement_date")
                 | outside(days("period_start_date", "period_end_date"), policy.annual_min_days, policy.annual_max_days)
                 | (F.col("capex").isNull() & F.col("free_cash_flow").isNotNull())
                 | ((F.col("issuer_ticker_count") != 1) & F.col("market_cap").isNotNull())

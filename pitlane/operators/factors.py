@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions import safe_div
 from pitlane.operators.normalize import sector_zscore
+from pitlane.operators.prices import bars_on
 from pitlane.operators.temporal import D, latest_usable, prior_period, same_period
 from pitlane.policy import DEFAULT_POLICY, Policy
 
@@ -212,6 +213,14 @@ def split_factor_between(rows: DataFrame, adjusted: DataFrame, start_col: str) -
     return hits.groupBy(D, "ticker").agg(F.product("_sr").alias("_split_factor"))
 
 
+#: The columns of the published factor table.
+FCF_YIELD_COLUMNS = (
+    D, "ticker", "sector", "period_start_date", "period_end_date", "ocf", "capex", "reported_shares_outstanding",
+    "shares_measurement_date", "shares_source_tag", "shares_split_factor", "price", "issuer_ticker_count",
+    "free_cash_flow", "shares_outstanding", "market_cap", "fcf_yield_raw", "fcf_yield_zscore",
+)
+
+
 def fcf_yield_factor(
     grid: DataFrame,
     annual: DataFrame,
@@ -219,11 +228,24 @@ def fcf_yield_factor(
     adjusted: DataFrame,
     ticker_counts: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Free-cash-flow yield: the published columns of `fcf_yield_detail`."""
+    return fcf_yield_detail(grid, annual, pit, adjusted, ticker_counts, policy).select(*FCF_YIELD_COLUMNS)
+
+
+def fcf_yield_detail(
+    grid: DataFrame,
+    annual: DataFrame,
+    pit: DataFrame,
+    adjusted: DataFrame,
+    ticker_counts: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Free-cash-flow yield: (operating cash flow - |capex|) over market cap.
 
     Market cap is the as-traded close on D times split-adjusted shares, and exists only for a
-    positive price and an issuer with exactly one ticker on D.
+    positive price and an issuer with exactly one ticker on D. Beside the published columns come the dates
+    from which each input was available, for the look-ahead gate.
     """
     keys = issuer_keys(grid)
     ocf = ocf_lookup(keys, annual, policy)
@@ -232,11 +254,11 @@ def fcf_yield_factor(
         annual.where(F.col("metric_tag") == CAPEX_TAG),
         "ocf_period_start_date",
         "ocf_period_end_date",
-        ("metric_value",),
+        ("metric_value", "available_date"),
         "capex_",
     )
     shares = shares_lookup(keys, pit, policy)
-    price = adjusted.select(
+    price = bars_on(adjusted, grid).select(
         "ticker", F.col("trade_date").alias(D), F.col("nominal_close_price").alias("price")
     )
     g = (
@@ -265,25 +287,17 @@ def fcf_yield_factor(
         .withColumn("fcf_yield_raw", safe_div("free_cash_flow", "market_cap"))
     )
     g = sector_zscore(g, "fcf_yield_raw", "fcf_yield_zscore", policy)
-    return g.select(
-        D,
-        "ticker",
-        "sector",
-        F.col("ocf_period_start_date").alias("period_start_date"),
-        F.col("ocf_period_end_date").alias("period_end_date"),
-        F.col("ocf_metric_value").alias("ocf"),
-        F.col("capex_metric_value").alias("capex"),
-        F.col("sh_metric_value").alias("reported_shares_outstanding"),
-        F.col("sh_period_end_date").alias("shares_measurement_date"),
-        F.col("sh_metric_tag").alias("shares_source_tag"),
-        "shares_split_factor",
-        "price",
-        F.col("issuer_ticker_count").cast("bigint").alias("issuer_ticker_count"),
-        "free_cash_flow",
-        "shares_outstanding",
-        "market_cap",
-        "fcf_yield_raw",
-        "fcf_yield_zscore",
+    return g.withColumnsRenamed({
+        "ocf_period_start_date": "period_start_date",
+        "ocf_period_end_date": "period_end_date",
+        "ocf_metric_value": "ocf",
+        "capex_metric_value": "capex",
+        "sh_metric_value": "reported_shares_outstanding",
+        "sh_period_end_date": "shares_measurement_date",
+        "sh_metric_tag": "shares_source_tag",
+        "sh_available_date": "shares_available_date",
+    }).withColumn("issuer_ticker_count", F.col("issuer_ticker_count").cast("bigint")).select(
+        *FCF_YIELD_COLUMNS, "ocf_available_date", "capex_available_date", "shares_available_date"
     )
 
 

@@ -21,16 +21,22 @@ def one_bar_per_day(staged: DataFrame) -> DataFrame:
     return staged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def adjusted_prices(staged: DataFrame) -> DataFrame:
+def bars_on(bars: DataFrame, dates: DataFrame) -> DataFrame:
+    """The bars of the given rebalance dates. There is one date a month, so the dates travel to the bars."""
+    days = dates.select(F.col("rebalance_date").alias("trade_date")).distinct()
+    return bars.join(F.broadcast(days), "trade_date", "left_semi")
+
+
+def adjusted_prices(typed: DataFrame) -> DataFrame:
     """Dividend-adjusted and as-traded closes from split-adjusted vendor closes.
 
     Per ticker in date order, a day's dividend factor is 1 - dividend / previous close when
     0 < dividend < previous close, else 1. The adjusted close multiplies the close by the factors
     of all strictly later days; the as-traded (nominal) close multiplies it by the positive split
     ratios of strictly later days. The window holds one ticker's history, which stays small even
-    at full scale (a few thousand bars per ticker).
+    at full scale (a few thousand bars per ticker). One shuffle by ticker serves every window here.
     """
-    bars = one_bar_per_day(staged)
+    bars = one_bar_per_day(typed.repartition("ticker"))
     by_date = Window.partitionBy("ticker").orderBy("trade_date")
     # Strictly later days as a running frame over descending dates: linear per ticker, where a
     # frame reaching to the unbounded end would recompute the product for every row.
@@ -88,11 +94,11 @@ def month_end_close(adjusted: DataFrame) -> DataFrame:
     )
 
 
-def rebalance_calendar(adjusted: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def rebalance_calendar(bars: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Last trading day of each completed month (before as_of's month), across all tickers."""
     first_of_month = F.trunc(F.lit(policy.as_of).cast("date"), "month")
     return (
-        adjusted.where(F.col("trade_date") < first_of_month)
+        bars.where(F.col("trade_date") < first_of_month)
         .groupBy(F.trunc("trade_date", "month").alias("rebalance_month"))
         .agg(F.max("trade_date").alias("rebalance_date"))
     )

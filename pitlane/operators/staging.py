@@ -87,8 +87,8 @@ def facts_known_at(pit: DataFrame, as_of) -> DataFrame:
     return pit.where(F.col("available_date") <= F.lit(as_of).cast("date"))
 
 
-def stage_price_bars(raw: DataFrame) -> DataFrame:
-    """Type and clean vendor bars: needs a close and a non-negative volume; exact repeats go."""
+def type_price_bars(raw: DataFrame) -> DataFrame:
+    """Type and clean vendor bars that have a close and a non-negative volume. Repeats stay."""
     return (
         raw.where(F.col("close_price").isNotNull() & (F.col("volume") >= 0))
         .select(
@@ -103,5 +103,9 @@ def stage_price_bars(raw: DataFrame) -> DataFrame:
             F.col("dividends").alias("dividend_amount"),
             F.col("stock_splits").alias("split_ratio"),
         )
-        .dropDuplicates()
     )
+
+
+def stage_price_bars(raw: DataFrame) -> DataFrame:
+    """Typed vendor bars without exact repeats."""
+    return type_price_bars(raw).dropDuplicates()

@@ -2,8 +2,8 @@
 
 Each property is a DataFrame built from the raw tables of one folder and one Policy. Layers are
 built once per FactorBuild and shared, so the five factors reuse one grid and one revenue lookup.
-Nothing is computed until an action runs; `materialize` persists or writes the layers that many
-later stages reuse, which also cuts the plan's lineage.
+Layers that later stages read several times are written when they are first asked for, which also
+cuts the plan's lineage; `release` removes them. With `materialize` off, nothing is written.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pitlane.operators import documents
 from pitlane.operators import factors as fx
 from pitlane.operators import prices, sectors, staging, universe
 from pitlane.policy import DEFAULT_POLICY, Policy
-from pitlane.plans.storage import cut_lineage
+from pitlane.plans.storage import LayerStore
 from pitlane.sources import RawTables
 
 
@@ -40,10 +40,15 @@ class FactorBuild:
         self.policy = policy
         self.audit_limits = audit_limits or au.AuditLimits.from_policy(policy)
         self.raw = RawTables(spark, base_dir)
+        self._layers = LayerStore(spark)
+
+    def release(self) -> None:
+        """Remove the layers that this build wrote for reuse, once nothing reads them any more."""
+        self._layers.release()
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """Materialise a reused layer and cut its lineage, so later plans stay small."""
-        return cut_lineage(df) if self.materialize else df
+        return self._layers.cut(df) if self.materialize else df
 
     def _cut_if_reused(self, df: DataFrame) -> DataFrame:
         """Materialise a factor-level layer only when later stages read it several times.
@@ -60,14 +65,26 @@ class FactorBuild:
 
     @cached_property
     def first_reported(self) -> DataFrame:
-        return self._cut(
-            staging.first_reported_facts(self.staged_facts, self.policy)
-        )
+        return staging.first_reported_facts(self.staged_facts, self.policy)
 
     @cached_property
     def annual(self) -> DataFrame:
         return staging.annual_usd_flows(self.first_reported, self.policy)
 
+    @cached_property
+    def member_facts(self) -> DataFrame:
+        """First-reported facts of the grid's issuers, the only ones that the factors look up."""
+        issuers = self.keys.select("cik").distinct()
+        return self._cut(self.first_reported.join(issuers, "cik", "left_semi"))
+
+    @cached_property
+    def member_annual(self) -> DataFrame:
+        return staging.annual_usd_flows(self.member_facts, self.policy)
+
+    @cached_property
+    def typed_prices(self) -> DataFrame:
+        return staging.type_price_bars(self.raw.price_bars)
+
     @cached_property
     def staged_prices(self) -> DataFrame:
         return staging.stage_price_bars(self.raw.price_bars)
@@ -75,7 +92,7 @@ class FactorBuild:
     @cached_property
     def adjusted(self) -> DataFrame:
         return self._cut(
-            prices.adjusted_prices(self.staged_prices)
+            prices.adjusted_prices(self.typed_prices)
         )
 
     @cached_property
@@ -84,15 +101,20 @@ class FactorBuild:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return prices.rebalance_calendar(self.adjusted, self.policy)
+        return self._cut_if_reused(prices.rebalance_calendar(self.typed_prices, self.policy))
+
+    @cached_property
+    def rebalance_bars(self) -> DataFrame:
+        """Adjusted bars of the rebalance dates only."""
+        return self._cut_if_reused(prices.bars_on(self.adjusted, self.calendar))
 
     # ------------------------------------------------------------ universe
     @cached_property
     def sector_map(self) -> DataFrame:
         return self._cut_if_reused(
             sectors.refresh_sector_map(
-            self.raw.sector_records, self.raw.index_members, self.raw.membership_history, self.policy
-        )
+                self.raw.sector_records, self.raw.index_members, self.raw.membership_history, self.policy
+            )
         )
 
     @cached_property
@@ -119,7 +141,7 @@ class FactorBuild:
     @cached_property
     def revenue(self) -> DataFrame:
         return self._cut(
-            fx.revenue_lookup(self.keys, self.annual, self.policy)
+            fx.revenue_lookup(self.keys, self.member_annual, self.policy)
         )
 
     @cached_property
@@ -131,27 +153,31 @@ class FactorBuild:
     @cached_property
     def growth(self) -> DataFrame:
         return self._cut_if_reused(
-            fx.growth_factor(self.grid, self.annual, self.revenue, self.policy)
+            fx.growth_factor(self.grid, self.member_annual, self.revenue, self.policy)
         )
 
     @cached_property
     def sbc(self) -> DataFrame:
         return self._cut_if_reused(
-            fx.sbc_factor(self.grid, self.annual, self.revenue, self.policy)
+            fx.sbc_factor(self.grid, self.member_annual, self.revenue, self.policy)
         )
 
     @cached_property
-    def fcf(self) -> DataFrame:
+    def fcf_detail(self) -> DataFrame:
         return self._cut_if_reused(
-            fx.fcf_yield_factor(
-            self.grid, self.annual, self.first_reported, self.adjusted, self.ticker_counts, self.policy
-        )
+            fx.fcf_yield_detail(
+                self.grid, self.member_annual, self.member_facts, self.adjusted, self.ticker_counts, self.policy
+            )
         )
 
+    @cached_property
+    def fcf(self) -> DataFrame:
+        return self.fcf_detail.select(*fx.FCF_YIELD_COLUMNS)
+
     @cached_property
     def earnings(self) -> DataFrame:
         return self._cut_if_reused(
-            fx.earnings_growth_factor(self.grid, self.first_reported, self.policy)
+            fx.earnings_growth_factor(self.grid, self.member_facts, self.policy)
         )
 
     @cached_property
@@ -170,7 +196,7 @@ class FactorBuild:
     @cached_property
     def flags(self) -> DataFrame:
         return self._cut(
-            au.coverage_flags(self.composite, self.fcf, self.sbc, self.adjusted)
+            au.coverage_flags(self.composite, self.fcf, self.sbc, self.rebalance_bars)
         )
 
     @cached_property
@@ -184,14 +210,14 @@ class FactorBuild:
     @cached_property
     def ages(self) -> DataFrame:
         return self._cut(
-            au.input_ages(self.composite, self.fcf, self.sbc, self.growth, self.earnings, self.adjusted)
+            au.input_ages(self.composite, self.fcf, self.sbc, self.growth, self.earnings, self.rebalance_bars)
         )
 
     @cached_property
     def statuses(self) -> DataFrame:
         return au.input_statuses(
-            self.composite, self.grid, self.annual, self.first_reported, self.fcf, self.sbc,
-            self.growth, self.earnings, self.adjusted, self.policy,
+            self.composite, self.grid, self.member_annual, self.member_facts, self.fcf, self.sbc,
+            self.growth, self.earnings, self.rebalance_bars, self.policy,
         )
 
     @cached_property
@@ -209,9 +235,7 @@ class FactorBuild:
     @cached_property
     def signals(self) -> DataFrame:
         return self._cut(
-            au.audit_research_signals(
-            self.composite, self.ages, self.statuses, self.eligibility, self.scope
-        )
+            au.audit_research_signals(self.composite, self.ages, self.statuses, self.eligibility, self.scope)
         )
 
     # ------------------------------------------------------------ gates
@@ -234,7 +258,7 @@ class FactorBuild:
             "annual_fact_violations": lambda: ck.annual_fact_violations(self.annual, self.policy),
             "membership_window_violations": lambda: ck.membership_window_violations(self.timeline),
             "members_missing_sector": lambda: ck.members_missing_sector(self.raw.index_members, self.sector_map),
-            "grid_input_gaps": lambda: ck.grid_input_gaps(self.grid, self.adjusted),
+            "grid_input_gaps": lambda: ck.grid_input_gaps(self.grid, self.rebalance_bars),
             "grid_violations": lambda: ck.grid_violations(self.grid, self.covered, self.policy),
             "gold_key_violations": lambda: ck.gold_key_violations(self.grid, self.pillars, self.composite),
             "gold_provenance_violations": lambda: ck.gold_provenance_violations(
@@ -247,6 +271,11 @@ class FactorBuild:
             ),
         }
 
+    @cached_property
+    def look_ahead(self) -> DataFrame:
+        """Factor rows that used an input before it was available, or one that is too old."""
+        return ck.factor_availability_violations(self.growth, self.fcf_detail, self.sbc, self.earnings, self.policy)
+
     @cached_property
     def gates(self) -> DataFrame:
         return ck.gate_summary({name: build() for name, build in self.gate_violations().items()})

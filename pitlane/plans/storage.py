@@ -1,8 +1,8 @@
 """Where intermediate layers are materialised.
 
-Layers that many later stages reuse are checkpointed (written reliably, lineage cut) into the
-session's checkpoint folder, which on a cluster must be shared storage named by
-`spark.checkpoint.dir`. Only a local session without that setting gets a fresh folder of its own.
+Layers that many later stages reuse are written (lineage cut) below the session's checkpoint folder,
+which on a cluster must be shared storage named by `spark.checkpoint.dir`. Only a local session
+without that setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -30,13 +30,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running a build")
 
 
+class LayerStore:
+    """The written layers of one run, in a new folder of their own, which `release` removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder: str | None = None
+
+    def cut(self, df: DataFrame, name: str = "layer") -> DataFrame:
+        """Write a reused layer as Parquet and read it back.
+
+        One write job per layer; the files survive lost executors, later plans start from a small
+        scan (with column pruning and filter pushdown) instead of the layer's whole lineage.
+        """
+        if self._folder is None:
+            self._folder = os.path.join(ensure_checkpoint_dir(self.spark), "pitlane-layers", uuid.uuid4().hex)
+        path = os.path.join(self._folder, f"{name}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        """Remove the layers. Frames that read them can't be used any more."""
+        if self._folder is not None:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._folder = None
+
+
 def cut_lineage(df: DataFrame, name: str = "layer") -> DataFrame:
-    """Materialise a reused layer as Parquet in the shared checkpoint folder and read it back.
-
-    One write job per layer; the files survive lost executors, later plans start from a small
-    scan (with column pruning and filter pushdown) instead of the layer's whole lineage.
-    """
-    spark = df.sparkSession
-    path = os.path.join(ensure_checkpoint_dir(spark), "pitlane-layers", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Write one layer that stays for as long as the checkpoint folder, and read it back."""
+    return LayerStore(df.sparkSession).cut(df, name)
