@@ -495,11 +495,11 @@ def rank_ic(signals: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Write a report as one CSV with a header: ISO dates, NULL as empty, zero kept."""
+    """Write a report as one CSV with a header into a new folder: ISO dates, NULL as empty, zero kept."""
     out = df.orderBy(*order) if order else df
     (
         out.coalesce(1)
-        .write.mode("overwrite")
+        .write
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")

@@ -6,6 +6,7 @@ and each is a plain filter, anti-join or grouped count that scales with the tabl
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pitlane.functions import clean_upper
 from pitlane.operators.audit import price_exists
 from pitlane.operators.staging import ORIGINAL_FORMS
 from pitlane.policy import DEFAULT_POLICY, Policy
-from pitlane.sources.readers import read_raw, table_path
+from pitlane.sources.readers import CURATED_TABLES, path_exists, read_raw, table_path
 
 D = "rebalance_date"
 KEY = [D, "ticker"]
@@ -288,12 +289,11 @@ def gate_summary(violations: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_census(spark: SparkSession, base_dir: str, tables) -> DataFrame:
     """Row count of each named raw table; absent tables count 0 and are flagged."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     parts = []
     for name in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-        present = path.getFileSystem(conf).exists(path)
+        present = path_exists(spark, table_path(base_dir, name)) or (
+            name in CURATED_TABLES and path_exists(spark, os.path.join(base_dir, f"{name}.csv"))
+        )
         if present:
             counted = read_raw(spark, base_dir, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         else:

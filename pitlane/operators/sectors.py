@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions import clean_upper, empty_to_null
+from pitlane.operators.refresh import upsert_keep_last
 from pitlane.policy import DEFAULT_POLICY, Policy
 
 
@@ -91,9 +92,4 @@ def refresh_sector_map(
     accepted = fresh.crossJoin(F.broadcast(gate.select("status"))).where(
         F.col("status") != "rejected"
     ).drop("status")
-    kept = stored.join(accepted.select("ticker"), "ticker", "left_anti")
-    return kept.unionByName(accepted).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
-
-
-def sector_lookup(sector_map: DataFrame) -> DataFrame:
-    return sector_map.select("ticker", "sector")
+    return upsert_keep_last(stored, accepted, ["ticker"]).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))

@@ -127,11 +127,15 @@ def publish_snapshot(signals: DataFrame, root: str, policy_text: str, limits: Au
     return spark.createDataFrame([tuple(desc)], describe_snapshot(signals, policy_text).schema)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, dict] | None:
-    sid = _read_text(spark, os.path.join(root, "latest", POINTER))
-    if not sid:
-        return None
-    folder = os.path.join(root, "latest", sid.strip())
+def read_snapshot(spark: SparkSession, root: str, copy: str | None = None) -> tuple[DataFrame, dict] | None:
+    """The rows and manifest of the latest snapshot, or of the named folder below ``versions``."""
+    if copy:
+        folder = os.path.join(root, "versions", copy)
+    else:
+        current = _read_text(spark, os.path.join(root, "latest", POINTER))
+        if not current:
+            return None
+        folder = os.path.join(root, "latest", current.strip())
     manifest = json.loads(_read_text(spark, os.path.join(folder, "manifest.json")) or "{}")
     return spark.read.parquet(os.path.join(folder, "data")), manifest
 

@@ -4,6 +4,9 @@ research audit and snapshot publishing.
 Every written table goes to a new version folder under the given output root, and a pointer file
 naming the version is written last, so a job never overwrites a table that its own plan reads and
 a reader never sees a half-written version.
+
+When a gate fails, a job leaves the current version in place, writes down why, and raises `GateError`. With
+`stop_on_error` off it puts the refused rows aside and returns them, for looking into them.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import analytics, audit, checks, membership, refresh, sectors, snapshot
+from pitlane.operators import analytics, audit, checks, documents, membership, refresh, sectors, snapshot
 from pitlane.operators.snapshot import _read_text, _write_text
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import Policy
@@ -54,6 +57,31 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(os.path.join(root, name, current.strip())) if current else None
 
 
+def write_unless(
+    reasons: list[str], df: DataFrame, root: str, name: str, version: str, stop_on_error: bool = True
+) -> DataFrame:
+    """Make `df` the current version of the table, unless there are reasons against it. Returns its rows as written.
+
+    The table's `refused` folder keeps the reasons and, unless the job stops, the refused rows."""
+    if not reasons:
+        return df.sparkSession.read.parquet(write_version(df, root, name, version))
+    refused = os.path.join(root, name, "refused", f"{version}-{uuid.uuid4().hex[:12]}")
+    _write_text(df.sparkSession, os.path.join(refused, "reasons.json"), json.dumps(reasons))
+    if stop_on_error:
+        raise GateError(f"{name} not written: " + "; ".join(reasons))
+    df.write.parquet(os.path.join(refused, "rows"))
+    return df.sparkSession.read.parquet(os.path.join(refused, "rows"))
+
+
+def has_rows(df: DataFrame) -> bool:
+    return not df.isEmpty()
+
+
+def new_folder(root: str, name: str, version: str) -> str:
+    """A folder for the reports of one run; reports of earlier runs stay."""
+    return os.path.join(root, name, f"version={version}-{uuid.uuid4().hex[:12]}")
+
+
 def build_run_manifest(b: FactorBuild, gates: DataFrame) -> DataFrame:
     """One row: mode, validation outcome, warnings, age limits, labels used, latest coverage."""
     p = b.policy
@@ -98,105 +126,135 @@ LAYERS = (
 
 def run_build(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
     """The whole monthly build: write every layer, run the gates (stop on an error), make the layers current, write the
-    coverage reports, and write the run manifest last. Returns the composite scores.
+    coverage reports, and write the run manifest last. Returns the composite scores as written.
 
     With stop_on_error False a failing gate skips the reports and manifest instead of raising."""
     version = b.policy.as_of.isoformat()
-    written = [write_version(getattr(b, attr), out_root, name, version, current=False) for name, attr in LAYERS]
-    gates = b.gates.cache()
-    write_version(gates, out_root, "gate_summary", version)
+    written = {name: write_version(getattr(b, attr), out_root, name, version, current=False) for name, attr in LAYERS}
+    scores = b.spark.read.parquet(written["composite_scores"])
+    late = checks.gate_summary({"factor_availability_violations": b.look_ahead})
+    gates = b.spark.read.parquet(write_version(b.gates.unionByName(late), out_root, "gate_summary", version))
     failed = gates.where(F.col("status") == "error").select("check_name").collect()
     if failed:
         if stop_on_error:
             raise GateError("build gates failed: " + ", ".join(r[0] for r in failed))
-        return b.composite
-    for path in written:
+        return scores
+    for path in written.values():
         make_current(b.spark, path)
-    reports = os.path.join(out_root, "reports", f"version={version}")
+    reports = new_folder(out_root, "reports", version)
     analytics.export_csv(b.coverage, os.path.join(reports, "coverage_report"), ["rebalance_date"])
     analytics.export_csv(b.coverage_by_sector, os.path.join(reports, "coverage_report_by_sector"),
                          ["rebalance_date", "sector"])
-    build_run_manifest(b, gates).coalesce(1).write.mode("overwrite").json(os.path.join(reports, "manifest"))
-    return b.composite
+    build_run_manifest(b, gates).coalesce(1).write.json(os.path.join(reports, "manifest"))
+    return scores
 
 
-def run_price_load(b: FactorBuild, out_root: str) -> DataFrame:
-    """Daily price load: write staged bars, gate the adjusted prices, then write them."""
-    version = b.policy.as_of.isoformat()
-    write_version(b.staged_prices, out_root, "stage_price_bars", version)
-    if ck_count(checks.nonpositive_adjusted_prices(b.adjusted)):
-        raise GateError("non-positive adjusted close")
-    if ck_count(checks.vendor_price_mismatch(b.adjusted, b.staged_prices)) > checks.VENDOR_ERROR_ROWS:
-        raise GateError("too many vendor price mismatches")
-    write_version(b.adjusted, out_root, "adjusted_prices", version)
-    return b.adjusted
-
+def run_price_load(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
+    """Daily price load: write staged bars, gate the adjusted prices, then write them.
 
-def ck_count(df: DataFrame) -> int:
-    return df.count()
+    Bars are refused when they lack a day that the stored ones hold. The table `price_gates` keeps the outcome of
+    the other gates, with warnings about prices that differ from the vendor's."""
+    version = b.policy.as_of.isoformat()
+    stored = read_current(b.spark, out_root, "stage_price_bars")
+    reasons = []
+    if stored is not None and has_rows(refresh.history_truncation_guard(stored, b.staged_prices)):
+        reasons.append("bars lack days that are stored")
+    write_unless(reasons, b.staged_prices, out_root, "stage_price_bars", version, stop_on_error)
+    names = ("nonpositive_adjusted_prices", "vendor_price_mismatch")
+    gates = b.gate_violations()
+    outcome = b.spark.read.parquet(
+        write_version(checks.gate_summary({n: gates[n]() for n in names}), out_root, "price_gates", version)
+    )
+    reasons += [r.check_name for r in outcome.where("status = 'error'").collect()]
+    return write_unless(reasons, b.adjusted, out_root, "adjusted_prices", version, stop_on_error)
 
 
 def run_sector_refresh(b: FactorBuild, out_root: str) -> DataFrame:
-    """Gate the newest sector fetch; write the merged map unless the gate rejects it."""
+    """Gate the newest sector fetch and keep its status; write the merged map unless the gate rejects it."""
     raw = b.raw
+    version = b.policy.as_of.isoformat()
     gate = sectors.sector_refresh_gate(raw.sector_records, raw.index_members, raw.membership_history, b.policy)
+    status = b.spark.read.parquet(write_version(gate, out_root, "sector_refresh_gate", version)).first()["status"]
+    reasons = ["too few sectors were fetched"] if status == "rejected" else []
+    return write_unless(reasons, b.sector_map, out_root, "sector_map", version, stop_on_error=False)
+
+
+def run_document_profile(b: FactorBuild, out_root: str) -> DataFrame:
+    """Profile the fetched documents and write the profiles and their totals per status."""
     version = b.policy.as_of.isoformat()
-    write_version(gate, out_root, "sector_refresh_gate", version)
-    if gate.first()["status"] != "rejected":
-        write_version(b.sector_map, out_root, "sector_map", version)
-    return b.sector_map
+    profiles = b.spark.read.parquet(write_version(b.profiles, out_root, "fact_document_profiles", version))
+    write_version(documents.profile_status_totals(profiles), out_root, "fact_document_totals", version)
+    return profiles
 
 
 def run_facts_ingest(b: FactorBuild, out_root: str) -> DataFrame:
     """Replace refreshed issuers' facts; set aside unreadable or mismatched documents with a reason."""
-    docs = b.raw.fact_documents
     version = b.policy.as_of.isoformat()
-    profiles = b.profiles
-    write_version(profiles.where(F.col("status") == "failed").withColumn("reason", F.lit("unreadable_or_mismatched_id")),
-                  out_root, "rejected_fact_documents", version)
-    out = refresh.ingest_company_facts(docs, b.raw.company_facts)
-    write_version(out, out_root, "company_facts", version)
-    return out
+    failed = b.profiles.where(F.col("status") == "failed")
+    write_version(failed.withColumn("reason", F.lit("unreadable_or_mismatched_id")), out_root, "rejected_fact_documents", version)
+    facts = refresh.ingest_company_facts(b.raw.fact_documents, b.raw.company_facts)
+    return write_unless([], facts, out_root, "company_facts", version)
 
 
-def run_backfill(b: FactorBuild, out_root: str) -> DataFrame:
-    """Backfill observation windows from archived lists after their gates pass."""
+def run_member_refresh(b: FactorBuild, out_root: str) -> DataFrame:
+    """Write the current member list, and its type 2 versions with this list as the newest capture."""
     raw = b.raw
-    if ck_count(membership.observation_list_violations(raw.member_lists, b.policy)):
-        raise GateError("archived member lists failed validation")
-    if ck_count(raw.membership_history.where(F.col("membership_quality") == "effective")):
-        raise GateError("refusing to replace effective membership history with observations")
-    enriched = membership.backfill_membership_history(raw.member_lists, raw.index_members,
-                                                      raw.identifier_registry, b.policy)
-    if ck_count(enriched.where("conflict")):
-        raise GateError("issuer id conflict while enriching observations")
-    out = enriched.drop("conflict")
-    write_version(out, out_root, "membership_history", b.policy.as_of.isoformat())
-    return out
-
-
-def run_audit(b: FactorBuild, out_root: str) -> DataFrame:
-    """Research audit: write audited signals and summaries; fail on duplicate keys or no signals."""
     version = b.policy.as_of.isoformat()
-    signals = b.signals
-    totals = audit.audit_totals(signals, b.composite).first()
-    if totals["duplicate_gold_keys"]:
-        raise GateError("duplicate composite keys")
-    if not signals.where("is_research_signal_eligible").limit(1).count():
-        raise GateError("no research signals")
-    write_version(signals, out_root, "audit_research_signals", version)
-    reports = os.path.join(out_root, "audit", f"version={version}")
-    analytics.export_csv(audit.audit_period_summary(signals), os.path.join(reports, "period_summary"), ["rebalance_date"])
-    analytics.export_csv(audit.audit_sector_summary(signals), os.path.join(reports, "sector_summary"),
-                         ["rebalance_date", "sector"])
-    analytics.export_csv(audit.input_status_counts(signals), os.path.join(reports, "input_status_counts"),
-                         ["factor", "status"])
-    analytics.export_csv(audit.price_gaps(b.grid, b.adjusted), os.path.join(reports, "price_gaps"))
-    audit.audit_totals(signals, b.composite).coalesce(1).write.mode("overwrite").json(os.path.join(reports, "totals"))
-    lim = b.audit_limits
+    members = membership.refresh_index_members(raw.member_lists, raw.ticker_directory, raw.identifier_registry, b.policy)
+    members = write_unless([], members, out_root, "index_members", version)
+    history = membership.member_version_history(
+        raw.member_versions, members.withColumn("CIK", F.coalesce("CIK", F.lit(""))), b.policy.as_of
+    )
+    write_version(history, out_root, "member_versions", version)
+    return members
+
+
+def run_ledger_update(b: FactorBuild, out_root: str) -> DataFrame:
+    """Write the refresh ledger as it is after the day's run. Returns it with the tickers that are still pending."""
+    raw = b.raw
+    version = b.policy.as_of.isoformat()
+    plan = refresh.plan_daily_refresh(
+        raw.refresh_ledger, raw.fetch_log, raw.index_members, raw.membership_history, b.policy.as_of
+    )
+    plan = b.spark.read.parquet(write_version(plan, out_root, "refresh_plan", version))
+    write_version(plan.where("last_updated is not null").select("ticker", "last_updated"), out_root, "refresh_ledger", version)
+    return plan
+
+
+def run_backfill(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
+    """Backfill observation windows from archived lists. They are written only if every list is usable, no issuer id
+    conflicts with the registry, and the history that they would replace holds no effective rows."""
+    raw = b.raw
+    problems = membership.observation_list_violations(raw.member_lists, b.policy).select("problem").distinct().collect()
+    reasons = sorted(f"archived lists: {r.problem}" for r in problems)
+    if has_rows(raw.membership_history.where(F.col("membership_quality") == "effective")):
+        reasons.append("the stored history holds effective rows")
+    enriched = membership.backfill_membership_history(raw.member_lists, raw.index_members, raw.identifier_registry, b.policy)
+    if has_rows(enriched.where("conflict")):
+        reasons.append("issuer ids conflict with the registry")
+    return write_unless(
+        reasons, enriched.drop("conflict"), out_root, "membership_history", b.policy.as_of.isoformat(), stop_on_error
+    )
+
+
+def run_audit(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
+    """Research audit: write the audited signals and their summaries, unless keys repeat or no signal is left."""
+    version = b.policy.as_of.isoformat()
+    totals = b.spark.read.parquet(write_version(audit.audit_totals(b.signals, b.composite), out_root, "audit_totals", version))
+    reasons = ["repeated keys"] if totals.first()["duplicate_gold_keys"] else []
+    if not has_rows(b.signals.where("is_research_signal_eligible")):
+        reasons.append("no research signals")
+    signals = write_unless(reasons, b.signals, out_root, "audit_research_signals", version, stop_on_error)
+    reports = new_folder(out_root, "audit", version)
+    for name, df, order in (
+        ("period_summary", audit.audit_period_summary(signals), ["rebalance_date"]),
+        ("sector_summary", audit.audit_sector_summary(signals), ["rebalance_date", "sector"]),
+        ("input_status_counts", audit.input_status_counts(signals), ["factor", "status"]),
+        ("price_gaps", audit.price_gaps(b.grid, b.rebalance_bars), []),
+    ):
+        analytics.export_csv(df, os.path.join(reports, name), order)
     _write_text(b.spark, os.path.join(reports, "assessment.json"),
-                json.dumps({"audit_age_limits_days": {"annual": lim.annual, "shares": lim.shares,
-                                                      "quarter": lim.quarter}}, sort_keys=True))
+                json.dumps({"audit_age_limits_days": asdict(b.audit_limits), "refused": reasons}, sort_keys=True))
     return signals
 
 
@@ -204,9 +262,9 @@ def publish(b: FactorBuild, root: str) -> DataFrame:
     return snapshot.publish_snapshot(b.signals, root, policy_text(b.policy), b.audit_limits)
 
 
-def load_latest(b: FactorBuild, root: str) -> tuple[DataFrame, DataFrame]:
-    """The latest snapshot with display labels, and its violations (empty rows when it fails)."""
-    found = snapshot.latest_snapshot(b.spark, root)
+def load_snapshot(b: FactorBuild, root: str, copy: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The latest snapshot, or the named copy, with display labels; and its violations (no rows when it is sound)."""
+    found = snapshot.read_snapshot(b.spark, root, copy)
     if found is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
     data, manifest = found

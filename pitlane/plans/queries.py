@@ -7,12 +7,14 @@ factor tables and scores, and the reports built on them. Parameters take the bui
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 import uuid
+from collections.abc import Callable, Sequence
 
-from pitlane.operators import analytics, audit, checks, documents, membership, refresh, sectors, snapshot, universe
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitlane.operators import analytics, audit, checks, documents, membership, sectors, snapshot
 from pitlane.operators import factors as fx
 from pitlane.operators import staging as stg
 from pitlane.plans import jobs
@@ -33,6 +35,32 @@ def _scores(spark: SparkSession, base_dir: str, policy: Policy = DEFAULT_POLICY)
     return FactorBuild(spark, base_dir, policy, reuse_factors=False)
 
 
+def _one_layer(spark: SparkSession, base_dir: str) -> FactorBuild:
+    """A build asked for one early layer, which then needs no copy for reuse."""
+    return FactorBuild(spark, base_dir, materialize=False)
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run, inside the session's shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), "pitlane-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _reported(b: FactorBuild, name: str, df: DataFrame, order: Sequence) -> DataFrame:
+    """The rows of a report in order, which is also written as CSV."""
+    out = cut_lineage(df, name)
+    analytics.export_csv(out, os.path.join(work_root(b.spark, "reports"), name), order)
+    b.release()
+    return out.orderBy(*order)
+
+
+def _job(spark: SparkSession, base_dir: str, name: str, job: Callable[..., DataFrame], **options) -> DataFrame:
+    """The rows that a job leaves, from a run into a fresh folder."""
+    b = _build(spark, base_dir)
+    out = job(b, work_root(spark, name), **options)
+    b.release()
+    return out
+
+
 def stage_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, cleaned facts of original annual and quarterly filings."""
     return _build(spark, base_dir).staged_facts
@@ -40,12 +68,12 @@ def stage_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_reported_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fact's first-reported value, usable from the day after filing."""
-    return _build(spark, base_dir).first_reported
+    return _one_layer(spark, base_dir).first_reported
 
 
 def annual_usd_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-reported USD flows lasting 330-400 days."""
-    return _build(spark, base_dir).annual
+    return _one_layer(spark, base_dir).annual
 
 
 def stage_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,17 +83,17 @@ def stage_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adjusted_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dividend-adjusted and as-traded closes per ticker and day."""
-    return _build(spark, base_dir).adjusted
+    return _one_layer(spark, base_dir).adjusted
 
 
 def month_end_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ticker's last adjusted close per calendar month."""
-    return _build(spark, base_dir).month_end
+    return _one_layer(spark, base_dir).month_end
 
 
 def rebalance_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last trading day of each completed month."""
-    return _build(spark, base_dir).calendar
+    return _one_layer(spark, base_dir).calendar
 
 
 def validate_sector_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +111,7 @@ def sector_refresh_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_sector_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored sector map merged with the newest fetch when the gate allows it."""
-    return _scores(spark, base_dir).sector_map
+    return _job(spark, base_dir, "sectors", jobs.run_sector_refresh)
 
 
 def membership_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +172,7 @@ def flatten_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_fact_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fetched document: issuer name, namespaces, kept fact count and refresh status."""
-    return _build(spark, base_dir).profiles
+    return _job(spark, base_dir, "documents", jobs.run_document_profile)
 
 
 def flatten_ticker_directory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,12 +188,14 @@ def coverage_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage per rebalance date."""
-    return _build(spark, base_dir).coverage
+    b = _build(spark, base_dir)
+    return _reported(b, "coverage_report", b.coverage, ["rebalance_date"])
 
 
 def coverage_report_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage per rebalance date and sector."""
-    return _build(spark, base_dir).coverage_by_sector
+    b = _build(spark, base_dir)
+    return _reported(b, "coverage_report_by_sector", b.coverage_by_sector, ["rebalance_date", "sector"])
 
 
 def input_ages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,17 +239,19 @@ def reporting_scope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_research_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Composite rows with ages, statuses, eligibility and reporting scope."""
-    return _build(spark, base_dir).signals
+    return _job(spark, base_dir, "audit", jobs.run_audit, stop_on_error=False)
 
 
 def audit_period_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit coverage per rebalance date."""
-    return audit.audit_period_summary(_build(spark, base_dir).signals)
+    b = _build(spark, base_dir)
+    return _reported(b, "audit_period_summary", audit.audit_period_summary(b.signals), ["rebalance_date"])
 
 
 def audit_sector_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit counts per rebalance date and sector."""
-    return audit.audit_sector_summary(_build(spark, base_dir).signals)
+    b = _build(spark, base_dir)
+    return _reported(b, "audit_sector_summary", audit.audit_sector_summary(b.signals), ["rebalance_date", "sector"])
 
 
 def input_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +268,8 @@ def audit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members whose rebalance dates lack a price bar."""
     b = _build(spark, base_dir)
-    return audit.price_gaps(b.grid, b.adjusted)
+    gaps = audit.price_gaps(b.grid, b.rebalance_bars)
+    return _reported(b, "price_gaps", gaps, [F.desc("missing_rebalances"), "ticker"])
 
 
 # ---------------------------------------------------------------- gates
@@ -381,7 +414,9 @@ def pillar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def screener(spark: SparkSession, base_dir: str) -> DataFrame:
     """All members of the latest period, best composite first, with ranks."""
-    return analytics.screener(_signals(spark, base_dir))
+    b = _build(spark, base_dir)
+    rows = analytics.screener_export(analytics.screener(b.signals))
+    return _reported(b, "screener", rows, [F.desc_nulls_last("composite_score"), "ticker"])
 
 
 def top_signals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,7 +473,7 @@ def rank_ic(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- membership upkeep and refresh
 def facts_known_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-reported facts available by as_of (what the market could know that day)."""
-    b = _build(spark, base_dir)
+    b = _one_layer(spark, base_dir)
     return stg.facts_known_at(b.first_reported, b.policy.as_of)
 
 
@@ -466,11 +501,7 @@ def observation_list_violations(spark: SparkSession, base_dir: str) -> DataFrame
 
 def backfill_membership_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observation windows from archived monthly member lists."""
-    b = _build(spark, base_dir)
-    raw = b.raw
-    return membership.backfill_membership_history(
-        raw.member_lists, raw.index_members, raw.identifier_registry, b.policy
-    ).drop("conflict")
+    return _job(spark, base_dir, "backfill", jobs.run_backfill, stop_on_error=False)
 
 
 def member_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -481,24 +512,17 @@ def member_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_index_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current member list from the newest archived list, with resolved issuer ids."""
-    b = _build(spark, base_dir)
-    raw = b.raw
-    return membership.refresh_index_members(raw.member_lists, raw.ticker_directory, raw.identifier_registry, b.policy)
+    return _job(spark, base_dir, "members", jobs.run_member_refresh)
 
 
 def plan_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh ledger after the run of as_of, with the tickers still pending."""
-    b = _build(spark, base_dir)
-    raw = b.raw
-    return refresh.plan_daily_refresh(
-        raw.refresh_ledger, raw.fetch_log, raw.index_members, raw.membership_history, b.policy.as_of
-    )
+    return _job(spark, base_dir, "ledger", jobs.run_ledger_update)
 
 
 def ingest_company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored facts with refreshed issuers replaced by their fetched documents."""
-    raw = _build(spark, base_dir).raw
-    return refresh.ingest_company_facts(raw.fact_documents, raw.company_facts)
+    return _job(spark, base_dir, "facts", jobs.run_facts_ingest)
 
 
 def sector_momentum_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -507,26 +531,26 @@ def sector_momentum_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs that write
-def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh output folder for one run, inside the session's shared checkpoint folder."""
-    return os.path.join(ensure_checkpoint_dir(spark), "pitlane-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def build_factor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole monthly build; writes every layer, the gates, the coverage reports and the manifest."""
     b = _build(spark, base_dir)
-    return jobs.run_build(b, work_root(spark, "build"), stop_on_error=False)
+    scores = jobs.run_build(b, work_root(spark, "build"), stop_on_error=False)
+    b.release()
+    return scores
 
 
 def build_run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row manifest of the build."""
     b = _build(spark, base_dir)
-    return jobs.build_run_manifest(b, b.gates)
+    manifest = cut_lineage(jobs.build_run_manifest(b, b.gates), "manifest")
+    manifest.write.json(os.path.join(work_root(spark, "reports"), "manifest"))
+    b.release()
+    return manifest
 
 
 def load_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily price load with its gates; returns the adjusted prices."""
-    return jobs.run_price_load(_build(spark, base_dir), work_root(spark, "prices"))
+    return _job(spark, base_dir, "prices", jobs.run_price_load, stop_on_error=False)
 
 
 def publish_signal_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -538,7 +562,7 @@ def _published(spark: SparkSession, base_dir: str):
     b = _build(spark, base_dir)
     root = work_root(spark, "snapshots")
     jobs.publish(b, root)
-    return jobs.load_latest(b, root)
+    return jobs.load_snapshot(b, root)
 
 
 LOADED_SNAPSHOT_COLUMNS = (
@@ -570,15 +594,15 @@ def stream_first_reported_facts(spark: SparkSession, base_dir: str) -> DataFrame
 def factor_availability_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Factor rows whose inputs break the point-in-time rules (no rows in a correct build)."""
     b = _build(spark, base_dir)
-    return checks.factor_availability_violations(b.growth, b.fcf, b.sbc, b.earnings, b.policy)
+    return b.look_ahead
 
 
 def compare_to_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit coverage per date beside the counts of an earlier build; also written as CSV."""
-    summary = audit.audit_period_summary(_build(spark, base_dir).signals)
-    out = cut_lineage(analytics.compare_to_baseline(summary, spark.read.parquet(table_path(base_dir, "baseline_scores"))), "baseline")
-    analytics.export_csv(out, os.path.join(work_root(spark, "baseline"), "compare_to_baseline"), ["rebalance_date"])
-    return out
+    b = _build(spark, base_dir)
+    baseline = spark.read.parquet(table_path(base_dir, "baseline_scores"))
+    out = analytics.compare_to_baseline(audit.audit_period_summary(b.signals), baseline)
+    return _reported(b, "compare_to_baseline", out, ["rebalance_date"])
 
 
 def score_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers for the raw tables, one Parquet dataset per table under a base folder."""
+"""Readers for the raw tables of a base folder: Parquet datasets, or CSV files for lists kept by hand."""
 
 from __future__ import annotations
 
@@ -8,18 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.sources.schemas import RAW_SCHEMAS
 
+#: Small curated tables that may come as `<name>.csv` where there is no Parquet dataset.
+CURATED_TABLES = ("membership_history", "identifier_registry", "index_members")
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema (no inference)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on whatever storage it names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
 
+def read_typed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV with a header as the named table. Ids stay text; a row that does not fit the schema is an error."""
+    return (
+        spark.read.schema(RAW_SCHEMAS[name])
+        .options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+        .csv(path)
+    )
 
-def table_exists(base_dir: str, name: str) -> bool:
-    return os.path.exists(table_path(base_dir, name))
+
+def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one raw table with its declared schema (no inference)."""
+    path = table_path(base_dir, name)
+    if name in CURATED_TABLES and not path_exists(spark, path):
+        return read_typed_csv(spark, os.path.join(base_dir, f"{name}.csv"), name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 class RawTables:
