@@ -396,31 +396,42 @@ def signal_history_window(
     return rows.select(D, "ticker", "sector_label", "composite_score", "is_research_signal_eligible")
 
 
+def _compared(signals: DataFrame, tickers: Sequence[str] | DataFrame | None, period) -> DataFrame:
+    """(position, ticker) of the members to compare."""
+    if tickers is None:
+        return default_peers(signals, None, period, None, 4)
+    if isinstance(tickers, DataFrame):
+        return tickers.select("position", "ticker")
+    if not 2 <= len(tickers) <= 4 or len(set(tickers)) != len(tickers):
+        raise ValueError("compare two to four distinct tickers")
+    return signals.sparkSession.createDataFrame([(i + 1, t) for i, t in enumerate(tickers)], "position int, ticker string")
+
+
 def compare_entities(signals: DataFrame, tickers: Sequence[str] | DataFrame | None = None, period=None) -> DataFrame:
     """Side-by-side scores of two to four tickers in one period, in the requested order.
 
     `tickers` is an ordered list, or a (position, ticker) frame such as default_peers gives; by
     default the period's default peer set of four is compared.
     """
-    if tickers is None:
-        req = default_peers(signals, None, period, None, 4)
-    elif isinstance(tickers, DataFrame):
-        req = tickers.select("position", "ticker")
-    else:
-        if not 2 <= len(tickers) <= 4 or len(set(tickers)) != len(tickers):
-            raise ValueError("compare two to four distinct tickers")
-        req = signals.sparkSession.createDataFrame(
-            [(i + 1, t) for i, t in enumerate(tickers)], "position int, ticker string"
-        )
     rows = at_period(signals, period_frame(signals, period))
     return (
-        F.broadcast(req)
+        F.broadcast(_compared(signals, tickers, period))
         .join(rows, "ticker", "inner")
         .select("position", "ticker", *SCORES, "available_pillar_count", "is_research_signal_eligible")
         .orderBy("position")
     )
 
 
+def comparison_history(signals: DataFrame, tickers: Sequence[str] | DataFrame | None = None, period=None) -> DataFrame:
+    """Scores of the tickers that `compare_entities` compares, on every period up to this one."""
+    until = signals.join(F.broadcast(period_frame(signals, period)), F.col(D) <= F.col("_period"))
+    return (
+        until.join(F.broadcast(_compared(signals, tickers, period)), "ticker")
+        .select(D, "position", "ticker", *SCORES)
+        .orderBy(D, "position")
+    )
+
+
 def approx_composite_quantiles(composite: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and median of finite composite scores per date (exact count)."""
     c = composite.select(D, finite_or_null(F.col("composite_score")).alias("c")).where(F.col("c").isNotNull())
@@ -432,18 +443,15 @@ def approx_composite_quantiles(composite: DataFrame, accuracy: int = 10000) -> D
 
 def forward_returns(signals: DataFrame, adjusted: DataFrame, calendar: DataFrame) -> DataFrame:
     """Next-period return of each signal: in at the session after D, out at the session after the
-    next rebalance date. Sessions and dates are per period (small); prices join by (ticker, day).
+    next rebalance date. Rebalance dates are sessions themselves, so the session after one is found by
+    its date. Sessions are one row a day (small); prices join by (ticker, day).
     """
     sessions = adjusted.select(F.col("trade_date").alias("_s")).distinct()
+    after = sessions.withColumn("_after", F.lead("_s").over(Window.orderBy("_s")))
     cal = calendar.select(D).withColumn("_next", F.lead(D).over(Window.orderBy(D)))
-    entry = cal.join(sessions, F.col("_s") > F.col(D)).groupBy(D).agg(F.min("_s").alias("entry_date"))
-    exit_ = (
-        cal.where(F.col("_next").isNotNull())
-        .join(sessions, F.col("_s") > F.col("_next"))
-        .groupBy(D)
-        .agg(F.min("_s").alias("exit_date"))
-    )
-    dates = cal.join(entry, D, "left").join(exit_, D, "left")
+    entry = after.select(F.col("_s").alias(D), F.col("_after").alias("entry_date"))
+    exit_ = after.select(F.col("_s").alias("_next"), F.col("_after").alias("exit_date"))
+    dates = cal.join(entry, D, "left").join(exit_, "_next", "left")
     px = adjusted.select("ticker", "trade_date", "adjusted_close_price")
     s = signals.select(D, "ticker").join(F.broadcast(dates), D, "left")
     s = s.join(

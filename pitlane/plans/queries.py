@@ -444,6 +444,11 @@ def compare_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.compare_entities(_signals(spark, base_dir))
 
 
+def comparison_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of the default peer set on every period up to the latest."""
+    return analytics.comparison_history(_signals(spark, base_dir))
+
+
 def approx_composite_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate composite quartiles per rebalance date."""
     return analytics.approx_composite_quantiles(_build(spark, base_dir).composite)

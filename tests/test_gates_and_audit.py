@@ -116,6 +116,8 @@ def test_history_comparison_and_quantiles(spark):
     assert an.signal_history_window(s).count() == 7 and an.signal_history_window(s, JAN, 12, ["Energy"]).count() == 5
     assert [(r.position, r.ticker) for r in an.compare_entities(s, ["C", "A"], JAN).collect()] == [(1, "C"), (2, "A")]
     assert [r.ticker for r in an.compare_entities(s, None, JAN).collect()] == ["A", "F", "E", "D"]
+    history = [(r.rebalance_date, r.ticker) for r in an.comparison_history(s, ["C", "A"]).collect()]
+    assert history == [(JAN, "C"), (JAN, "A"), (FEB, "A")] and an.comparison_history(s, ["C", "A"], JAN).count() == 2
     (q,) = an.approx_composite_quantiles(s).collect()
     assert (q.rebalance_date, q.n, q.median) == (JAN, 6, 0.3) and q.q25 < q.median < q.q75
 
