@@ -441,19 +441,27 @@ def approx_composite_quantiles(composite: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def forward_returns(signals: DataFrame, adjusted: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Next-period return of each signal: in at the session after D, out at the session after the
-    next rebalance date. Rebalance dates are sessions themselves, so the session after one is found by
-    its date. Sessions are one row a day (small); prices join by (ticker, day).
+def holding_periods(adjusted: DataFrame, calendar: DataFrame, horizons: Sequence[int] = (1,)) -> DataFrame:
+    """Per rebalance date D and horizon: in at the session after D, out at the session after the rebalance date that comes
+    so many steps later. A day that does not exist yet is NULL.
+
+    Rebalance dates are sessions themselves, so the session after one is found by its date. Sessions
+    are one row a day (small).
     """
     sessions = adjusted.select(F.col("trade_date").alias("_s")).distinct()
     after = sessions.withColumn("_after", F.lead("_s").over(Window.orderBy("_s")))
-    cal = calendar.select(D).withColumn("_next", F.lead(D).over(Window.orderBy(D)))
+    ends = {f"_end{h}": F.lead(D, h).over(Window.orderBy(D)) for h in horizons}
+    steps = F.explode(F.array(*(F.struct(F.lit(h).alias("horizon_months"), F.col(f"_end{h}").alias("_end")) for h in horizons)))
+    cal = calendar.select(D).withColumns(ends).select(D, steps.alias("_h")).select(D, "_h.*")
     entry = after.select(F.col("_s").alias(D), F.col("_after").alias("entry_date"))
-    exit_ = after.select(F.col("_s").alias("_next"), F.col("_after").alias("exit_date"))
-    dates = cal.join(entry, D, "left").join(exit_, "_next", "left")
+    exit_ = after.select(F.col("_s").alias("_end"), F.col("_after").alias("exit_date"))
+    return cal.join(entry, D, "left").join(exit_, "_end", "left").drop("_end")
+
+
+def forward_returns(signals: DataFrame, adjusted: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Return of each signal over its holding period up to the next rebalance. Prices join by (ticker, day)."""
     px = adjusted.select("ticker", "trade_date", "adjusted_close_price")
-    s = signals.select(D, "ticker").join(F.broadcast(dates), D, "left")
+    s = signals.select(D, "ticker").join(F.broadcast(holding_periods(adjusted, calendar)), D, "left")
     s = s.join(
         px.select("ticker", F.col("trade_date").alias("entry_date"), F.col("adjusted_close_price").alias("_in")),
         ["ticker", "entry_date"], "left",
@@ -462,7 +470,7 @@ def forward_returns(signals: DataFrame, adjusted: DataFrame, calendar: DataFrame
         ["ticker", "exit_date"], "left",
     )
     status = (
-        F.when(F.col("_next").isNull() | F.col("exit_date").isNull(), "pending")
+        F.when(F.col("exit_date").isNull(), "pending")
         .when(F.col("_in").isNull(), "missing_entry_price")
         .when(F.col("_out").isNull(), "missing_exit_price")
         .otherwise("complete")

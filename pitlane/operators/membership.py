@@ -74,12 +74,12 @@ def _overlap_flags(df: DataFrame, key: str = "ticker") -> DataFrame:
     return df.withColumn("_overlap", ends_after_next | prev_ends_after)
 
 
-def history_violations(history: DataFrame) -> DataFrame:
-    """Every problem of every membership-history row (a row can have several)."""
+def _history_problems(history: DataFrame) -> tuple[DataFrame, dict]:
+    """Membership history with its neighbours' facts, and the conditions that make a row invalid."""
     h = _overlap_flags(history).withColumn(
         "_dups", F.count(F.lit(1)).over(Window.partitionBy("ticker", "valid_from"))
     )
-    checks = {
+    return h, {
         "empty_ticker": F.col("ticker").isNull() | (F.col("ticker") == ""),
         "insecure_source": ~F.coalesce(F.col("source_url").startswith(SECURE_PREFIX), F.lit(False)),
         "missing_end": F.col("valid_to").isNull(),
@@ -88,7 +88,18 @@ def history_violations(history: DataFrame) -> DataFrame:
         "duplicate_key": F.col("_dups") > 1,
         "overlap": F.col("_overlap"),
     }
-    return _problems(h, checks, ["ticker", "valid_from", "valid_to"])
+
+
+def history_violations(history: DataFrame) -> DataFrame:
+    """Every problem of every membership-history row (a row can have several)."""
+    return _problems(*_history_problems(history), ["ticker", "valid_from", "valid_to"])
+
+
+def checked_history(history: DataFrame) -> DataFrame:
+    """Every membership-history row with `is_valid`: whether it has none of the problems of `history_violations`."""
+    h, checks = _history_problems(history)
+    invalid = [F.coalesce(cond, F.lit(False)) for cond in checks.values()]
+    return h.select(*history.columns, (~F.array_contains(F.array(*invalid), True)).alias("is_valid"))
 
 
 def registry_violations(registry: DataFrame) -> DataFrame:

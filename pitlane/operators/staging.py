@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions import clean_upper, strip_leading_zeros
@@ -38,6 +38,14 @@ _FACT_PAYLOAD = (
 )
 
 
+def _reporting_order(by_date: Column) -> Column:
+    """By date (NULL last), then a 10-K, then the smallest value (NULL last); the rest settles equal rows."""
+    return F.struct(
+        by_date.isNull(), by_date, F.col("filing_type") != "10-K", F.col("metric_value").isNull(), "metric_value",
+        F.col("fiscal_year").isNull(), "fiscal_year", "fiscal_period",
+    )
+
+
 def first_reported_facts(staged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keep each fact's first-reported value, usable from the day after filing.
 
@@ -45,18 +53,8 @@ def first_reported_facts(staged: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     (NULL last), then a 10-K, then the smallest value (NULL last). Written as a grouped
     min-by so the many re-reports of a fact collapse map-side before the shuffle.
     """
-    order = F.struct(
-        F.col("filing_date").isNull(),
-        F.col("filing_date"),
-        (F.col("filing_type") != "10-K"),
-        F.col("metric_value").isNull(),
-        F.col("metric_value"),
-        F.col("fiscal_year").isNull(),
-        F.col("fiscal_year"),
-        F.col("fiscal_period"),
-    )
     payload = F.struct(*_FACT_PAYLOAD)
-    first = staged.groupBy(*FACT_KEY).agg(F.min_by(payload, order).alias("_p"))
+    first = staged.groupBy(*FACT_KEY).agg(F.min_by(payload, _reporting_order(F.col("filing_date"))).alias("_p"))
     return first.select(
         "cik",
         "metric_tag",
@@ -73,6 +71,28 @@ def first_reported_facts(staged: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
+def fact_restatements(staged: DataFrame) -> DataFrame:
+    """Facts whose first-reported value a later filing changed for good.
+
+    Compares each fact's first-reported value with the one of its latest filing that gives a value. A backtest that
+    used the latest values would know these changes too early.
+    """
+    report = F.struct("metric_value", "filing_date")
+    latest_first = _reporting_order(-F.unix_date("filing_date"))
+    facts = staged.groupBy(*FACT_KEY).agg(
+        F.min_by(report, _reporting_order(F.col("filing_date"))).alias("_first"),
+        F.min_by(report, F.when(F.col("metric_value").isNotNull(), latest_first)).alias("_latest"),
+        F.size(F.collect_set("filing_date")).cast("bigint").alias("filing_days"),
+    )
+    first, latest = F.col("_first.metric_value"), F.col("_latest.metric_value")
+    return facts.where(first != latest).select(
+        *FACT_KEY,
+        first.alias("first_value"), F.col("_first.filing_date").alias("first_filing_date"),
+        latest.alias("latest_value"), F.col("_latest.filing_date").alias("latest_filing_date"),
+        "filing_days", F.try_divide(latest - first, F.abs(first)).alias("relative_change"),
+    )
+
+
 def annual_usd_flows(pit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """USD flows lasting 330-400 days, whatever the fiscal-period label says."""
     return pit.where(

@@ -88,7 +88,7 @@ def rebalance_grid(
 def covered_windows(calendar: DataFrame, timeline: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every (rebalance_date, window) pair where an allowed window covers the date.
 
-    The calendar holds one row per month, a bound that does not grow with the data, so it is
+    The calendar holds at most one row per day, a bound that does not grow with the data, so it is
     broadcast into the interval join.
     """
     d_ts = F.col("rebalance_date").cast("timestamp_ntz")
@@ -119,3 +119,33 @@ def multi_class_issuers(grid: DataFrame) -> DataFrame:
         "cik",
         F.coalesce("issuer_ticker_count", F.lit(0)).cast("bigint").alias("issuer_ticker_count"),
     )
+
+
+def market_breadth(adjusted: DataFrame, timeline: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per session, the share of index members whose adjusted close stands above its 50-day and 200-day average.
+
+    An average takes the ticker's own latest bars, also those from before its membership. Members without a bar on
+    the day, or with too few so far, count as members only.
+    """
+    close = F.col("adjusted_close_price")
+    above = {}
+    for days in (50, 200):
+        latest = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(1 - days, 0)
+        # Adjusted closes carry rounding errors, so a flat price must not count as above its average.
+        above[f"ma{days}"] = F.when(F.count(close).over(latest) == days, close > F.avg(close).over(latest) * (1 + 1e-9))
+    bars = adjusted.select("ticker", F.col("trade_date").alias("rebalance_date"), *(c.alias(name) for name, c in above.items()))
+    sessions = adjusted.select(F.col("trade_date").alias("rebalance_date")).distinct()
+    members = covered_windows(sessions, timeline, policy).select("rebalance_date", "ticker").distinct()
+    share = [
+        column
+        for name in above
+        for column in (
+            F.count(name).cast("bigint").alias(f"with_{name}"),
+            F.avg(F.col(name).cast("int") * 100.0).alias(f"pct_above_{name}"),
+        )
+    ]
+    return (
+        members.join(bars, ["rebalance_date", "ticker"], "left")
+        .groupBy(F.col("rebalance_date").alias("trade_date"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("member_count"), *share)
+    )

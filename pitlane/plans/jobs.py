@@ -19,10 +19,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import analytics, audit, checks, documents, membership, refresh, sectors, snapshot
+from pitlane.operators import analytics, audit, backtest, checks, documents, membership, refresh, sectors, snapshot
 from pitlane.operators.snapshot import _read_text, _write_text
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import Policy
+from pitlane.sources.readers import read_typed_csv
 
 
 class GateError(RuntimeError):
@@ -125,28 +126,29 @@ LAYERS = (
 
 
 def run_build(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
-    """The whole monthly build: write every layer, run the gates (stop on an error), make the layers current, write the
-    coverage reports, and write the run manifest last. Returns the composite scores as written.
+    """The whole monthly build: write every layer, run the gates, write the coverage reports and, last of the data, the run
+    manifest. Returns the composite scores as written.
 
-    With stop_on_error False a failing gate skips the reports and manifest instead of raising."""
+    Only a build without a failing gate becomes current; readers of the stored layers else keep seeing the last one
+    that passed. A failed build is written in full all the same, and raises unless told not to."""
     version = b.policy.as_of.isoformat()
     written = {name: write_version(getattr(b, attr), out_root, name, version, current=False) for name, attr in LAYERS}
-    scores = b.spark.read.parquet(written["composite_scores"])
     late = checks.gate_summary({"factor_availability_violations": b.look_ahead})
-    gates = b.spark.read.parquet(write_version(b.gates.unionByName(late), out_root, "gate_summary", version))
-    failed = gates.where(F.col("status") == "error").select("check_name").collect()
-    if failed:
-        if stop_on_error:
-            raise GateError("build gates failed: " + ", ".join(r[0] for r in failed))
-        return scores
-    for path in written.values():
-        make_current(b.spark, path)
+    written["gate_summary"] = write_version(b.gates.unionByName(late), out_root, "gate_summary", version, current=False)
+    gates = b.spark.read.parquet(written["gate_summary"])
     reports = new_folder(out_root, "reports", version)
+    analytics.export_csv(gates, os.path.join(reports, "gate_summary"), ["check_name"])
     analytics.export_csv(b.coverage, os.path.join(reports, "coverage_report"), ["rebalance_date"])
     analytics.export_csv(b.coverage_by_sector, os.path.join(reports, "coverage_report_by_sector"),
                          ["rebalance_date", "sector"])
     build_run_manifest(b, gates).coalesce(1).write.json(os.path.join(reports, "manifest"))
-    return scores
+    failed = [r.check_name for r in gates.where(F.col("status") == "error").collect()]
+    if not failed:
+        for path in written.values():
+            make_current(b.spark, path)
+    elif stop_on_error:
+        raise GateError("build gates failed: " + ", ".join(failed))
+    return b.spark.read.parquet(written["composite_scores"])
 
 
 def run_price_load(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
@@ -237,6 +239,32 @@ def run_backfill(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> D
     )
 
 
+def run_history_import(b: FactorBuild, csv_path: str, out_root: str, stop_on_error: bool = True) -> DataFrame:
+    """Import a curated CSV of membership windows. It replaces the stored history only if it has rows and all are valid.
+
+    Returns every row of the file with `is_valid`; the table `history_import` keeps them, with the invalid ones to mend."""
+    version = b.policy.as_of.isoformat()
+    rows = membership.checked_history(read_typed_csv(b.spark, csv_path, "membership_history"))
+    checked = b.spark.read.parquet(write_version(rows, out_root, "history_import", version))
+    reasons = ["the file has no rows"] if checked.isEmpty() else []
+    if has_rows(checked.where("not is_valid")):
+        reasons.append("rows are invalid")
+    write_unless(reasons, checked.drop("is_valid"), out_root, "membership_history", version, stop_on_error)
+    return checked
+
+
+def run_backtest(b: FactorBuild, out_root: str, cost_bps: float = 10.0) -> DataFrame:
+    """Backtest the composite score: write the holdings, then the rows per period, and the manifest with the parameters last."""
+    version = b.policy.as_of.isoformat()
+    holdings = b.spark.read.parquet(
+        write_version(backtest.portfolio_holdings(b.signals, b.adjusted, b.calendar), out_root, "backtest_holdings", version)
+    )
+    path = write_version(backtest.portfolio_periods(holdings, b.calendar, cost_bps), out_root, "backtest_portfolios", version)
+    manifest = {"cost_bps": cost_bps, "policy": json.loads(policy_text(b.policy)), "periods": os.path.basename(path)}
+    _write_text(b.spark, os.path.join(new_folder(out_root, "backtest", version), "manifest.json"), json.dumps(manifest, sort_keys=True))
+    return b.spark.read.parquet(path)
+
+
 def run_audit(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
     """Research audit: write the audited signals and their summaries, unless keys repeat or no signal is left."""
     version = b.policy.as_of.isoformat()

@@ -14,9 +14,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import analytics, audit, checks, documents, membership, sectors, snapshot
+from pitlane.operators import analytics, audit, backtest, checks, documents, membership, sectors, snapshot
 from pitlane.operators import factors as fx
 from pitlane.operators import staging as stg
+from pitlane.operators import universe
 from pitlane.plans import jobs
 from pitlane.plans.storage import cut_lineage, ensure_checkpoint_dir
 from pitlane.sources.readers import table_path
@@ -475,7 +476,34 @@ def rank_ic(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.rank_ic(b.signals, _returns(b))
 
 
+def backtest_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return, turnover and trading cost of quintile portfolios and of all eligible members, per holding period."""
+    return _job(spark, base_dir, "backtest", jobs.run_backtest)
+
+
+def portfolio_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary of the backtest per portfolio."""
+    return backtest.portfolio_performance(backtest_portfolios(spark, base_dir))
+
+
+def factor_ic_decay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each score ranks returns over 1, 3, 6 and 12 months."""
+    b = _build(spark, base_dir)
+    return backtest.factor_ic_decay(b.signals, b.adjusted, b.calendar)
+
+
+def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily share of index members above their 50-day and 200-day average price."""
+    b = _build(spark, base_dir)
+    return universe.market_breadth(b.adjusted, b.timeline, b.policy)
+
+
 # ---------------------------------------------------------------- membership upkeep and refresh
+def fact_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts whose first-reported value a later filing changed."""
+    return stg.fact_restatements(_build(spark, base_dir).staged_facts)
+
+
 def facts_known_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-reported facts available by as_of (what the market could know that day)."""
     b = _one_layer(spark, base_dir)

@@ -23,10 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_typed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV with a header as the named table. Ids stay text; a row that does not fit the schema is an error."""
+    """Read a CSV with a header as the named table. Ids stay text; a row that does not fit the schema is an error.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. Empty fields are NULL.
+    """
     return (
         spark.read.schema(RAW_SCHEMAS[name])
-        .options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+        .options(header=True, escape='"', multiLine=True, mode="FAILFAST", enforceSchema=False)
         .csv(path)
     )
 
