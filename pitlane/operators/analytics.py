@@ -19,6 +19,8 @@ from pitlane.operators.audit import MISSING_SECTOR, momentum_status
 D = "rebalance_date"
 SCORES = ("value_score", "growth_score", "momentum_score", "quality_score", "composite_score")
 PILLAR_SCORES = SCORES[:4]
+#: Scores are clipped to this range; values beyond it rank right too, but share the outermost slices.
+SCORE_RANGE, SLICES_PER_UNIT = 3.0, 100
 
 
 def with_sector_label(signals: DataFrame) -> DataFrame:
@@ -81,23 +83,46 @@ def average_rank(value: str, partition: Sequence[str]) -> F.Column:
 def rank_correlation(df: DataFrame, left: str, right: str, groups: Sequence[str]) -> DataFrame:
     """Spearman correlation per group on rows where both sides are non-NULL: (groups..., rho, n).
 
-    NULL when fewer than 3 rows or a side has a single distinct value.
+    NULL when fewer than 3 rows or a side has a single distinct value. Each group is sorted in one task; for
+    groups that grow with the data, take `panel_ranks`.
     """
     both = df.where(F.col(left).isNotNull() & F.col(right).isNotNull())
     ranked = both.withColumns(
         {"_rl": average_rank(left, groups), "_rr": average_rank(right, groups)}
     )
-    agg = ranked.groupBy(*groups).agg(
+    return _correlation(ranked, "_rl", "_rr", groups)
+
+
+def _correlation(df: DataFrame, left: str, right: str, groups: Sequence[str]) -> DataFrame:
+    agg = df.groupBy(*groups).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.covar_samp("_rl", "_rr").alias("_cov"),
-        F.stddev_samp("_rl").alias("_sl"),
-        F.stddev_samp("_rr").alias("_sr"),
+        F.covar_samp(left, right).alias("_cov"),
+        F.stddev_samp(left).alias("_sl"),
+        F.stddev_samp(right).alias("_sr"),
     )
     valid = (F.col("n") >= 3) & (F.col("_sl") > 0) & (F.col("_sr") > 0)
     rho = F.when(valid, F.col("_cov") / (F.col("_sl") * F.col("_sr")))
     return agg.select(*groups, rho.alias("rho"), "n")
 
 
+def panel_ranks(df: DataFrame, value: str, groups: Sequence[str], name: str) -> DataFrame:
+    """Add the average ascending rank of a finite score within groups of any size.
+
+    Equal values are counted before the shuffle. Running totals go over slices of the score's range first, then
+    over the distinct values of a slice, so no task sorts a whole group.
+    """
+    slice_of = F.floor(F.greatest(F.least(F.col(value), F.lit(SCORE_RANGE)), F.lit(-SCORE_RANGE)) * SLICES_PER_UNIT)
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_slice", slice_of)
+    earlier = lambda keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    slices = counts.groupBy(*groups, "_slice").agg(F.sum("_n").alias("_size"))
+    starts = slices.select(*groups, "_slice", F.coalesce(F.sum("_size").over(earlier(groups, "_slice")), F.lit(0)).alias("_start"))
+    below = F.coalesce(F.sum("_n").over(earlier([*groups, "_slice"], value)), F.lit(0))
+    ranks = counts.withColumn("_below", below).join(starts, [*groups, "_slice"]).select(
+        *groups, value, (F.col("_start") + F.col("_below") + (F.col("_n") + 1) / 2.0).alias(name)
+    )
+    return df.join(ranks, [*groups, value])
+
+
 def score_correlations(signals: DataFrame, columns: Sequence[str] = SCORES) -> DataFrame:
     """Spearman correlation of every ordered pair of scores on their jointly finite rows."""
     spark = signals.sparkSession
@@ -109,10 +134,11 @@ def score_correlations(signals: DataFrame, columns: Sequence[str] = SCORES) -> D
             for a, b in pairs
         ]
     )
-    long = signals.select(F.explode(arr).alias("_p")).select("_p.*")
-    rho = rank_correlation(long, "lv", "rv", ["left", "right"])
+    keys = ["left", "right"]
+    long = signals.select(F.explode(arr).alias("_p")).select("_p.*").where("lv is not null and rv is not null")
+    rho = _correlation(panel_ranks(panel_ranks(long, "lv", keys, "_rl"), "rv", keys, "_rr"), "_rl", "_rr", keys)
     all_pairs = spark.createDataFrame(pairs, "left string, right string")
-    return all_pairs.join(rho, ["left", "right"], "left").select(
+    return all_pairs.join(rho, keys, "left").select(
         "left", "right", "rho", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
 

@@ -1,11 +1,9 @@
 """First-reported facts maintained continuously from landed fact files arriving as a stream.
 
-The streaming aggregation keeps, per fact key, the earliest-filed row in the state store (which the
-checkpoint folder makes survive restarts). Each micro-batch emits only the keys it changed (update
-mode); foreachBatch upserts them into the stored table, written as a new version per batch with a
-pointer written last. Because each key's state is a minimum, the final table does not depend on
-arrival order or batch boundaries, and replaying a batch after a crash gives the same rows. Every
-attempt writes a folder of its own, so a replay never touches the version that it reads.
+A fact's first-reported row is a minimum, and the minimum of minima is the minimum of all. So every micro-batch only
+adds the first-reported rows among its own facts, and readers take the first of those. Neither arrival order nor batch
+boundaries matter, and a batch that is replayed after a crash adds rows that change nothing. The work of a batch grows
+with the batch, not with what is stored.
 """
 
 from __future__ import annotations
@@ -14,33 +12,20 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitlane.operators.snapshot import _read_text, _write_text
-from pitlane.operators.staging import FACT_KEY, first_reported_facts, stage_company_facts
+from pitlane.operators.staging import first_reported_facts, stage_company_facts
 from pitlane.policy import DEFAULT_POLICY, Policy
+from pitlane.sources.readers import path_exists
 from pitlane.sources.schemas import RAW_SCHEMAS
 
-POINTER = "CURRENT"
 
-
-def _table_version(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, "table", f"batch={batch_id:010d}-{uuid.uuid4().hex[:12]}")
-
-
-def read_state_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    current = _read_text(spark, os.path.join(state_dir, "table", POINTER))
-    if not current:
-        return None
-    return spark.read.parquet(os.path.join(state_dir, "table", current.strip()))
-
-
-def _null_safe_key_join(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    cond = None
-    for k in FACT_KEY:
-        c = stored[k].eqNullSafe(changed[k])
-        cond = c if cond is None else cond & c
-    return stored.join(changed.select(*FACT_KEY), cond, "left_anti")
+def read_streamed_facts(spark: SparkSession, state_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The first-reported facts of all batches so far; no rows before the first one."""
+    no_facts = first_reported_facts(stage_company_facts(spark.createDataFrame([], RAW_SCHEMAS["company_facts"])), policy)
+    batches = os.path.join(state_dir, "batches")
+    if not path_exists(spark, batches):
+        return no_facts
+    return first_reported_facts(spark.read.schema(no_facts.schema).parquet(os.path.join(batches, "*")), policy)
 
 
 def stream_first_reported_facts(
@@ -51,7 +36,7 @@ def stream_first_reported_facts(
     max_files_per_trigger: int | None = None,
     timeout_seconds: int | None = None,
 ) -> DataFrame:
-    """Process every landed fact file available now, then return the stored first-reported table."""
+    """Process every landed fact file available now, then return the first-reported facts of all runs."""
     reader = spark.readStream.schema(RAW_SCHEMAS["company_facts"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -61,20 +46,15 @@ def stream_first_reported_facts(
         # A single landed file: watch its folder, admitting only that file name.
         source = str(jpath.getParent().toString())
         reader = reader.option("pathGlobFilter", jpath.getName())
-    staged = stage_company_facts(reader.parquet(source))
-    firsts = first_reported_facts(staged, policy)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stored = read_state_table(spark, state_dir)
-        merged = batch if stored is None else _null_safe_key_join(stored, batch).unionByName(batch)
-        target = _table_version(state_dir, batch_id)
-        merged.write.parquet(target)
-        _write_text(spark, os.path.join(state_dir, "table", POINTER), os.path.basename(target))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(state_dir, "batches", f"{batch_id:010d}-{uuid.uuid4().hex[:12]}")
+        first_reported_facts(batch, policy).write.parquet(folder)
 
     query = (
-        firsts.writeStream.outputMode("update")
+        stage_company_facts(reader.parquet(source)).writeStream
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .foreachBatch(upsert)
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
     )
@@ -82,8 +62,4 @@ def stream_first_reported_facts(
     if query.isActive:
         query.stop()
         raise TimeoutError(f"facts were still arriving after {timeout_seconds} seconds; run again to go on from here")
-    out = read_state_table(spark, state_dir)
-    if out is None:
-        return spark.createDataFrame([], firsts.schema)
-    return out
-
+    return read_streamed_facts(spark, state_dir, policy)

@@ -88,6 +88,13 @@ def test_rank_correlation_examples(spark):
     assert r[("value_score", "growth_score")].rho is None and r[("value_score", "growth_score")].n == 3
 
 
+def test_panel_ranks_equal_ranks_of_one_sort(spark):
+    values = [math.sin(i * i) * 4 for i in range(300)] + [3.0] * 40 + [-7.5, 0.0, -0.0, 0.001, 0.002]
+    df = spark.createDataFrame([("a" if i % 3 else "b", v) for i, v in enumerate(values)], "g string, v double")
+    both = an.panel_ranks(df, "v", ["g"], "ranked").withColumn("sorted", an.average_rank("v", ["g"]))
+    assert both.count() == len(values) and both.where("ranked != sorted").isEmpty()
+
+
 def test_distribution_and_histogram(spark):
     p = panel(spark)
     dist = an.score_distribution(p.where(f"rebalance_date = '{MAY}'")).first()
