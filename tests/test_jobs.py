@@ -1,5 +1,6 @@
 """The writing jobs over a small folder of tables: what they write can be read back, and gates stop them."""
 
+import copy
 import glob
 import os
 from types import SimpleNamespace
@@ -42,6 +43,18 @@ def test_audit_without_signals_keeps_the_stored_table(spark, build, scratch):
     assert jobs.read_current(spark, scratch, "audit_research_signals").count() == 3
 
 
+def test_a_failed_build_is_written_but_never_current(spark, build, scratch):
+    jobs.write_version(spark.range(3), scratch, "composite_scores", "earlier")
+    failing = copy.copy(build)
+    failing.gates = build.gates.withColumn("status", F.lit("error"))
+    with pytest.raises(jobs.GateError, match="build gates failed"):
+        jobs.run_build(failing, scratch)
+    assert jobs.read_current(spark, scratch, "composite_scores").count() == 3
+    (reports,) = glob.glob(os.path.join(scratch, "reports", "*"))
+    assert {"coverage_report", "coverage_report_by_sector", "gate_summary", "manifest"} <= set(os.listdir(reports))
+    assert spark.read.json(os.path.join(reports, "manifest")).first()["selected_build_validation"] == "failed"
+
+
 def test_factors_never_use_inputs_before_they_are_available(build):
     assert build.look_ahead.isEmpty()
 
