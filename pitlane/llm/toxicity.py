@@ -6,9 +6,11 @@ in a state that tells whether it is within one edit of a term. What stands aroun
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pitlane.plans.storage import cut_lineage
 #: Terms of this length or more also match with one letter changed, added or left out.
 MISSPELLED_FROM = 5
 _STEM_LETTERS = (4, 5, 6, 7)
+LEAST_DOCUMENTS = 3
 _FOLD = fold_table(str.isalnum)
 #: Words that report what somebody else said, and words that address the reader, within this many words of a hit.
 REPORTING = ("said", "says", "called", "quote", "quoted", "word", "term", "sagte", "wort", "dit", "mot", "dijo", "palabra")
@@ -158,34 +161,77 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, l2: float = 1
     return w
 
 
-def learn_terms(sample: DataFrame, most_terms: int = 100, evidence: float = 18.0) -> list[str]:
-    """Words and stems (ending in ``*``) that mark the toxic rows of ``sample`` (``text``, ``toxic``).
+def _least_evidence(bounds: dict[float, int]) -> float:
+    """The evidence from which on less than one term is expected by chance.
 
-    A term's evidence is the log-likelihood gain from knowing it, over its documents; each document counts once. A stem
-    stands for its words only where it finds clearly more toxic documents than its best word.
+    ``bounds``: how many terms could reach which evidence at most. Chance gives a term evidence e at most once in exp(e)
+    times, and terms too rare to reach it can't mislead, so few documents ask for less than many.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{4,}"), F.lit(0)))
-    stems = F.flatten(F.array(*(F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _STEM_LETTERS)))
-    n_toxic, n = sample.agg(F.sum("toxic"), F.count("*")).first()
+    able = 0
+    for bound in sorted(bounds, reverse=True):
+        able += bounds[bound]
+        if np.log(able) > bound:
+            return float(np.log(able))
+    return float(np.log(max(able, 1)))
+
+
+def _evidence(n_toxic: int, n_clean: int, base: float) -> float:
+    """The log-likelihood gain from knowing a term that is in so many documents; 0 if most of them are clean."""
+    share = n_toxic / (n_toxic + n_clean)
+    if share <= max(0.5, base):
+        return 0.0
+    return n_toxic * np.log(share / base) + (n_clean * np.log((1 - share) / (1 - base)) if n_clean else 0.0)
+
+
+def learn_terms(labelled: DataFrame) -> list[str]:
+    """Words and stems (ending in ``*``) that mark the toxic rows of ``labelled`` (``text``, ``toxic``).
+
+    A term's evidence is the log-likelihood gain from knowing it, over its documents; each document counts once, and so do
+    toxic near copies of each other, as they share all their words. How much it needs depends on the number of terms that
+    could reach as much. A stem stands for its words only where it finds
+    clearly more toxic documents than its best word. Terms in fewer than LEAST_DOCUMENTS documents prove nothing.
+    """
+    n_toxic, n = labelled.agg(F.sum("toxic"), F.count("*")).first()
     if not n_toxic or n_toxic == n:
         return []
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{2,}"), F.lit(0)))
+    stems = F.flatten(F.array(*(F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _STEM_LETTERS)))
     base = n_toxic / n
     share = F.col("n_toxic") / F.col("n")
     gain = F.col("n_toxic") * F.log(share / base) + F.when(share < 1, (F.col("n") - F.col("n_toxic")) * F.log((1 - share) / (1 - base))).otherwise(0.0)
-    found = (
-        sample.select("toxic", F.explode(F.array_distinct(F.concat(words, stems))).alias("term"))
-        .groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
-        .where(share > max(0.5, base)).withColumn("gain", gain).where(F.col("gain") >= evidence)
-        .orderBy(F.desc("gain"), "term").limit(20 * most_terms).collect()
+    bound = F.least(F.floor(F.col("n") * float(-4 * np.log(base))) / 4, F.lit(100.0))
+    terms = cut_lineage(
+        labelled.select("toxic", F.explode(F.array_distinct(F.concat(words, stems))).alias("term"))
+        .groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS),
+        "toxicity-terms",
     )
-    toxic = {r["term"]: r["n_toxic"] for r in found}
+    least = _least_evidence({r["bound"]: r["count"] for r in terms.groupBy(bound.alias("bound")).count().collect()})
+    telling = (share > max(0.5, base)) & (gain >= least)
+    accepted = {r["term"]: r["n"] - r["n_toxic"] for r in terms.where(telling).collect()}
+
+    def terms_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's accepted terms with the smallest hash of its pairs of neighbouring words, which near copies mostly share."""
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                words = re.findall(r"[^\W_]{2,}", text.lower())
+                of_text = {*words, *(f"{word[:k]}*" for word in set(words) for k in _STEM_LETTERS if len(word) >= k)} & accepted.keys()
+                pair = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=crc32(text.encode()))
+                yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(of_text), pa.string()), "pair": pa.array([pair] * len(of_text), pa.int64())})
+
+    apart = labelled.where("toxic = 1").select("text").mapInArrow(terms_apart, "term string, pair long").groupBy("term").agg(F.count_distinct("pair").alias("n_toxic"))
+    toxic = {r["term"]: r["n_toxic"] for r in apart.collect() if _evidence(r["n_toxic"], accepted[r["term"]], base) >= least}
     chosen: list[str] = []
+    taken: set[str] = set()
+    below: dict[str, int] = {}  # the most toxic documents of a chosen term that begins with these letters
     for term in sorted(toxic, key=lambda t: (-toxic[t], t.endswith("*"), -len(t), t)):
         letters = term.rstrip("*")
-        covered = any(letters.startswith(c[:-1]) if c.endswith("*") else letters == c or term.endswith("*") and c.startswith(letters) and toxic[term] < 1.2 * toxic[c] for c in chosen)
-        wider = term.endswith("*") and any(c.endswith("*") and c.startswith(letters) and toxic[term] < 1.2 * toxic[c] for c in chosen)
-        if not covered and not wider and len(chosen) < most_terms:
+        covered = letters in taken or any(letters[:k] + "*" in taken for k in _STEM_LETTERS if k <= len(letters))
+        if not covered and not (term.endswith("*") and toxic[term] < 1.2 * below.get(letters, 0)):
             chosen.append(term)
+            taken.add(term)
+            for k in _STEM_LETTERS:
+                if k <= len(letters):
+                    below[letters[:k]] = max(below.get(letters[:k], 0), toxic[term])
     return chosen
 
 
@@ -204,8 +250,8 @@ def _measure(docs: DataFrame, automaton: Automaton, kept: list[str]) -> DataFram
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_toxic: int = 2000, most_clean: int = 4000) -> ToxicityModel:
     """Learn terms and weights from labelled documents (``labels``: ``doc_id``, ``toxic``).
 
-    Uses about ``most_toxic`` and ``most_clean`` of them, picked by a hash of the id and weighted back to their true
-    shares. Only their terms' totals and feature rows reach the driver.
+    The terms come from all of them. The weights are fitted on about ``most_toxic`` and ``most_clean``, picked by a hash
+    of the id and weighted back to their true shares. Only the accepted terms and these feature rows reach the driver.
     """
     usable = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
@@ -213,7 +259,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_toxic: int = 2
     limit = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < limit * (1 << 20))
     sample = cut_lineage(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id"), "toxicity-sample")
-    automaton = Automaton(learn_terms(sample))
+    automaton = Automaton(learn_terms(docs.select("doc_id", "text").where("text is not null").join(usable, "doc_id")))
     rows = _measure(sample, automaton, ["toxic"]).toPandas()
     if not len(rows):
         return ToxicityModel(automaton, np.array([0.0] * FEATURES + [-3.0]))

@@ -105,6 +105,22 @@ def test_toxicity_scores_every_document(spark):
     assert all(out[i] == (i % 4 == 0) for i in range(400)) and out[1000] == 0 and out[1001] == 1
 
 
+def test_terms_come_from_all_labelled_rows(spark):
+    r = random.Random(4)  # invented insults among invented words
+    plain = [f"{a}{b}" for a in ("river", "table", "garden", "letter") for b in "abcdefghij"]
+    insults = ["scoundrel", "oaf"] + [f"{chr(97 + i // 26)}{chr(97 + i % 26)}knave" for i in range(130)]
+
+    def learned(each, clean):
+        texts = [" ".join([*r.choices(plain, k=8), word]) for word in insults[: 132 if each > 9 else 2] for _ in range(each)]
+        rows = [(t, 1) for t in texts] + [(" ".join(r.choices(plain, k=8)), 0) for _ in range(clean)]
+        return set(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
+
+    assert learned(7, 90) == {"scoundrel", "oaf"}  # few rows, and a word of three letters
+    assert learned(12, 3000) == set(insults)  # more than a hundred terms, each in under 1 % of the toxic rows
+    copies = [("some longer story of a stranger that was copied often, scoundrel", 1)] * 40 + [(" ".join(r.choices(plain, k=8)), 0) for _ in range(90)]
+    assert toxicity.learn_terms(spark.createDataFrame(copies, "text string, toxic int")) == []
+
+
 @pytest.mark.parametrize("text", ODD)
 def test_ngrams_of_odd_texts(text):
     for _, _, part in words.pieces(pa.array([text, text], pa.string())):
