@@ -70,7 +70,7 @@ def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
 
 
 def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its number of distinct shingles, a fingerprint of their set, its smallest hashes, and 16 bits each of some more."""
+    """Per document its number of distinct shingles, a fingerprint of their set, and its smallest hashes."""
 
     def smallest(values: np.ndarray, at: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         few = np.minimum(np.diff(at), most)
@@ -80,14 +80,12 @@ def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to, values, at in _sets(batch["text"], width):
-                low, ends = smallest(values, at, SKETCH)
-                sketches = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(low.astype(np.uint16).view(np.int16)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][row:to], pa.array(np.diff(at)), pa.array(_sums(values, at)), pa.array(_sums(values * values, at)), _lists(*smallest(values, at, CELL_HASHES)), sketches],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "hashes", "sketch"],
+                    [batch["doc_id"][row:to], pa.array(np.diff(at)), pa.array(_sums(values, at)), pa.array(_sums(values * values, at)), _lists(*smallest(values, at, SKETCH))],
+                    ["doc_id", "n_shingles", "print_a", "print_b", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, print_a long, print_b long, hashes array<long>, sketch array<short>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>")
 
 
 def similar(values: np.ndarray, at: np.ndarray, sizes: np.ndarray, side: np.ndarray, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +169,7 @@ def promising_groups(sets: DataFrame, rule: Jaccard) -> DataFrame:
     next. Cells with the same members are joined once.
     """
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / float(-np.log(rule.percent / 100 - 1e-6))).cast("int")
-    entries = sets.select("set_id", "n_shingles", F.explode("hashes").alias("hash"), size_class.alias("own")).select(
+    entries = sets.select("set_id", "n_shingles", F.explode(F.slice("sketch", 1, CELL_HASHES)).alias("hash"), size_class.alias("own")).select(
         "set_id", "n_shingles", "hash", "own", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("size_class")
     )
     cells = (
@@ -217,7 +215,7 @@ def near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
     """
     profiles = cut_lineage(shingle_profiles(docs, rule.width), "shingle-profiles")
     prints = ["n_shingles", "print_a", "print_b"]
-    sets = cut_lineage(profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("set_id"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch")), "shingle-sets")
+    sets = cut_lineage(profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("set_id"), F.first("sketch").alias("sketch")), "shingle-sets")
     components = connected_components(similar_sets(docs, sets, rule)).withColumnRenamed("node", "set_id")
     classes = sets.join(components, "set_id", "left").select(*prints, F.coalesce("component", "set_id").alias("component_id"))
     return profiles.join(classes, prints, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

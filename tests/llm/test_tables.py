@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from pitlane.llm import mixing, shingle_join, url_rules, vector_links
 
@@ -38,6 +39,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_short_texts_whose_shingle_hashes_agree_in_some_bits_link(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(11)) for i in range(20000)]
+    column, alike = pa.array(texts), []
+    for row, _, values, at in shingle_join._sets(column, 3):
+        low = values.astype(np.uint16).reshape(-1, 9)
+        alike += [texts[row + i] for i, few in enumerate(low) if len(set(few.tolist())) < 9]
+    docs = spark.createDataFrame([(2 * i + k, t + " more" * k, None) for i, t in enumerate(alike) for k in (0, 1)], DOCS)
+    out = {x.doc_id: x.component_id for x in shingle_join.near_duplicates(docs, shingle_join.Jaccard(3, 90)).collect()}
+    assert alike and out == {i: i - i % 2 for i in range(2 * len(alike))}
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "PER_PIVOT", 20)
     monkeypatch.setattr(vector_links, "BLOCK", 16)
