@@ -185,5 +185,11 @@ def identify_languages(docs: DataFrame, parts: int = 4, part: int = 2) -> DataFr
 
 
 def drop_unidentified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts in no language that the table's own labels teach: no letter, or no language with ``least_score``."""
-    return predict_language(docs, train_language_model(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(docs.columns)
+    """``docs`` without texts in no language that the table's own labels teach: no letter, or no language with ``least_score``.
+
+    Where no row names a language, nothing can be learned, and only texts without letters go.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\x{10000}-\x{10FFFF}]"))
+    return predict_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(docs.columns)

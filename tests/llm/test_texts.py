@@ -83,6 +83,10 @@ def test_language_learns_from_labelled_texts(spark):
     assert empty.count() == 0
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    assert {x.text for x in language.drop_unidentified(table(spark, [None, "", "12 34", "some words", "日本語"])).collect()} == {"some words", "日本語"}
+
+
 def test_automaton_accepts_one_edit():
     terms = ["scoundrel", "oaf", "knav*"]
     automaton = toxicity.Automaton(terms)
