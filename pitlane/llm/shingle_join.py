@@ -15,7 +15,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import connected_components, local_components
@@ -69,6 +69,11 @@ def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _row_id() -> Column:
+    """Names a row by its id and text, as an id may be NULL or stand for several texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
     """Per document its number of distinct shingles, a fingerprint of their set, and its smallest hashes."""
 
@@ -81,11 +86,11 @@ def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for row, to, values, at in _sets(batch["text"], width):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][row:to], pa.array(np.diff(at)), pa.array(_sums(values, at)), pa.array(_sums(values * values, at)), _lists(*smallest(values, at, SKETCH))],
-                    ["doc_id", "n_shingles", "print_a", "print_b", "sketch"],
+                    [batch["doc_id"][row:to], batch["row_id"][row:to], pa.array(np.diff(at)), pa.array(_sums(values, at)), pa.array(_sums(values * values, at)), _lists(*smallest(values, at, SKETCH))],
+                    ["doc_id", "row_id", "n_shingles", "print_a", "print_b", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>")
+    return docs.select(F.col("doc_id").cast("long"), _row_id().alias("row_id"), "text").mapInArrow(profile, "doc_id long, row_id long, n_shingles long, print_a long, print_b long, sketch array<long>")
 
 
 def similar(values: np.ndarray, at: np.ndarray, sizes: np.ndarray, side: np.ndarray, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -191,40 +196,57 @@ def similar_sets(docs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to, values, at in _sets(batch["text"], rule.width):
-                same = pa.array(_sums(values, at) == batch["print_a"][row:to].to_numpy())  # an id may stand for several texts
+                same = pa.array(_sums(values, at) == batch["print_a"][row:to].to_numpy())
                 names = ["set_id", "component", "blocks"]
                 yield pa.RecordBatch.from_arrays([*(batch[n][row:to] for n in names), pa.array(np.diff(at)), _lists(values, at)], [*names, "n_shingles", "shingles"]).filter(same)
 
     groups = promising_groups(sets, rule).join(sets.select("set_id", "n_shingles", "print_a"), "set_id")
     blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = (
-        docs.select(F.col("doc_id").cast("long").alias("set_id"), "text")
+        docs.select(_row_id().alias("set_id"), "text")
         .join(groups.join(blocks, "component").select("set_id", "component", "blocks", "print_a"), "set_id")
+        .dropDuplicates(["set_id"])
         .mapInArrow(attach, "set_id long, component long, blocks int, n_shingles long, shingles array<long>")
     )
     return _join_blocks(members, ["component"], "shingles", rule, rule.overlap)
 
 
+_PRINTS = ["n_shingles", "print_a", "print_b"]
+
+
+def _leaders(docs: DataFrame, profiles: DataFrame, rule: Jaccard) -> DataFrame:
+    """For each distinct set of shingles the ``leader`` of its group: the row with the smallest id, one without an id only if all are."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id"))
+    sets = cut_lineage(
+        profiles.where("n_shingles > 0").groupBy(*_PRINTS).agg(first.alias("first"), F.first("sketch").alias("sketch")).withColumn("set_id", F.col("first.row_id")), "shingle-sets"
+    )
+    nodes = connected_components(similar_sets(docs, sets, rule))
+    members = nodes.union(nodes.select("component", "component").distinct()).withColumnRenamed("node", "set_id").join(sets.select("set_id", "first"), "set_id")
+    led = members.join(members.groupBy("component").agg(F.min("first").alias("leader")), "component").select("set_id", "leader")
+    return sets.join(led, "set_id", "left").select(*_PRINTS, F.coalesce("leader", "first").alias("leader"))
+
+
 def near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach from it.
 
     Words are lower-cased (A to Z) runs without white space; a document with fewer words than a shingle has all of
     them as its one shingle. NULL, empty and blank texts have no shingles and link with nothing. Equal sets are
-    compared once, as the document with their smallest id; repeated rows stay. All pairs above the similarity
-    are found, up to a chance of 10 ** -10 per pair; none below it links.
+    compared once; repeated rows stay. Rows without an id link too, and texts that share an id are compared each on
+    its own. All pairs above the similarity are found, up to a chance of 10 ** -10 per pair; none below it links.
     """
     profiles = cut_lineage(shingle_profiles(docs, rule.width), "shingle-profiles")
-    prints = ["n_shingles", "print_a", "print_b"]
-    sets = cut_lineage(profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*prints).agg(F.min("doc_id").alias("set_id"), F.first("sketch").alias("sketch")), "shingle-sets")
-    components = connected_components(similar_sets(docs, sets, rule)).withColumnRenamed("node", "set_id")
-    classes = sets.join(components, "set_id", "left").select(*prints, F.coalesce("component", "set_id").alias("component_id"))
-    return profiles.join(classes, prints, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    leaders = _leaders(docs, profiles, rule)
+    return profiles.join(leaders, _PRINTS, "left").select("doc_id", "n_shingles", F.coalesce("leader.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; rows that repeat an id go too.
+    """``docs`` with one document of each group, the one with the smallest id; repeated rows go too.
 
-    Documents without words are in no group and stay.
+    Groups are made by text alone: a row without an id, or with the id of another text, goes only if its group keeps
+    another row. Documents without words are in no group and stay.
     """
-    kept = near_duplicates(docs, rule).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    profiles = cut_lineage(shingle_profiles(docs, rule.width), "shingle-profiles")
+    kept = _leaders(docs, profiles, rule).select(F.col("leader.row_id").alias("row_id")).distinct()
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    with_words = docs.where(has_words).withColumn("row_id", _row_id()).join(kept, "row_id", "left_semi").dropDuplicates(["row_id"])
+    return with_words.select(docs.columns).union(docs.where(~has_words))

@@ -50,6 +50,13 @@ def test_short_texts_whose_shingle_hashes_agree_in_some_bits_link(spark):
     assert alike and out == {i: i - i % 2 for i in range(2 * len(alike))}
 
 
+def test_unique_texts_stay_whatever_their_ids(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    rows = [(1, text(1)), (2, text(1) + " more"), (None, text(1)), (None, text(2)), (None, text(2)), (None, text(3)), (7, text(4)), (7, text(5)), (7, text(6)), (3, text(6)), (None, None), (None, " ")]
+    kept = shingle_join.drop_near_duplicates(spark.createDataFrame([(i, t, None) for i, t in rows], DOCS)).collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in kept) == sorted([(1, text(1)), (0, text(2)), (0, text(3)), (7, text(4)), (7, text(5)), (3, text(6)), (0, ""), (0, " ")])
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "PER_PIVOT", 20)
     monkeypatch.setattr(vector_links, "BLOCK", 16)
