@@ -102,7 +102,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """``base`` to the power 0 to n - 1, modulo 2 to the 64; kept for the next call."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         steps = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.multiply.accumulate(steps)

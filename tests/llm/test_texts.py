@@ -61,6 +61,16 @@ def test_quality_verdicts(spark):
     assert [rows[i].base_failed for i in range(3)] == [True, True, False] and rows[2].kept
 
 
+def test_quality_bands_follow_the_language_and_script(spark):
+    r = random.Random(8)  # the symbols and the random characters are deliberate junk, made up for the test
+    usual = "the people of this small town often walk along river and talk about weather with their old friends before they go home".split()
+    texts = [" ".join(r.choices(usual, k=20) + r.sample(usual, 20) + r.choices(usual, k=40)) for _ in range(150)]
+    junk = [" ".join(w + r.choice(["$$$", "%%%", "###"]) * (i % 2) for i, w in enumerate(t.split())) for t in texts[:5]]
+    han = "".join(chr(r.randint(0x4E00, 0x9FFF)) + " " * (i % 9 == 0) for i in range(200))
+    kept = {x.doc_id: x.kept for x in quality_rules.judge_quality(table(spark, [*texts, *junk, han], lang="en")).collect()}
+    assert sum(kept[i] for i in range(150)) > 140 and not any(kept[i] for i in range(150, 156))
+
+
 def test_personal_data_spans_and_masks(spark):
     # Addresses, numbers and ids are made up for the test.
     texts = [None, "", "é mail a.b@mail.example.com_x@y.example or 10.0.0.256 and 10.0.0.25", "card 4111 1111 1111 1111, 4111 1111 1111 1112", "+1 (555) 010-9999 " * 100,
