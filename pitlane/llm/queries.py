@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.llm.language import identify_languages
 from pitlane.llm.mixing import mix_report
+from pitlane.llm.neighbour_search import nearest_neighbours
 from pitlane.llm.personal_data import personal_data_report
 from pitlane.llm.quality_rules import judge_quality
 from pitlane.llm.shingle_join import Jaccard, near_duplicates
@@ -39,6 +40,12 @@ def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return link_vectors(_table(spark, base_dir, "embeddings"), 0.93)
 
 
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     return mix_report(_table(spark, base_dir, "documents"), weights=(5, 2, 1), share=1.5, repeats=2)
