@@ -567,6 +567,17 @@ def compare_to_baseline(summary: DataFrame, baseline: DataFrame) -> DataFrame:
     return summary.join(before, D, "left")
 
 
+def compare_scores(scores: DataFrame, others: DataFrame, prefix: str) -> DataFrame:
+    """The scores of one build beside those of another, whose columns get a prefix, and `is_changed`.
+
+    A row is changed if a pillar score is NULL in only one of the builds or differs by more than a billionth.
+    """
+    beside = others.select(D, "ticker", *(F.col(s).alias(prefix + s) for s in SCORES))
+    same = [F.coalesce(F.abs(F.col(s) - F.col(prefix + s)) <= 1e-9, F.col(s).isNull() & F.col(prefix + s).isNull()) for s in PILLAR_SCORES]
+    changed = ~(same[0] & same[1] & same[2] & same[3])
+    return scores.join(beside, [D, "ticker"], "left").withColumn("is_changed", changed)
+
+
 def score_matrix(signals: DataFrame, period=None, sectors: Sequence[str] | None = None) -> DataFrame:
     """Coverage by period and medians by sector as two matrices with one column per score.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlane.operators.analytics import SCORES, D, holding_periods, rank_correlation
+from pitlane.operators.analytics import PILLAR_SCORES, SCORES, D, holding_periods, rank_correlation
 from pitlane.operators.prices import bars_on
 
 LEAST_HOLDINGS = 5
@@ -113,26 +113,37 @@ def portfolio_performance(periods: DataFrame) -> DataFrame:
     )
 
 
-def factor_ic_decay(
-    signals: DataFrame, adjusted: DataFrame, calendar: DataFrame, horizons: Sequence[int] = (1, 3, 6, 12)
-) -> DataFrame:
-    """Mean rank correlation of each score with the returns over the next months, its spread over dates, and their ratio.
+def _held_scores(signals: DataFrame, adjusted: DataFrame, periods: DataFrame) -> DataFrame:
+    """Eligible members with their scores and return (`holding_return`) over each holding period.
 
-    Members without a close on the entry or exit day are left out. Every score and horizon has a row, also
-    without any date to judge by.
+    Members without a close on the entry or exit day are left out.
     """
-    periods = holding_periods(adjusted, calendar, horizons)
     # An exit day is the entry day of a later rebalance, so these days hold every price needed.
     closes = bars_on(adjusted, periods.select(F.col("entry_date").alias(D))).select("ticker", "trade_date", "adjusted_close_price")
     entry = closes.toDF("ticker", "entry_date", "_in").where("_in != 0")
     exit_ = closes.toDF("ticker", "exit_date", "_out")
-    scores = F.explode(F.array(*(F.struct(F.lit(s).alias("score"), F.col(s).alias("value")) for s in SCORES)))
-    rows = (
+    return (
         signals.where("is_research_signal_eligible").join(F.broadcast(periods), D)
         .join(entry, ["ticker", "entry_date"]).join(exit_, ["ticker", "exit_date"])
-        .select(D, "horizon_months", (F.col("_out") / F.col("_in") - 1).alias("holding_return"), scores.alias("_s"))
-        .select(D, "horizon_months", "holding_return", "_s.*")
+        .select(D, "ticker", "horizon_months", "exit_date", *SCORES, (F.col("_out") / F.col("_in") - 1).alias("holding_return"))
     )
+
+
+def _by_score(rows: DataFrame, scores: Sequence[str] = SCORES) -> DataFrame:
+    """One row per score: its name as `score` and its `value`."""
+    kept = [c for c in rows.columns if c not in SCORES]
+    return rows.select(*kept, F.explode(F.array(*(F.struct(F.lit(s).alias("score"), F.col(s).alias("value")) for s in scores))).alias("_s")).select(*kept, "_s.*")
+
+
+def factor_ic_decay(
+    signals: DataFrame, adjusted: DataFrame, calendar: DataFrame, horizons: Sequence[int] = (1, 3, 6, 12)
+) -> DataFrame:
+    """Mean rank correlation of each score with the returns over the next months, its spread over dates, and their ratio.
+
+    Members without a close on the entry or exit day are left out. Every score and horizon has a row, also
+    without any date to judge by.
+    """
+    rows = _by_score(_held_scores(signals, adjusted, holding_periods(adjusted, calendar, horizons)))
     found = rank_correlation(rows, "value", "holding_return", ["score", "horizon_months", D]).groupBy("score", "horizon_months").agg(
         F.count("rho").alias("periods"), F.avg("rho").alias("mean_ic"), F.stddev_samp("rho").alias("ic_std")
     )
@@ -141,3 +152,86 @@ def factor_ic_decay(
         "score", "horizon_months", F.coalesce("periods", F.lit(0)).cast("bigint").alias("periods"), "mean_ic", "ic_std",
         F.when(F.col("ic_std") >= 1e-9, F.col("mean_ic") / F.col("ic_std")).alias("ic_ir"),
     )
+
+
+def walk_forward_weights(signals: DataFrame, adjusted: DataFrame, calendar: DataFrame, min_periods: int = 12) -> DataFrame:
+    """Pillar weights per rebalance date from past rank correlations only, and how both weightings then ranked returns.
+
+    A pillar weighs as much as its mean correlation over all holding periods that had ended by the date, or nothing if that is
+    negative. Weights are equal as long as a pillar has fewer than `min_periods` of them, or if no pillar had success.
+    """
+    periods = holding_periods(adjusted, calendar)
+    held = _held_scores(signals, adjusted, periods)
+    # One row per month and score: the tables of dates joined below do not grow with the members.
+    success = rank_correlation(_by_score(held), "value", "holding_return", ["score", D]).where("rho is not null")
+    past = success.join(F.broadcast(periods.select(D, "exit_date")), D).select("score", "exit_date", "rho")
+    dates = signals.select(D).distinct()
+    strengths, counts = [], []
+    for score in PILLAR_SCORES:
+        own = F.when(F.col("score") == score, F.col("rho"))
+        strengths.append(F.greatest(F.coalesce(F.avg(own), F.lit(0.0)), F.lit(0.0)).alias(f"_{score}"))
+        counts.append(F.count(own))
+    known = dates.join(F.broadcast(past), F.col("exit_date") <= F.col(D), "left").groupBy(D).agg(*strengths, F.least(*counts).alias("history_periods"))
+    total = sum(F.col(f"_{s}") for s in PILLAR_SCORES)
+    learned = (F.col("history_periods") >= min_periods) & (total >= 1e-9)
+    names = {s: s.replace("_score", "_weight") for s in PILLAR_SCORES}
+    weights = known.select(D, "history_periods", *(F.when(learned, F.col(f"_{s}") / total).otherwise(F.lit(0.25)).alias(w) for s, w in names.items()))
+    weighted = held.join(F.broadcast(weights), D).withColumn("value", sum(F.col(w) * F.col(s) for s, w in names.items()))
+    weighted_ic = rank_correlation(weighted, "value", "holding_return", [D]).select(D, F.col("rho").alias("weighted_ic"))
+    equal_ic = success.where("score = 'composite_score'").select(D, F.col("rho").alias("equal_ic"))
+    return weights.join(weighted_ic, D, "left").join(equal_ic, D, "left").select(
+        D, *names.values(), F.col("history_periods").cast("bigint").alias("history_periods"), "weighted_ic", "equal_ic"
+    )
+
+
+def benchmark_comparison(periods: DataFrame, benchmark: str = "ALL") -> DataFrame:
+    """Active return, tracking error, information ratio, beta and alpha of each quintile against all members together.
+
+    Portfolios count after trading cost, the benchmark before it, as for an index. Values are annualised from monthly periods.
+    """
+    market = periods.where(F.col("portfolio") == benchmark).select(D, F.col("gross_return").alias("_market"))
+    rows = periods.where((F.col("portfolio") != benchmark) & F.col("net_return").isNotNull()).join(market, D)
+    active = F.col("net_return") - F.col("_market")
+    moved = F.stddev_samp("_market") >= 1e-9
+    beta = F.when(moved, F.covar_samp("net_return", "_market") / F.var_samp("_market"))
+    return rows.groupBy("portfolio").agg(
+        F.count(F.lit(1)).cast("bigint").alias("periods"), (12 * F.avg(active)).alias("active_return"),
+        (F.stddev_samp(active) * 12**0.5).alias("tracking_error"), beta.alias("beta"), F.avg("net_return").alias("_own"), F.avg("_market").alias("_mean"),
+    ).select(
+        "portfolio", "periods", "active_return", "tracking_error",
+        F.when(F.col("tracking_error") >= 1e-9, F.col("active_return") / F.col("tracking_error")).alias("information_ratio"),
+        "beta", (12 * (F.col("_own") - F.col("beta") * F.col("_mean"))).alias("alpha"),
+    )
+
+
+def score_spreads(signals: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per score and rebalance date, the mean next return of the highest fifth of members less that of the lowest."""
+    complete = returns.where("status = 'complete'").select(D, "ticker", "forward_return")
+    rows = _by_score(signals.where("is_research_signal_eligible").select(D, "ticker", *SCORES).join(complete, [D, "ticker"]))
+    group = Window.partitionBy("score", D)
+    fifths = rows.withColumns({"_n": F.count(F.lit(1)).over(group), "_fifth": F.ntile(5).over(group.orderBy("value", "ticker"))}).where(F.col("_n") >= LEAST_HOLDINGS)
+    mean = lambda fifth: F.avg(F.when(F.col("_fifth") == fifth, F.col("forward_return")))
+    return fifths.groupBy("score", D).agg((mean(5) - mean(1)).alias("spread")).where("spread is not null")
+
+
+def bootstrap_spread(spreads: DataFrame, resamples: int = 10000, seed: int = 7, block: int = 3, least_periods: int = 12) -> DataFrame:
+    """Mean spread of each score with the range in which 95 % of the means of resampled histories lie.
+
+    A resample joins blocks of consecutive dates, which keeps the dependence between neighbours; the first date follows the last. Its
+    random starts come from the seed and its number, so resamples are spread over tasks and runs agree. Without 12 dates there is no range.
+    """
+    history = F.transform(F.array_sort(F.collect_list(F.struct(D, "spread"))), lambda x: x["spread"])
+    scores = spreads.sparkSession.createDataFrame([(s,) for s in SCORES], "score string")
+    known = scores.join(spreads.groupBy("score").agg(history.alias("_spreads"), F.avg("spread").alias("mean_spread")), "score", "left")
+    known = known.withColumn("periods", F.coalesce(F.size("_spreads"), F.lit(0)).cast("bigint")).withColumn("periods", F.greatest("periods", F.lit(0)))
+
+    start = lambda draw: F.pmod(F.xxhash64(F.lit(seed), F.col("_resample"), draw), F.col("periods"))
+    blocks = F.sequence(F.lit(0), F.ceil(F.col("periods") / block).cast("int") - 1)
+    places = F.flatten(F.transform(blocks, lambda draw: F.transform(F.sequence(F.lit(0), F.lit(block - 1)), lambda step: (start(draw) + step) % F.col("periods"))))
+    drawn = F.transform(F.slice(places, 1, F.col("periods").cast("int")), lambda place: F.element_at("_spreads", (place + 1).cast("int")))
+    numbers = spreads.sparkSession.range(resamples).withColumnRenamed("id", "_resample")
+    means = numbers.join(F.broadcast(known.where(F.col("periods") >= least_periods))).select(
+        "score", (F.aggregate(drawn, F.lit(0.0), lambda total, x: total + x) / F.col("periods")).alias("_mean")
+    )
+    ranges = means.groupBy("score").agg(F.percentile("_mean", F.lit(0.025)).alias("low"), F.percentile("_mean", F.lit(0.975)).alias("high"))
+    return known.join(ranges, "score", "left").select("score", "periods", "mean_spread", "low", "high")

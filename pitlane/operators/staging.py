@@ -93,6 +93,21 @@ def fact_restatements(staged: DataFrame) -> DataFrame:
     )
 
 
+def with_hindsight(first_reported: DataFrame, restatements: DataFrame) -> DataFrame:
+    """First-reported facts with the values that later filings changed them to, as if these had been known at once."""
+    later = restatements.select(*(F.col(c).alias(f"_{c}") for c in FACT_KEY), "latest_value")
+    same = [first_reported[c].eqNullSafe(later[f"_{c}"]) for c in FACT_KEY]
+    joined = first_reported.join(later, same, "left").withColumn("metric_value", F.coalesce("latest_value", "metric_value"))
+    return joined.select(first_reported.columns)
+
+
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct (cik, available_date, period_end_date) of facts that only one of two tables holds, or holds otherwise."""
+    sides = before.withColumn("_side", F.lit(1)).unionByName(after.withColumn("_side", F.lit(-1)))
+    differ = sides.groupBy(*before.columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
+    return differ.select("cik", "available_date", "period_end_date").distinct()
+
+
 def annual_usd_flows(pit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """USD flows lasting 330-400 days, whatever the fiscal-period label says."""
     return pit.where(

@@ -17,7 +17,7 @@ from pitlane.operators import audit as au
 from pitlane.operators import checks as ck
 from pitlane.operators import documents
 from pitlane.operators import factors as fx
-from pitlane.operators import prices, sectors, staging, universe
+from pitlane.operators import market, prices, sectors, staging, universe
 from pitlane.policy import DEFAULT_POLICY, Policy
 from pitlane.plans.storage import LayerStore
 from pitlane.sources import RawTables
@@ -46,6 +46,17 @@ class FactorBuild:
         """Remove the layers that this build wrote for reuse, once nothing reads them any more."""
         self._layers.release()
 
+    def with_facts(self, first_reported: DataFrame, grid: DataFrame | None = None) -> FactorBuild:
+        """The same build over other facts, and perhaps over fewer grid rows. Layers without facts are shared."""
+        other = FactorBuild(self.spark, self.base_dir, self.policy, self.audit_limits, self.materialize, self.reuse_factors)
+        other._layers = self._layers
+        for layer in ("typed_prices", "adjusted", "month_end", "calendar", "timeline", "grid", "ticker_counts", "momentum"):
+            setattr(other, layer, getattr(self, layer))
+        other.first_reported = first_reported
+        if grid is not None:
+            other.grid = grid
+        return other
+
     def _cut(self, df: DataFrame) -> DataFrame:
         """Materialise a reused layer and cut its lineage, so later plans stay small."""
         return self._layers.cut(df) if self.materialize else df
@@ -108,6 +119,23 @@ class FactorBuild:
         """Adjusted bars of the rebalance dates only."""
         return self._cut_if_reused(prices.bars_on(self.adjusted, self.calendar))
 
+    # ------------------------------------------------------------ the index as a market
+    @cached_property
+    def returns(self) -> DataFrame:
+        return self._cut(market.daily_returns(self.adjusted))
+
+    @cached_property
+    def daily_members(self) -> DataFrame:
+        return self._cut(market.members_on(self.adjusted, self.timeline, self.policy))
+
+    @cached_property
+    def index_holdings(self) -> DataFrame:
+        return market.index_holdings(self.returns, self.daily_members)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        return market.index_returns(self.index_holdings)
+
     # ------------------------------------------------------------ universe
     @cached_property
     def sector_map(self) -> DataFrame:

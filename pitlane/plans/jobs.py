@@ -19,7 +19,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import analytics, audit, backtest, checks, documents, membership, refresh, sectors, snapshot
+from pitlane.operators import analytics, audit, backtest, checks, documents, market, membership, refresh, sectors, snapshot, staging
 from pitlane.operators.snapshot import _read_text, _write_text
 from pitlane.plans.build import FactorBuild
 from pitlane.policy import Policy
@@ -265,6 +265,57 @@ def run_backtest(b: FactorBuild, out_root: str, cost_bps: float = 10.0) -> DataF
     return b.spark.read.parquet(path)
 
 
+def run_index_contribution(b: FactorBuild, out_root: str) -> DataFrame:
+    """Write what the index held each session and what that added to its return, then the parts per month."""
+    version = b.policy.as_of.isoformat()
+    holdings = b.spark.read.parquet(write_version(b.index_holdings, out_root, "daily_contributions", version))
+    return write_unless([], market.index_contribution(holdings), out_root, "index_contribution", version)
+
+
+def facts_change_dates(b: FactorBuild, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rebalance dates with a member whose scores the difference between two tables of first-reported facts can reach.
+
+    A fact serves from its available date, and no longer than the age limit after its period, or after the one that it is compared with.
+    """
+    reach = b.policy.max_age_annual + max(b.policy.prior_annual_max_days, b.policy.prior_quarter_max_days)
+    facts = staging.changed_facts(before, after).where("available_date is not null")
+    # Days serve as months here: few distinct rows per issuer, and a date too many is only recomputed.
+    spans = facts.select("cik", F.trunc("available_date", "month").alias("_from"), F.last_day(F.date_add("period_end_date", reach)).alias("_until")).distinct()
+    members = b.grid.select("cik", "rebalance_date").distinct()
+    return members.join(spans, "cik").where("rebalance_date between _from and _until").select("rebalance_date").distinct()
+
+
+def run_incremental_build(b: FactorBuild, out_root: str, known_through: str = "2025-12-31") -> DataFrame:
+    """Refresh the stored scores with newly ingested facts: only dates that these can change are computed again.
+
+    The first run below `out_root` stores the scores of all facts filed up to `known_through`; later ones start from the scores and facts that
+    the last one left. Each run writes the dates that it recomputed, and makes the refreshed scores current last. Returns one
+    row per grid row with the composite score from before and whether a pillar score changed.
+    """
+    version = b.policy.as_of.isoformat()
+    key = ["rebalance_date", "ticker"]
+    columns = [*key, *analytics.SCORES]
+    if read_current(b.spark, out_root, "scores") is None:
+        known = b.raw.company_facts.where(F.col("filing_date") <= F.lit(known_through).cast("date"))
+        facts = staging.first_reported_facts(staging.stage_company_facts(known), b.policy)
+        write_version(facts, out_root, "scored_facts", known_through)
+        write_version(b.with_facts(read_current(b.spark, out_root, "scored_facts")).composite.select(columns), out_root, "scores", known_through)
+    stored, old_facts = (read_current(b.spark, out_root, name) for name in ("scores", "scored_facts"))
+
+    landed = refresh.ingest_company_facts(b.raw.fact_documents, b.raw.company_facts)
+    facts_path = write_version(staging.first_reported_facts(staging.stage_company_facts(landed), b.policy), out_root, "scored_facts", version, current=False)
+    new_facts = b.spark.read.parquet(facts_path)
+    dates = b.spark.read.parquet(write_version(facts_change_dates(b, old_facts, new_facts), out_root, "recomputed_dates", version))
+    again = b.with_facts(new_facts, b.grid.join(F.broadcast(dates), "rebalance_date", "left_semi")).composite.select(columns)
+    scores_path = write_version(stored.join(F.broadcast(dates), "rebalance_date", "left_anti").unionByName(again), out_root, "scores", version, current=False)
+    refreshed = b.spark.read.parquet(scores_path)
+    out = analytics.compare_scores(refreshed, stored, "previous_").select(*columns, "previous_composite_score", "is_changed")
+    out = b.spark.read.parquet(write_version(out, out_root, "score_changes", version))
+    make_current(b.spark, facts_path)
+    make_current(b.spark, scores_path)
+    return out
+
+
 def run_audit(b: FactorBuild, out_root: str, stop_on_error: bool = True) -> DataFrame:
     """Research audit: write the audited signals and their summaries, unless keys repeat or no signal is left."""
     version = b.policy.as_of.isoformat()

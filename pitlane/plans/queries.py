@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import analytics, audit, backtest, checks, documents, membership, sectors, snapshot
+from pitlane.operators import analytics, audit, backtest, checks, documents, market, membership, regression, sectors, snapshot
 from pitlane.operators import factors as fx
 from pitlane.operators import staging as stg
 from pitlane.operators import universe
@@ -498,6 +498,66 @@ def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     return universe.market_breadth(b.adjusted, b.timeline, b.policy)
 
 
+def index_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each member's part in the monthly return of the equal-weight index."""
+    return _job(spark, base_dir, "contribution", jobs.run_index_contribution)
+
+
+def rolling_beta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beta and correlation of each member with the equal-weight index over its latest 60 daily returns."""
+    b = _build(spark, base_dir)
+    return market.rolling_beta(b.returns, b.daily_members, cut_lineage(b.index, "index"))
+
+
+def filing_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How prices moved against the index in the 60 sessions after quarterly profits rose or fell."""
+    b = _build(spark, base_dir)
+    events = market.income_surprises(b.first_reported, b.policy)
+    return market.filing_drift(events, b.returns, cut_lineage(b.index, "index"), b.adjusted, b.timeline, b.policy)
+
+
+def score_collinearity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance inflation of each pillar score per rebalance date."""
+    return regression.score_collinearity(_scores(spark, base_dir).composite)
+
+
+def factor_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What one more point of each pillar score earned, the other pillars held equal."""
+    b = _build(spark, base_dir)
+    return regression.factor_returns(b.signals, _returns(b))
+
+
+def walk_forward_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pillar weights from past success only, tested on the next return."""
+    b = _build(spark, base_dir)
+    return backtest.walk_forward_weights(b.signals, b.adjusted, b.calendar)
+
+
+def benchmark_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The backtested quintiles against the equal-weight universe."""
+    return backtest.benchmark_comparison(backtest_portfolios(spark, base_dir))
+
+
+def bootstrap_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confidence range of the mean return gap between the best and worst fifth, for every score."""
+    b = _build(spark, base_dir)
+    return backtest.bootstrap_spread(cut_lineage(backtest.score_spreads(b.signals, _returns(b)), "spreads"))
+
+
+def restated_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scores beside those of a build that already knew all later restatements."""
+    b = _scores(spark, base_dir)
+    hindsight = b.with_facts(stg.with_hindsight(b.first_reported, stg.fact_restatements(b.staged_facts)))
+    both = analytics.compare_scores(b.composite, hindsight.composite, "hindsight_")
+    pairs = [c for s in analytics.SCORES if s != "momentum_score" for c in (s, f"hindsight_{s}")]
+    return both.select("rebalance_date", "ticker", *pairs, "is_changed")
+
+
+def incremental_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores refreshed after new filings, computed again only on dates that these can change."""
+    return _job(spark, base_dir, "incremental", jobs.run_incremental_build)
+
+
 # ---------------------------------------------------------------- membership upkeep and refresh
 def fact_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts whose first-reported value a later filing changed."""
