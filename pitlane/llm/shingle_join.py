@@ -26,8 +26,10 @@ from pitlane.plans.storage import cut_lineage
 #: the union of two sets, each is shared with a chance of their similarity s. A pair at the limit thus misses all cells
 #: with a chance of (1 - s) ** 16, and has fewer than SKETCH_SHARED of 32 in common about as rarely.
 CELL_HASHES, SKETCH = 16, 32
-#: A cell or group with more documents or shingles is split into blocks, and each pair of blocks is joined on its own.
+#: A cell or group with more documents or shingles is split into blocks.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
+#: One in so many sets of a block visits all blocks of its cell.
+VISITORS = 32
 _FAN_OUT = 8
 _PAIR_BYTES = 1 << 24
 
@@ -147,24 +149,51 @@ def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _join(tokens: str, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
-    """Joins one pair of blocks: links (``a``, ``b``) that connect all documents connected by its similar pairs."""
+    """Joins the sets of one block: links (``a``, ``b``) between components that connect all that its similar pairs connect."""
 
-    def join(cell: pa.Table) -> pa.Table:
-        sets, block, high = cell["set_id"].to_numpy(), cell["block"].to_numpy(), cell["high"][0].as_py()
-        side = np.full(len(sets), 2) if cell["low"][0].as_py() == high else (block == high).astype(int)
-        label = local_components(len(sets), *similar(*_tokens(cell[tokens]), cell["n_shingles"].to_numpy(), side, rule, needed))
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": sets[linked], "b": sets[label[linked]]})
+    def join(block: pa.Table) -> pa.Table:
+        known, side = block["known"].to_numpy(), block["side"].to_numpy()
+        a, b = similar(*_tokens(block[tokens]), block["n_shingles"].to_numpy(), side, rule, needed)
+        ids, place = np.unique(known, return_inverse=True)  # sorted, so that the root of a component is its smallest id
+        root = local_components(len(ids), place[a], place[b])
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[root[linked]]})
 
     return join
 
 
-def _join_blocks(members: DataFrame, cell: list[str], tokens: str, rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Join each cell's ``members`` with each other; ``blocks`` says into how many blocks their cell is split."""
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    paired = members.select("set_id", "n_shingles", tokens, *cell, block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return paired.groupBy(*cell, "low", "high").applyInArrow(_join(tokens, rule, needed), "a long, b long")
+def _join_blocks(members: DataFrame, cell: list[str], tokens: str, attach: Callable[[DataFrame], DataFrame], rule: Jaccard, needed: Callable[[np.ndarray], np.ndarray], split: bool) -> DataFrame:
+    """Join each cell's ``members`` with each other; ``blocks`` says into how many blocks their cell is split, ``split`` whether any is.
+
+    First every block is joined with itself and a few sets that visit all blocks of their cell, which connects the blocks of a large group of near
+    copies. Then only sets outside their cell's largest component visit the other blocks, as connected sets need no comparison. So
+    links and copies grow in proportion to such a group. ``attach`` adds ``n_shingles`` and ``tokens`` to rows that name sets.
+    """
+
+    def meet(placed: DataFrame) -> DataFrame:
+        rows = attach(placed.select("set_id", *cell, "known", "visits")).select("n_shingles", tokens, *cell, "known", F.explode("visits").alias("visit"))
+        rows = rows.select("n_shingles", tokens, *cell, "known", "visit.*")
+        return cut_lineage(rows.groupBy(*cell, "block", "guests").applyInArrow(_join(tokens, rule, needed), "a long, b long"), "block-links")
+
+    spread = lambda seed, n: F.pmod(F.xxhash64("set_id", F.lit(seed)), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    visit = lambda block, guests, side: F.struct(block.alias("block"), guests.alias("guests"), F.lit(side).alias("side"))
+    home = spread(0, "blocks")
+    is_visitor = F.pmod(F.xxhash64("set_id", F.lit(1)), VISITORS * F.col("blocks")) == 0
+    visits = F.transform(F.when(is_visitor, every("blocks")).otherwise(F.array(home)), lambda block: visit(block, F.lit(0), 2))
+    links = meet(members.withColumns({"known": F.col("set_id"), "visits": visits}))
+    if not split:
+        return links
+
+    links = connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("b"))
+    large = members.where("blocks > 1").join(links.select(F.col("a").alias("set_id"), "b"), "set_id", "left").withColumn("known", F.coalesce("b", "set_id")).drop("b")
+    counts = large.groupBy(*cell, "blocks", "known").agg(F.count("*").alias("n"))
+    outside = F.ceil(F.max("blocks") * (1 - F.max("n") / F.sum("n"))).cast("int")
+    largest = counts.groupBy(*cell).agg(F.max_by("known", F.struct("n", "known")).alias("largest"), outside.alias("guest_blocks")).where("guest_blocks > 0")
+    hosts = F.transform(every("guest_blocks"), lambda guests: visit(home, guests, 0))
+    guests = F.transform(every("blocks"), lambda block: visit(block, spread(2, "guest_blocks"), 1))
+    visits = F.when(F.col("known") == F.col("largest"), hosts).otherwise(F.concat(hosts, guests))
+    return links.union(meet(large.join(largest, cell).withColumn("visits", visits)))
 
 
 def promising_groups(sets: DataFrame, rule: Jaccard) -> DataFrame:
@@ -174,41 +203,43 @@ def promising_groups(sets: DataFrame, rule: Jaccard) -> DataFrame:
     next. Cells with the same members are joined once.
     """
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / float(-np.log(rule.percent / 100 - 1e-6))).cast("int")
-    entries = sets.select("set_id", "n_shingles", F.explode(F.slice("sketch", 1, CELL_HASHES)).alias("hash"), size_class.alias("own")).select(
-        "set_id", "n_shingles", "hash", "own", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("size_class")
+    entries = sets.select("set_id", F.explode(F.slice("sketch", 1, CELL_HASHES)).alias("hash"), size_class.alias("own")).select(
+        "set_id", "hash", "own", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("size_class")
     )
-    cells = (
+    cells = cut_lineage(
         entries.groupBy("hash", "size_class")
         .agg(F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.max("own").alias("largest"))
         .where("n_sets > 1 and largest = size_class")
         .groupBy("n_sets", "members").agg(F.min(F.struct("hash", "size_class")).alias("cell"))
-        .select("cell.*", F.ceil(F.col("n_sets") / BLOCK_DOCS).cast("int").alias("blocks"))
+        .select("cell.*", F.ceil(F.col("n_sets") / BLOCK_DOCS).cast("int").alias("blocks")),
+        "cells",
     )
-    members = entries.join(cells, ["hash", "size_class"]).select("set_id", "hash", "size_class", "blocks").join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
-    links = _join_blocks(members, ["hash", "size_class"], "sketch", rule, rule.sketch_overlap)
+    members = entries.join(cells, ["hash", "size_class"]).select("set_id", "hash", "size_class", "blocks")
+    attach = lambda rows: rows.join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
+    links = _join_blocks(members, ["hash", "size_class"], "sketch", attach, rule, rule.sketch_overlap, not cells.where("blocks > 1").isEmpty())
     links = connected_components(links)
     return links.select(F.col("node").alias("set_id"), "component").union(links.select("component", "component").distinct())
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     """Links (``a``, ``b``) between distinct sets that connect all sets connected by similar pairs."""
+    carried = ["set_id", "component", "known", "visits"]
 
-    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to, values, at in _sets(batch["text"], rule.width):
                 same = pa.array(_sums(values, at) == batch["print_a"][row:to].to_numpy())
-                names = ["set_id", "component", "blocks"]
-                yield pa.RecordBatch.from_arrays([*(batch[n][row:to] for n in names), pa.array(np.diff(at)), _lists(values, at)], [*names, "n_shingles", "shingles"]).filter(same)
+                yield pa.RecordBatch.from_arrays([*(batch[n][row:to] for n in carried), pa.array(np.diff(at)), _lists(values, at)], [*carried, "n_shingles", "shingles"]).filter(same)
+
+    def attach(rows: DataFrame) -> DataFrame:
+        named = docs.select(_row_id().alias("set_id"), "text").join(rows.join(sets.select("set_id", "print_a"), "set_id"), "set_id").dropDuplicates(["set_id"])
+        schema = "set_id long, component long, known long, visits array<struct<block int, guests int, side int>>, n_shingles long, shingles array<long>"
+        return named.mapInArrow(profile, schema)
 
-    groups = promising_groups(sets, rule).join(sets.select("set_id", "n_shingles", "print_a"), "set_id")
+    groups = promising_groups(sets, rule).join(sets.select("set_id", "n_shingles"), "set_id")
     blocks = groups.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = (
-        docs.select(_row_id().alias("set_id"), "text")
-        .join(groups.join(blocks, "component").select("set_id", "component", "blocks", "print_a"), "set_id")
-        .dropDuplicates(["set_id"])
-        .mapInArrow(attach, "set_id long, component long, blocks int, n_shingles long, shingles array<long>")
-    )
-    return _join_blocks(members, ["component"], "shingles", rule, rule.overlap)
+    members = cut_lineage(groups.join(blocks, "component").select("set_id", "component", "blocks"), "groups")
+    return _join_blocks(members, ["component"], "shingles", attach, rule, rule.overlap, not members.where("blocks > 1").isEmpty())
 
 
 _PRINTS = ["n_shingles", "print_a", "print_b"]
