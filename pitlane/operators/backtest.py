@@ -222,8 +222,9 @@ def bootstrap_spread(spreads: DataFrame, resamples: int = 10000, seed: int = 7,
     """
     history = F.transform(F.array_sort(F.collect_list(F.struct(D, "spread"))), lambda x: x["spread"])
     scores = spreads.sparkSession.createDataFrame([(s,) for s in SCORES], "score string")
-    known = scores.join(spreads.groupBy("score").agg(history.alias("_spreads"), F.avg("spread").alias("mean_spread")), "score", "left")
-    known = known.withColumn("periods", F.coalesce(F.size("_spreads"), F.lit(0)).cast("bigint")).withColumn("periods", F.greatest("periods", F.lit(0)))
+    known = scores.join(spreads.groupBy("score").agg(history.alias("_spreads")), "score", "left")
+    known = known.withColumn("_spreads", F.coalesce("_spreads", F.array().cast("array<double>"))).withColumn("periods", F.size("_spreads").cast("bigint"))
+    mean = lambda values: F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.col("periods"))  # in order, so that runs agree
 
     start = lambda draw: F.pmod(F.xxhash64(F.lit(seed), F.col("_resample"), draw), F.col("periods"))
     blocks = F.sequence(F.lit(0), F.ceil(F.col("periods") / block).cast("int") - 1)
@@ -231,7 +232,7 @@ def bootstrap_spread(spreads: DataFrame, resamples: int = 10000, seed: int = 7,
     drawn = F.transform(F.slice(places, 1, F.col("periods").cast("int")), lambda place: F.element_at("_spreads", (place + 1).cast("int")))
     numbers = spreads.sparkSession.range(resamples).withColumnRenamed("id", "_resample")
     means = numbers.join(F.broadcast(known.where(F.col("periods") >= least_periods))).select(
-        "score", (F.aggregate(drawn, F.lit(0.0), lambda total, x: total + x) / F.col("periods")).alias("_mean")
+        "score", mean(drawn).alias("_mean")
     )
     ranges = means.groupBy("score").agg(F.percentile("_mean", F.lit(0.025)).alias("low"), F.percentile("_mean", F.lit(0.975)).alias("high"))
-    return known.join(ranges, "score", "left").select("score", "periods", "mean_spread", "low", "high")
+    return known.join(ranges, "score", "left").select("score", "periods", mean("_spreads").alias("mean_spread"), "low", "high")

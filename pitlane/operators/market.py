@@ -85,11 +85,12 @@ def rolling_beta(returns: DataFrame, members: DataFrame, index: DataFrame, sessi
     """
     latest = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(1 - sessions, 0)
     own, market = F.col("daily_return"), F.col("index_return")
+    spread, together = F.stddev_samp(own).over(latest), F.covar_samp(own, market).over(latest)
     moved = (F.count(F.lit(1)).over(latest) == sessions) & (F.stddev_samp(market).over(latest) >= 1e-6)
     pairs = returns.join(F.broadcast(index), "trade_date").select(
         "trade_date", "ticker",
-        F.when(moved, F.covar_samp(own, market).over(latest) / F.var_samp(market).over(latest)).alias("beta"),
-        F.when(moved & (F.stddev_samp(own).over(latest) >= 1e-6), F.corr(own, market).over(latest)).alias("correlation"),
+        F.when(moved, together / F.var_samp(market).over(latest)).alias("beta"),
+        F.when(moved & (spread >= 1e-6), together / (spread * F.stddev_samp(market).over(latest))).alias("correlation"),
     )
     return members.join(pairs, ["trade_date", "ticker"], "left").select("trade_date", "ticker", "beta", "correlation")
 
