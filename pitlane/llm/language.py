@@ -31,6 +31,10 @@ def count_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     N-grams of 1 to 3 letters; all else counts as a space, and runs of spaces count once.
     """
     code, at = code_points(texts, _LETTERS)
+    rare = code >= 1 << 16
+    if rare.any():  # letters and emoji beyond the basic plane
+        kinds, kind = np.unique(code[rare], return_inverse=True)
+        code[rare] = np.where([chr(c).isalpha() for c in kinds], kinds, 32)[kind]
     owner = np.repeat(np.arange(len(texts)), np.diff(at))
     doubled = np.zeros(len(code), bool)
     doubled[1:] = (code[1:] == 32) & (code[:-1] == 32) & (owner[1:] == owner[:-1])
@@ -191,5 +195,5 @@ def drop_unidentified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """
     model = train_language_model(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"[\p{L}\x{10000}-\x{10FFFF}]"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return predict_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select(docs.columns)

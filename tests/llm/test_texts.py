@@ -86,15 +86,15 @@ def test_personal_data_spans_and_masks(spark):
 def test_language_learns_from_labelled_texts(spark):
     r = random.Random(1)
     kinds = {"aa": ["mola", "tani", "soru"], "bb": ["krzt", "vlop", "schw"]}
-    rows = [(i, " ".join(r.choices(kinds[k], k=12)), k, None) for i, k in enumerate(["aa", "bb"] * 60)] + [(900, None, "aa", None), (901, "12 34", None, None)]
+    rows = [(i, " ".join(r.choices(kinds[k], k=12)), k, None) for i, k in enumerate(["aa", "bb"] * 60)] + [(900, None, "aa", None), (901, "12 34", None, None), (902, "😀 🎉", None, None), (903, "𐐀𐐁 mola", None, None)]
     out = {x.doc_id: x for x in language.identify_languages(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert all(out[i].lang_pred == k for i, _, k, _ in rows[:120]) and out[900].lang_pred == out[901].lang_pred == "und"
+    assert all(out[i].lang_pred == k for i, _, k, _ in rows[:120]) and out[900].lang_pred == out[901].lang_pred == out[902].lang_pred == "und" != out[903].lang_pred
     empty = language.identify_languages(spark.createDataFrame([], SCHEMA))
     assert empty.count() == 0
 
 
 def test_unlabelled_texts_with_letters_stay(spark):
-    assert {x.text for x in language.drop_unidentified(table(spark, [None, "", "12 34", "some words", "日本語"])).collect()} == {"some words", "日本語"}
+    assert {x.text for x in language.drop_unidentified(table(spark, [None, "", "12 34", "😀", "some words", "日本語"])).collect()} == {"some words", "日本語"}
 
 
 def test_automaton_accepts_one_edit():
