@@ -68,3 +68,15 @@ def test_invalid_rows_keep_the_stored_history(spark, scratch):
     with pytest.raises(jobs.GateError, match="no rows"):
         load(spark, scratch, "")
     assert jobs.read_current(spark, scratch, "membership_history").count() == 1
+
+
+def test_hindsight_replaces_only_restated_values(spark):
+    day = d
+    fact = lambda tag, value, filed: ("1", tag, value, "USD", "10-K", 2024, "FY", None, day(2024, 12, 31), filed)
+    rows = [fact("A", 5.0, day(2025, 2, 1)), fact("A", 7.0, day(2026, 2, 1)), fact("B", 3.0, day(2025, 2, 1)), fact("C", None, day(2025, 2, 1)), fact("C", 4.0, day(2026, 2, 1))]
+    staged = spark.createDataFrame(rows, "cik string, metric_tag string, metric_value double, unit_of_measure string, filing_type string, fiscal_year int, fiscal_period string, "
+                                         "period_start_date date, period_end_date date, filing_date date")
+    first = staging.first_reported_facts(staged)
+    later = staging.with_hindsight(first, staging.fact_restatements(staged))
+    assert {r.metric_tag: (r.metric_value, r.available_date) for r in later.collect()} == {"A": (7.0, day(2025, 2, 2)), "B": (3.0, day(2025, 2, 2)), "C": (None, day(2025, 2, 2))}
+    assert [r.cik for r in staging.changed_facts(first, later).collect()] == ["1"] and staging.changed_facts(first, first).isEmpty()
