@@ -121,9 +121,9 @@ def mix_report(docs: DataFrame, **settings) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it, with all their columns."""
+    """The mixed corpus: the rows of ``docs``, each as often as the mix takes it, with all their columns, whatever their names."""
     taken = mix_units(docs, **settings).where("copies > 0").select(*_KEYS, "copies")
-    keyed = docs.select("*", *mix_keys(docs, settings.get("seed", 0)))
+    keyed = docs.select(F.struct("*").alias("doc"), *mix_keys(docs, settings.get("seed", 0)))
     same = [keyed[k].eqNullSafe(taken[k]) for k in _KEYS]
     rows = keyed.join(taken, same[0] & same[1] & same[2])
-    return rows.select(*(keyed[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("mix_copy")).drop("mix_copy")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

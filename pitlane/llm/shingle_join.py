@@ -274,10 +274,10 @@ def drop_near_duplicates(docs: DataFrame, rule: Jaccard = Jaccard()) -> DataFram
     """``docs`` with one document of each group, the one with the smallest id; repeated rows go too.
 
     Groups are made by text alone: a row without an id, or with the id of another text, goes only if its group keeps
-    another row. Documents without words are in no group and stay.
+    another row. Documents without words are in no group and stay. Further columns may have any name.
     """
     profiles = cut_lineage(shingle_profiles(docs, rule.width), "shingle-profiles")
     kept = _leaders(docs, profiles, rule).select(F.col("leader.row_id").alias("row_id")).distinct()
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    with_words = docs.where(has_words).withColumn("row_id", _row_id()).join(kept, "row_id", "left_semi").dropDuplicates(["row_id"])
-    return with_words.select(docs.columns).union(docs.where(~has_words))
+    with_words = docs.where(has_words).select(_row_id().alias("row_id"), F.struct("*").alias("doc")).join(kept, "row_id", "left_semi").dropDuplicates(["row_id"])
+    return with_words.select("doc.*").union(docs.where(~has_words))

@@ -94,3 +94,13 @@ def test_mix_meets_its_targets(spark):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.where("text is not null").count() == sum(x.taken // x.size for x in out.values() if x.size)
     assert mixing.mix_report(docs.limit(0)).count() == 0
+
+
+def test_further_columns_keep_their_names_and_values(spark):
+    names = ["row_id", "doc", "copies", "mix_id", "mix_source", "mix_order", "mix_copy", "leader"]
+    text = "one two three four five six seven"
+    rows = [(i, text if i < 2 else f"{text} {i} " * 2, "s", *(f"{n}{i}" for n in names)) for i in range(6)] + [(6, None, None, *(f"{n}6" for n in names))]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, source string", *(f"{n} string" for n in names)]))
+    for out, ids in ((shingle_join.drop_near_duplicates(docs), {0, 2, 3, 4, 5, 6}), (mixing.mix_documents(docs), set(range(6)))):
+        found = out.collect()
+        assert out.columns == docs.columns and {r.doc_id for r in found} <= ids and {tuple(r) for r in found} <= set(rows)
