@@ -7,14 +7,15 @@ in a state that tells whether it is within one edit of a term. What stands aroun
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.language import held_out
@@ -25,6 +26,8 @@ from pitlane.plans.storage import cut_lineage
 MISSPELLED_FROM = 5
 _STEM_LETTERS = (4, 5, 6, 7)
 LEAST_DOCUMENTS = 3
+_WORD = re.compile(r"[^\W_]{2,}")
+_COUNTED_AT_ONCE = 1 << 19
 _FOLD = fold_table(str.isalnum)
 #: Words that report what somebody else said, and words that address the reader, within this many words of a hit.
 REPORTING = ("said", "says", "called", "quote", "quoted", "word", "term", "sagte", "wort", "dit", "mot", "dijo", "palabra")
@@ -175,12 +178,34 @@ def _least_evidence(bounds: dict[float, int]) -> float:
     return float(np.log(max(able, 1)))
 
 
-def _evidence(n_toxic: int, n_clean: int, base: float) -> float:
-    """The log-likelihood gain from knowing a term that is in so many documents; 0 if most of them are clean."""
+def _evidence(n_toxic: Column, n_clean: Column, base: float) -> Column:
+    """The log-likelihood gain from knowing a term that is in so many documents; NULL if most of them are clean."""
     share = n_toxic / (n_toxic + n_clean)
-    if share <= max(0.5, base):
-        return 0.0
-    return n_toxic * np.log(share / base) + (n_clean * np.log((1 - share) / (1 - base)) if n_clean else 0.0)
+    clean = F.when(n_clean > 0, n_clean * F.log((1 - share) / (1 - base))).otherwise(0.0)
+    return F.when(share > max(0.5, base), n_toxic * F.log(share / base) + clean)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word and stem stands. Those of toxic texts are counted per ``story``: the smallest hash of
+    the text's pairs of neighbouring words, which near copies mostly share."""
+
+    def counted() -> pa.RecordBatch:
+        term, story = zip(*counts) if counts else ((), ())
+        return pa.RecordBatch.from_pydict({"term": pa.array(term, pa.string()), "story": pa.array(story, pa.int64()), "n": pa.array(counts.values(), pa.int64())})
+
+    counts: Counter[tuple[str, int | None]] = Counter()
+    for batch in batches:
+        for toxic, text in zip(batch["toxic"], batch["text"]):
+            text, story = text.as_py().lower(), None
+            words = _WORD.findall(text)
+            if toxic.as_py() == 1:
+                story = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=crc32(text.encode()))
+            found = set(words)
+            counts.update(zip(found.union(*({w[:k] + "*" for w in found if len(w) >= k} for k in _STEM_LETTERS)), repeat(story)))
+            if len(counts) > _COUNTED_AT_ONCE:
+                yield counted()
+                counts.clear()
+    yield counted()
 
 
 def learn_terms(labelled: DataFrame) -> list[str]:
@@ -194,32 +219,19 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     n_toxic, n = labelled.agg(F.sum("toxic"), F.count("*")).first()
     if not n_toxic or n_toxic == n:
         return []
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]{2,}"), F.lit(0)))
-    stems = F.flatten(F.array(*(F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _STEM_LETTERS)))
     base = n_toxic / n
-    share = F.col("n_toxic") / F.col("n")
-    gain = F.col("n_toxic") * F.log(share / base) + F.when(share < 1, (F.col("n") - F.col("n_toxic")) * F.log((1 - share) / (1 - base))).otherwise(0.0)
     bound = F.least(F.floor(F.col("n") * float(-4 * np.log(base))) / 4, F.lit(100.0))
     terms = cut_lineage(
-        labelled.select("toxic", F.explode(F.array_distinct(F.concat(words, stems))).alias("term"))
-        .groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS),
+        labelled.select("toxic", "text").mapInArrow(_count_terms, "term string, story long, n long")
+        .groupBy("term", "story").agg(F.sum("n").alias("n"))
+        .groupBy("term").agg(F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("story").isNotNull(), F.col("n"))), F.lit(0)).alias("n_toxic"), F.count("story").alias("n_stories"))
+        .where(F.col("n") >= LEAST_DOCUMENTS),
         "toxicity-terms",
     )
     least = _least_evidence({r["bound"]: r["count"] for r in terms.groupBy(bound.alias("bound")).count().collect()})
-    telling = (share > max(0.5, base)) & (gain >= least)
-    accepted = {r["term"]: r["n"] - r["n_toxic"] for r in terms.where(telling).collect()}
-
-    def terms_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's accepted terms with the smallest hash of its pairs of neighbouring words, which near copies mostly share."""
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                words = re.findall(r"[^\W_]{2,}", text.lower())
-                of_text = {*words, *(f"{word[:k]}*" for word in set(words) for k in _STEM_LETTERS if len(word) >= k)} & accepted.keys()
-                pair = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=crc32(text.encode()))
-                yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(of_text), pa.string()), "pair": pa.array([pair] * len(of_text), pa.int64())})
-
-    apart = labelled.where("toxic = 1").select("text").mapInArrow(terms_apart, "term string, pair long").groupBy("term").agg(F.count_distinct("pair").alias("n_toxic"))
-    toxic = {r["term"]: r["n_toxic"] for r in apart.collect() if _evidence(r["n_toxic"], accepted[r["term"]], base) >= least}
+    n_clean = F.col("n") - F.col("n_toxic")
+    telling = terms.where((_evidence(F.col("n_toxic"), n_clean, base) >= least) & (_evidence(F.col("n_stories"), n_clean, base) >= least))
+    toxic = {r["term"]: r["n_stories"] for r in telling.collect()}
     chosen: list[str] = []
     taken: set[str] = set()
     below: dict[str, int] = {}  # the most toxic documents of a chosen term that begins with these letters
