@@ -102,7 +102,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 def publish_snapshot(signals: DataFrame, root: str, policy_text: str, limits: AuditLimits) -> DataFrame:
     """Write the signals under their content id and as the latest copy; return the description row.
 
-    Refuses to publish NaN or infinite values. The pointer to the latest copy is written last.
+    Refuses to publish NaN or infinite values. Each copy's pointer is written after it, that of the latest copy last.
     """
     spark = signals.sparkSession
     if non_finite_count(signals).first()[0]:
@@ -120,22 +120,20 @@ def publish_snapshot(signals: DataFrame, root: str, policy_text: str, limits: Au
         "audit_age_limits_days": {"annual": limits.annual, "shares": limits.shares, "quarter": limits.quarter},
     }
     copy = f"{sid}-{uuid.uuid4().hex[:12]}"  # publishing the same rows again leaves earlier copies alone
-    for folder in (os.path.join(root, "versions", copy), os.path.join(root, "latest", copy)):
-        signals.write.parquet(os.path.join(folder, "data"))
-        _write_text(spark, os.path.join(folder, "manifest.json"), json.dumps(manifest, sort_keys=True))
-    _write_text(spark, os.path.join(root, "latest", POINTER), copy)
+    for home in (os.path.join(root, "versions", sid), os.path.join(root, "latest")):
+        signals.write.parquet(os.path.join(home, copy, "data"))
+        _write_text(spark, os.path.join(home, copy, "manifest.json"), json.dumps(manifest, sort_keys=True))
+        _write_text(spark, os.path.join(home, POINTER), copy)
     return spark.createDataFrame([tuple(desc)], describe_snapshot(signals, policy_text).schema)
 
 
-def read_snapshot(spark: SparkSession, root: str, copy: str | None = None) -> tuple[DataFrame, dict] | None:
-    """The rows and manifest of the latest snapshot, or of the named folder below ``versions``."""
-    if copy:
-        folder = os.path.join(root, "versions", copy)
-    else:
-        current = _read_text(spark, os.path.join(root, "latest", POINTER))
-        if not current:
-            return None
-        folder = os.path.join(root, "latest", current.strip())
+def read_snapshot(spark: SparkSession, root: str, snapshot_id: str | None = None) -> tuple[DataFrame, dict] | None:
+    """The rows and manifest of the latest snapshot, or of the version with this id; None if there is none."""
+    home = os.path.join(root, "versions", snapshot_id) if snapshot_id else os.path.join(root, "latest")
+    current = _read_text(spark, os.path.join(home, POINTER))
+    if not current:
+        return None
+    folder = os.path.join(home, current.strip())
     manifest = json.loads(_read_text(spark, os.path.join(folder, "manifest.json")) or "{}")
     return spark.read.parquet(os.path.join(folder, "data")), manifest
 

@@ -341,9 +341,9 @@ def publish(b: FactorBuild, root: str) -> DataFrame:
     return snapshot.publish_snapshot(b.signals, root, policy_text(b.policy), b.audit_limits)
 
 
-def load_snapshot(b: FactorBuild, root: str, copy: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The latest snapshot, or the named copy, with display labels; and its violations (no rows when it is sound)."""
-    found = snapshot.read_snapshot(b.spark, root, copy)
+def load_snapshot(b: FactorBuild, root: str, snapshot_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The latest snapshot, or the version with this id, with display labels; and its violations (no rows when it is sound)."""
+    found = snapshot.read_snapshot(b.spark, root, snapshot_id)
     if found is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
     data, manifest = found

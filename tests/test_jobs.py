@@ -59,12 +59,14 @@ def test_factors_never_use_inputs_before_they_are_available(build):
     assert build.look_ahead.isEmpty()
 
 
-def test_snapshots_load_by_name_and_show_tampering(spark, build, scratch):
+def test_snapshots_load_by_id_and_show_tampering(spark, build, scratch):
     first = jobs.publish(build, scratch).first()
     data, problems = jobs.load_snapshot(build, scratch)
     assert data.count() == first.row_count and problems.isEmpty()
-    (copy,) = os.listdir(os.path.join(scratch, "versions"))
-    assert copy.startswith(first.snapshot_id) and jobs.load_snapshot(build, scratch, copy)[0].count() == first.row_count
+    jobs.publish(build, scratch)  # once more: both copies stay, and the id still finds the rows
+    assert os.listdir(os.path.join(scratch, "versions")) == [first.snapshot_id]
+    assert jobs.load_snapshot(build, scratch, first.snapshot_id)[0].count() == first.row_count
+    assert snapshot.read_snapshot(spark, scratch, "never published") is None
     rows, manifest = snapshot.read_snapshot(spark, scratch)
     check = lambda df: {r.problem for r in snapshot.snapshot_violations(df, manifest, build.signals.schema, build.audit_limits).collect()}
     assert check(rows.union(rows.limit(1))) == {"duplicate_key", "manifest_mismatch"}
