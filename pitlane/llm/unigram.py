@@ -1,12 +1,13 @@
 """Unigram tokenising with the pieces of a SentencePiece model, for whole batches of texts at once.
 
-A text is cut before every run of spaces, as no piece reaches across. Distinct cuts ("words" here) are
-segmented once per batch into the pieces with the highest sum of scores.
+A text is cut before every run of spaces and between characters that stand side by side in no piece, as no piece
+reaches across. Distinct cuts ("words" here) are segmented once per batch into the pieces with the highest sum of scores.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,16 @@ MODEL = "piece_bpe_32k.model"
 _SPACE, _MARK = 32, "▁"
 _CELLS, _PIECE_BYTES = 1 << 20, 1 << 20
 _NONE = np.float64(-1e18)
+#: Longer words seldom share their length with others, so each advances alone, over the pieces found in it.
+ALONE = 256
+_FOUND_AT_ONCE = 1 << 16
+
+
+def _neighbours(hashes: SpanHashes, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character but the first begins, and 20 bits of the hash of it and the one before."""
+    char = np.flatnonzero((data & 0xC0) != 0x80)
+    end = np.append(char[1:], len(data))
+    return char[1:], hashes.raw(char[:-1], end[1:]) >> np.uint64(44)
 
 
 class Pieces:
@@ -43,7 +54,12 @@ class Pieces:
             scores = -np.log(np.argsort(np.argsort(-scores, kind="stable")) + 2.7) - np.log(np.log(len(plain) + 2))
         texts = [vocabulary.id_to_piece(i).replace(_MARK, " ").encode() for i in plain]
         ends = np.cumsum([len(t) for t in texts])
-        keys = SpanHashes(np.frombuffer(b"".join(texts), np.uint8)).raw(ends - [len(t) for t in texts], ends)
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        hashes = SpanHashes(data)
+        keys = hashes.raw(ends - [len(t) for t in texts], ends)
+        second, pair = _neighbours(hashes, data)
+        self.joined = np.zeros(1 << 20, bool)  # by pair: whether a piece may hold these two characters side by side
+        self.joined[pair[~np.isin(second, ends)]] = True
         order = np.argsort(keys)
         self.keys, self.ids, self.scores = keys[order], np.array(plain, np.int32)[order], scores[order]
         self.unknown = scores.min() - 10
@@ -85,9 +101,12 @@ _CHAR_LENGTH = np.repeat(np.array([1, 0, 2, 3, 4], np.int8), [128, 64, 32, 16, 1
 
 
 class Cuts:
-    """The distinct words of some texts, each text led by a space, and which words each text consists of."""
+    """The distinct words of some texts, each text led by a space, and which words each text consists of.
+
+    ``runs``: how many parts each text has when cut at spaces only.
+    """
 
-    def __init__(self, texts: Texts):
+    def __init__(self, texts: Texts, vocabulary: Pieces):
         full = np.flatnonzero(np.diff(texts.starts))
         self.data = np.insert(texts.data, texts.starts[full], _SPACE)
         begins = texts.starts[full] + np.arange(len(full))
@@ -95,13 +114,58 @@ class Cuts:
         cut = space.copy()
         cut[1:] &= ~space[:-1]
         cut[begins] = True
-        start = np.flatnonzero(cut)
+        self.runs = self._per_text(full, begins, np.flatnonzero(cut), len(texts))
         self.hashes = SpanHashes(self.data)
+        second, pair = _neighbours(self.hashes, self.data)
+        cut[second[~vocabulary.joined[pair]]] = True
+        start = np.flatnonzero(cut)
         _, place, self.word = np.unique(self.hashes(start, np.append(start[1:], len(self.data))), return_index=True, return_inverse=True)
         self.start, self.length = start[place], np.diff(np.append(start, len(self.data)))[place]
-        counts = np.zeros(len(texts), np.int64)
+        self.first = np.concatenate([[0], np.cumsum(self._per_text(full, begins, start, len(texts)))])
+
+    @staticmethod
+    def _per_text(full: np.ndarray, begins: np.ndarray, start: np.ndarray, n: int) -> np.ndarray:
+        counts = np.zeros(n, np.int64)
         counts[full] = np.diff(np.append(np.searchsorted(start, begins), len(start)))
-        self.first = np.concatenate([[0], np.cumsum(counts)])
+        return counts
+
+
+def found_pieces(vocabulary: Pieces, cuts: Cuts, start: int, length: int, after: int = 0) -> Iterator[tuple[int, int, float, int]]:
+    """The pieces in one word that end beyond ``after``: end, length, score and id, by end and length.
+
+    A character without a piece has the id -1.
+    """
+    for low in range(after, length, _FOUND_AT_ONCE):
+        found = []
+        for k in range(1, min(length, vocabulary.longest) + 1):
+            end = np.arange(max(low + 1, k), min(low + _FOUND_AT_ONCE, length) + 1)
+            at, place = vocabulary.find(cuts.hashes.raw(start + end - k, start + end))
+            found.append((end[at], np.full(len(at), k), vocabulary.scores[place], vocabulary.ids[place]))
+            if k <= 4:
+                unknown = _CHAR_LENGTH[cuts.data[start + end - k]] == k
+                unknown[at] = False
+                n = int(unknown.sum())
+                found.append((end[unknown], np.full(n, k), np.full(n, vocabulary.unknown), np.full(n, -1)))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        order = np.lexsort((columns[1], columns[0]))
+        yield from zip(*(column[order].tolist() for column in columns))
+
+
+def _best_alone(vocabulary: Pieces, cuts: Cuts, start: int, length: int) -> np.ndarray:
+    """The tokens of one word."""
+    best, last, piece = array("d", [0.0]) + array("d", [-np.inf]) * length, bytearray(length + 1), array("i", [0]) * (length + 1)
+    for end, k, score, own in found_pieces(vocabulary, cuts, start, length):
+        if (value := best[end - k] + score) >= best[end]:
+            best[end], last[end], piece[end] = value, k, own
+    tokens, at = array("i"), length
+    while at:
+        k = last[at]
+        if piece[at] < 0:
+            tokens.extend(vocabulary.byte_ids[cuts.data[start + at - k : start + at][::-1]].tolist())
+        else:
+            tokens.append(piece[at])
+        at -= k
+    return np.array(tokens, np.int32)[::-1]
 
 
 def best_pieces(vocabulary: Pieces, cuts: Cuts, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +180,11 @@ def best_pieces(vocabulary: Pieces, cuts: Cuts, chosen: np.ndarray) -> tuple[np.
     flat, done = [], 0
     while done < len(order):
         n = int(lengths[done])
+        if n > ALONE:
+            flat.append(_best_alone(vocabulary, cuts, int(cuts.start[chosen[order[done]]]), n))
+            counts[order[done]] = len(flat[-1])
+            done += 1
+            continue
         longest = min(n, vocabulary.longest)
         to = min(int(np.searchsorted(lengths, n, "right")), done + max(1, _CELLS // (n * longest)))
         start = cuts.start[chosen[order[done:to]]]  # along the last axis; positions in the word along the first
@@ -167,7 +236,7 @@ def _spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def encode(vocabulary: Pieces, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """All token ids, and where each text's begin, and the end."""
-    cuts = Cuts(texts)
+    cuts = Cuts(texts, vocabulary)
     counts, tokens = best_pieces(vocabulary, cuts, np.arange(len(cuts.start)))
     begins = np.cumsum(counts) - counts
     ends = np.concatenate([[0], np.cumsum(counts[cuts.word])])
@@ -184,7 +253,8 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Add ``token_ids`` to every row of ``docs``; a column of that name is replaced.
 
     An empty text has no tokens, a NULL text NULL. Decoding gives back every text exactly: white space is kept, and
-    characters without a piece, the word mark itself among them, are spelled in byte tokens.
+    characters without a piece, the word mark itself among them, are spelled in byte tokens. Time and memory grow in
+    proportion to a text, also without spaces.
     """
     model, docs = read_model(folder), docs.drop("token_ids")
 

@@ -34,13 +34,36 @@ def test_span_hashes_do_not_depend_on_the_place():
 
 
 def test_tokens_round_trip_and_counts_agree(spark):
-    docs = table(spark, ODD + random_texts(200, "ab é日 \n▁", 40))
+    docs = table(spark, ODD + random_texts(200, "ab é日 \n▁", 40) + random_texts(40, "theran", 900) + ["the" * 99, "the" * 99 + "n"])
     rows = {r.doc_id: r for r in unigram.round_trip(docs).collect()}
     assert all(r.exact for r in rows.values()) and rows[0].token_ids is None and rows[1].token_ids == []
     assert {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()} == {k: r.n_tokens for k, r in rows.items()}
     assert unigram.round_trip(docs.limit(0)).count() == 0
 
 
+def test_segmentation_has_the_best_score_and_long_runs_end():
+    vocabulary = unigram.load(unigram.read_model())
+    score = {vocabulary.bytes_of[i]: s for i, s in zip(vocabulary.ids.tolist(), vocabulary.scores.tolist())}
+    r = random.Random(5)
+    texts = [t for t in ODD if t] + ["".join(r.choices("abcdefgh0=é日本語", k=n)) for n in (30, 47, 48, 49, 255, 256, 257, 900)] + ["the" * 400, "the" * 400 + "x"] + random_texts(50, "thern é日", 80)
+    _, _, part = next(words.pieces(pa.array(texts)))
+    tokens, at = unigram.encode(vocabulary, part)
+    known = set(vocabulary.ids.tolist())
+    for i, text in enumerate(texts):
+        chars = " " + text if text else ""
+        best = [0.0] + [-np.inf] * len(chars)
+        for end in range(1, len(best)):
+            for begin in range(max(0, end - vocabulary.longest), end):
+                piece = chars[begin:end].encode()
+                value = score.get(piece, vocabulary.unknown if end - begin == 1 else -np.inf)
+                best[end] = max(best[end], best[begin] + value)
+        own = tokens[at[i] : at[i + 1]].tolist()
+        spelled = b"".join(vocabulary.bytes_of[t] if t not in known else b" " for t in own).decode().replace(" ", "")
+        assert abs(sum(score[vocabulary.bytes_of[t]] for t in own if t in known) + vocabulary.unknown * len(spelled) - best[-1]) < 1e-6
+    _, _, part = next(words.pieces(pa.array(["ab0" * 300_000])))
+    assert "".join(unigram.decode(vocabulary, *unigram.encode(vocabulary, part))) == "ab0" * 300_000
+
+
 def test_quality_counts_match_plain_python():
     texts = [t or "" for t in ODD] + random_texts(500) + ["a b c d e a b c d e f", "x\nx\n\nx y"]
     got = []
