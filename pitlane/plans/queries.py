@@ -635,7 +635,7 @@ def build_factor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row manifest of the build."""
     b = _build(spark, base_dir)
-    manifest = cut_lineage(jobs.build_run_manifest(b, b.gates), "manifest")
+    manifest = cut_lineage(jobs.build_run_manifest(b, cut_lineage(b.gates, "gates")), "manifest")
     manifest.write.json(os.path.join(work_root(spark, "reports"), "manifest"))
     b.release()
     return manifest

@@ -40,3 +40,14 @@ def test_small_layers_may_be_broadcast(spark):
     small, large = cut_lineage(_scores(spark, 20)), cut_lineage(_scores(spark))
     assert "BroadcastHashJoin" in _plan(small.join(small.select("ticker"), "ticker"))
     assert "BroadcastHashJoin" not in _plan(large.join(large.select("ticker"), "ticker"))
+
+
+def test_manifest_computes_the_coverage_once(spark):
+    scores = _scores(spark, 20)
+    gates = spark.createDataFrame([("keys", "pass")], "check_name string, status string")
+    coverage = scores.groupBy(F.date_add("rebalance_date", F.length("ticker")).alias("rebalance_date")).agg(
+        F.count(F.lit(1)).alias("universe_count"), F.count("composite_score").alias("composite_count"), F.lit(100.0).alias("composite_coverage_pct")
+    )
+    out = jobs.build_run_manifest(SimpleNamespace(policy=DEFAULT_POLICY, composite=scores, coverage=coverage), gates)
+    assert _optimized(out).count("Range (") == 2  # for the labels and for the coverage
+    assert [r.universe_count for r in out.collect()] == [10]
