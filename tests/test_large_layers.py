@@ -51,3 +51,10 @@ def test_manifest_computes_the_coverage_once(spark):
     out = jobs.build_run_manifest(SimpleNamespace(policy=DEFAULT_POLICY, composite=scores, coverage=coverage), gates)
     assert _optimized(out).count("Range (") == 2  # for the labels and for the coverage
     assert [r.universe_count for r in out.collect()] == [10]
+
+
+def test_key_gate_does_not_broadcast_the_grid(spark):
+    scores = cut_lineage(_scores(spark))
+    out = checks.gold_key_violations(scores, scores, scores)
+    assert "BroadcastHashJoin" not in _plan(out)
+    assert out.isEmpty()
