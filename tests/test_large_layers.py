@@ -58,3 +58,10 @@ def test_key_gate_does_not_broadcast_the_grid(spark):
     out = checks.gold_key_violations(scores, scores, scores)
     assert "BroadcastHashJoin" not in _plan(out)
     assert out.isEmpty()
+
+
+def test_gates_check_all_pillars_in_one_pass(spark):
+    scores = _scores(spark, 20)
+    out = checks.gold_key_violations(scores.where("ticker != '3'"), scores, scores)
+    assert _optimized(out).count("LeftAnti") == 4
+    assert sorted(r.model_name for r in out.collect()) == ["composite", "growth_pillar", "momentum_pillar", "quality_pillar", "value_pillar"]
