@@ -65,3 +65,10 @@ def test_gates_check_all_pillars_in_one_pass(spark):
     out = checks.gold_key_violations(scores.where("ticker != '3'"), scores, scores)
     assert _optimized(out).count("LeftAnti") == 4
     assert sorted(r.model_name for r in out.collect()) == ["composite", "growth_pillar", "momentum_pillar", "quality_pillar", "value_pillar"]
+
+
+def test_tables_written_by_jobs_are_not_broadcast(spark, scratch):
+    written = jobs.write_unless([], _scores(spark), scratch, "scores", "1")
+    assert "BroadcastHashJoin" not in _plan(written.join(written.select("ticker"), "ticker"))
+    stored = jobs.read_current(spark, scratch, "scores")
+    assert "BroadcastHashJoin" not in _plan(stored.join(stored.select("ticker"), "ticker"))
