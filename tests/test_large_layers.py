@@ -72,3 +72,16 @@ def test_tables_written_by_jobs_are_not_broadcast(spark, scratch):
     assert "BroadcastHashJoin" not in _plan(written.join(written.select("ticker"), "ticker"))
     stored = jobs.read_current(spark, scratch, "scores")
     assert "BroadcastHashJoin" not in _plan(stored.join(stored.select("ticker"), "ticker"))
+
+
+def _documents(spark):
+    """Fetched documents, made up for the test."""
+    body = '{"cik": %d, "entityName": "A", "facts": {"%s": {}}}'
+    rows = [("1", body % (1, "ifrs-full")), ("2", body % (2, "us-gaap")), ("3", "{")]
+    return spark.createDataFrame(rows, "cik string, body string")
+
+
+def test_flattening_parses_a_document_once(spark):
+    out = documents.flatten_company_facts(_documents(spark))
+    assert _optimized(out).count("from_json(") == 1
+    assert out.isEmpty()
