@@ -81,6 +81,13 @@ def _documents(spark):
     return spark.createDataFrame(rows, "cik string, body string")
 
 
+def test_reporting_scope_parses_a_document_once(spark):
+    members = _scores(spark, 3).withColumn("cik", (F.col("ticker") + 1).cast("int").cast("string"))
+    out = audit.reporting_scope(members, documents.profile_fact_documents(_documents(spark)))
+    assert _optimized(out).count("from_json(") == 1
+    assert {r.ticker: r.reporting_scope for r in out.collect()} == {"0": "ifrs_not_mapped", "1": "us_gaap_or_unknown", "2": "us_gaap_or_unknown"}
+
+
 def test_flattening_parses_a_document_once(spark):
     out = documents.flatten_company_facts(_documents(spark))
     assert _optimized(out).count("from_json(") == 1
