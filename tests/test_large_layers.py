@@ -92,3 +92,10 @@ def test_flattening_parses_a_document_once(spark):
     out = documents.flatten_company_facts(_documents(spark))
     assert _optimized(out).count("from_json(") == 1
     assert out.isEmpty()
+
+
+def test_distribution_keeps_one_list_of_values(spark):
+    out = score_distribution(spark.createDataFrame([(float(v),) for v in range(5)], "composite_score double"))
+    assert _plan(out).count("partial_percentile(") == 1
+    row = out.first()
+    assert (row.q25, row.median, row.q75) == (1.0, 2.0, 3.0)
