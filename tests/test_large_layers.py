@@ -99,3 +99,11 @@ def test_distribution_keeps_one_list_of_values(spark):
     assert _plan(out).count("partial_percentile(") == 1
     row = out.first()
     assert (row.q25, row.median, row.q75) == (1.0, 2.0, 3.0)
+
+
+def test_beta_keeps_one_statistic_of_each_kind(spark):
+    days = spark.range(70).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("trade_date"), F.lit("A").alias("ticker"), (F.col("id") % 7 / 100).alias("daily_return"))
+    index = days.select("trade_date", (F.col("daily_return") / 2).alias("index_return"))
+    out = market.rolling_beta(days, days.select("trade_date", "ticker"), index)
+    assert "stddev_samp(" not in _optimized(out)
+    assert {round(r.beta, 9) for r in out.where("beta is not null").collect()} == {2.0}
