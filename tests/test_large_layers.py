@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import audit, checks, documents, market
 from pitlane.operators.analytics import SCORES, score_correlations, score_distribution
 from pitlane.plans import jobs
-from pitlane.plans.storage import cut_lineage
+from pitlane.plans.storage import LayerStore
 from pitlane.policy import DEFAULT_POLICY
 
 
@@ -29,7 +29,7 @@ def _scores(spark, rows=20_000):
 
 
 def test_correlations_do_not_broadcast_the_scores(spark):
-    out = score_correlations(cut_lineage(_scores(spark)))
+    out = score_correlations(LayerStore(spark).cut(_scores(spark)))
     initial = _plan(out)
     # Only the list of the pairs, or its correlations, may travel whole.
     assert initial.count("BroadcastHashJoin") <= 1
@@ -37,7 +37,7 @@ def test_correlations_do_not_broadcast_the_scores(spark):
 
 
 def test_small_layers_may_be_broadcast(spark):
-    small, large = cut_lineage(_scores(spark, 20)), cut_lineage(_scores(spark))
+    small, large = LayerStore(spark).cut(_scores(spark, 20)), LayerStore(spark).cut(_scores(spark))
     assert "BroadcastHashJoin" in _plan(small.join(small.select("ticker"), "ticker"))
     assert "BroadcastHashJoin" not in _plan(large.join(large.select("ticker"), "ticker"))
 
@@ -54,7 +54,7 @@ def test_manifest_computes_the_coverage_once(spark):
 
 
 def test_key_gate_does_not_broadcast_the_grid(spark):
-    scores = cut_lineage(_scores(spark))
+    scores = LayerStore(spark).cut(_scores(spark))
     out = checks.gold_key_violations(scores, scores, scores)
     assert "BroadcastHashJoin" not in _plan(out)
     assert out.isEmpty()
