@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import audit, checks, documents, market
 from pitlane.operators.analytics import SCORES, score_correlations, score_distribution
 from pitlane.plans import jobs
+from pitlane.plans.build import FactorBuild
 from pitlane.plans.storage import LayerStore
 from pitlane.policy import DEFAULT_POLICY
 
@@ -53,6 +54,15 @@ def test_manifest_computes_the_coverage_once(spark):
     assert [r.universe_count for r in out.collect()] == [10]
 
 
+def test_gates_are_finished_one_after_the_other(spark, scratch):
+    build = FactorBuild(spark, scratch)
+    build.gate_violations = lambda: {"grid_violations": lambda: spark.range(2), "grid_input_gaps": lambda: spark.range(3), "gold_key_violations": lambda: spark.range(0)}
+    assert "Range (" not in _optimized(build.gates)
+    assert [(r.check_name, r.violations, r.status) for r in build.gates.orderBy("check_name").collect()] == [
+        ("gold_key_violations", 0, "pass"), ("grid_input_gaps", 3, "warn"), ("grid_violations", 2, "error")
+    ]
+
+
 def test_key_gate_does_not_broadcast_the_grid(spark):
     scores = LayerStore(spark).cut(_scores(spark))
     out = checks.gold_key_violations(scores, scores, scores)
