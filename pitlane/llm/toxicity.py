@@ -7,10 +7,9 @@ in a state that tells whether it is within one edit of a term. What stands aroun
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -186,25 +185,36 @@ def _evidence(n_toxic: Column, n_clean: Column, base: float) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word and stem stands. Those of toxic texts are counted per ``story``: the smallest hash of
-    the text's pairs of neighbouring words, which near copies mostly share."""
+    """In how many texts each word and stem stands (``n``), in how many toxic ones, and the ``stories`` of those. A story is the
+    smallest hash of a text's pairs of neighbouring words, which near copies mostly share."""
 
     def counted() -> pa.RecordBatch:
-        term, story = zip(*counts) if counts else ((), ())
-        return pa.RecordBatch.from_pydict({"term": pa.array(term, pa.string()), "story": pa.array(story, pa.int64()), "n": pa.array(counts.values(), pa.int64())})
-
-    counts: Counter[tuple[str, int | None]] = Counter()
+        told = [stories.get(term, ()) for term in counts]
+        return pa.RecordBatch.from_pydict({
+            "term": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64()),
+            "n_toxic": pa.array(map(len, told), pa.int64()), "stories": pa.array([list(set(one)) for one in told], pa.list_(pa.int32())),
+        })
+
+    counts: Counter[str] = Counter()
+    stories: dict[str, list[int]] = defaultdict(list)
+    held = 0
     for batch in batches:
         for toxic, text in zip(batch["toxic"], batch["text"]):
-            text, story = text.as_py().lower(), None
+            text = text.as_py().lower()
             words = _WORD.findall(text)
-            if toxic.as_py() == 1:
-                story = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=crc32(text.encode()))
             found = set(words)
-            counts.update(zip(found.union(*({w[:k] + "*" for w in found if len(w) >= k} for k in _STEM_LETTERS)), repeat(story)))
-            if len(counts) > _COUNTED_AT_ONCE:
+            terms = found.union(*({w[:k] + "*" for w in found if len(w) >= k} for k in _STEM_LETTERS))
+            counts.update(terms)
+            if toxic.as_py() == 1:
+                story = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=crc32(text.encode())) - (1 << 31)
+                for term in terms:
+                    stories[term].append(story)
+                held += len(terms)
+            if len(counts) + held > _COUNTED_AT_ONCE:
                 yield counted()
                 counts.clear()
+                stories.clear()
+                held = 0
     yield counted()
 
 
@@ -222,9 +232,11 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     base = n_toxic / n
     bound = F.least(F.floor(F.col("n") * float(-4 * np.log(base))) / 4, F.lit(100.0))
     terms = cut_lineage(
-        labelled.select("toxic", "text").mapInArrow(_count_terms, "term string, story long, n long")
-        .groupBy("term", "story").agg(F.sum("n").alias("n"))
-        .groupBy("term").agg(F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("story").isNotNull(), F.col("n"))), F.lit(0)).alias("n_toxic"), F.count("story").alias("n_stories"))
+        # Terms travel with all their stories in one row, which only then becomes one row per story.
+        labelled.select("toxic", "text").mapInArrow(_count_terms, "term string, n long, n_toxic long, stories array<int>").repartition("term")
+        .select("term", "n", "n_toxic", F.posexplode_outer("stories").alias("place", "story"))
+        .groupBy("term", "story").agg(*(F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col(c)).otherwise(0)).alias(c) for c in ("n", "n_toxic")))
+        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"), F.count("story").alias("n_stories"))
         .where(F.col("n") >= LEAST_DOCUMENTS),
         "toxicity-terms",
     )

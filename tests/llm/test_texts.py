@@ -132,6 +132,15 @@ def test_automaton_accepts_one_edit():
     assert [grade(w) for w in ("oak", "scoumdrl", "kna", "scound", "x")] == [0, 0, 0, 0, 0]
 
 
+def test_terms_of_toxic_texts_travel_once():
+    texts = ["you awful liar", "awful news", "fair news"]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"toxic": pa.array([1, 1, 0], pa.int32()), "text": texts})
+    (counted,) = toxicity._count_terms(iter([batch]))
+    rows = {r["term"]: (r["n"], r["n_toxic"], len(r["stories"])) for r in counted.to_pylist()}
+    assert len(rows) == len(counted)
+    assert (rows["awful"], rows["news"], rows["fair"]) == ((2, 2, 2), (2, 1, 1), (1, 0, 0))
+
+
 def test_toxicity_scores_every_document(spark):
     r = random.Random(2)  # invented insults among invented words
     plain = ["river", "table", "window", "garden", "letter", "market"]
