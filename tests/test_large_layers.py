@@ -1,7 +1,11 @@
 """Plans over large layers: what is shuffled instead of broadcast, and what is done only once."""
 
+import random
+from datetime import date, timedelta
+from statistics import correlation, linear_regression
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitlane.operators import audit, checks, documents, market
@@ -117,3 +121,15 @@ def test_beta_keeps_one_statistic_of_each_kind(spark):
     out = market.rolling_beta(days, days.select("trade_date", "ticker"), index)
     assert "stddev_samp(" not in _optimized(out)
     assert {round(r.beta, 9) for r in out.where("beta is not null").collect()} == {2.0}
+
+
+def test_beta_counts_each_return_twice_at_most(spark):
+    r = random.Random(5)
+    days = [(date(2024, 1, 1) + timedelta(i), r.gauss(0, 0.02), r.gauss(0, 0.01)) for i in range(200)]  # made up for the test
+    rows = spark.createDataFrame(days, "trade_date date, daily_return double, index_return double").withColumn("ticker", F.lit("A"))
+    out = market.rolling_beta(rows.drop("index_return"), rows.select("trade_date", "ticker"), rows.select("trade_date", "index_return"))
+    assert "specifiedwindowframe(RowFrame, -59, currentrow" not in _optimized(out)
+    found = {x.trade_date: (x.beta, x.correlation) for x in out.collect()}
+    for i, (day, _, _) in enumerate(days):
+        own, index = zip(*((x, y) for _, x, y in days[max(0, i - 59) : i + 1]))
+        assert found[day] == (pytest.approx((linear_regression(index, own).slope, correlation(index, own))) if i >= 59 else (None, None))
