@@ -214,7 +214,8 @@ def promising_groups(sets: DataFrame, rule: Jaccard) -> DataFrame:
         .select("cell.*", F.ceil(F.col("n_sets") / BLOCK_DOCS).cast("int").alias("blocks")),
         "cells",
     )
-    members = entries.join(cells, ["hash", "size_class"]).select("set_id", "hash", "size_class", "blocks")
+    # Written, as cells of several blocks read them again.
+    members = cut_lineage(entries.join(cells, ["hash", "size_class"]).select("set_id", "hash", "size_class", "blocks"), "cell-members")
     attach = lambda rows: rows.join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
     links = _join_blocks(members, ["hash", "size_class"], "sketch", attach, rule, rule.sketch_overlap, not cells.where("blocks > 1").isEmpty())
     links = connected_components(links)

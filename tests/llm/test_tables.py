@@ -18,6 +18,14 @@ def groups(n, pairs):
     return label
 
 
+def test_members_of_cells_are_found_once(spark, monkeypatch):
+    joined, join = [], shingle_join._join_blocks
+    monkeypatch.setattr(shingle_join, "_join_blocks", lambda members, *more: joined.append(members) or join(members, *more))
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}", None) for i in range(6)], DOCS)
+    assert {x.component_id for x in shingle_join.near_duplicates(docs, shingle_join.Jaccard(3, 50)).collect()} == {0}
+    assert all("Generate" not in members._jdf.queryExecution().optimizedPlan().toString() for members in joined) and len(joined) == 2
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_DOCS", 8)  # so that groups are split into blocks
     r = random.Random(5)
