@@ -67,6 +67,30 @@ def test_gates_are_finished_one_after_the_other(spark, scratch):
     ]
 
 
+def test_audit_does_not_broadcast_the_reporting_scope(spark):
+    scores = LayerStore(spark).cut(_scores(spark))
+    profiles = spark.createDataFrame([("1", ["ifrs-full"])], "cik string, namespaces array<string>")
+    inputs = scores.select("rebalance_date", "ticker", *(F.lit(None).cast("string").alias(c) for c in audit.AUDIT_COLUMNS if c != "reporting_scope"))
+    none = LayerStore(spark).cut(inputs.limit(0)).select("rebalance_date", "ticker")
+    out = audit.audit_research_signals(scores, inputs, none, none, audit.reporting_scope(scores, profiles))
+    assert {(r.reporting_scope, r["count"]) for r in out.groupBy("reporting_scope").count().collect()} == {("ifrs_not_mapped", 20_000)}
+    assert "rightHint=(strategy=merge)" in out._jdf.queryExecution().optimizedPlan().toString().split("\n")[1]
+
+
+def test_only_facts_that_are_looked_up_are_kept_for_the_factors(spark, scratch):
+    rows = [("1", "Revenues", "10-K", 5.0), ("1", "Revenues", "10-Q", 4.0), ("1", audit.ALLOCATED_SBC_TAG, "10-K", 3.0), ("1", "Assets", "10-K", 2.0), ("2", "Revenues", "10-K", 1.0)]
+    day = lambda text, name: F.lit(text).cast("date").alias(name)
+    staged = spark.createDataFrame(rows, "cik string, metric_tag string, filing_type string, metric_value double").select(
+        "*", F.lit("USD").alias("unit_of_measure"), F.lit(2023).alias("fiscal_year"), F.lit("FY").alias("fiscal_period"),
+        day("2023-01-01", "period_start_date"), day("2023-12-31", "period_end_date"), day("2024-02-01", "filing_date"),
+    )
+    build = FactorBuild(spark, scratch)
+    build.staged_facts = staged
+    build.keys = spark.createDataFrame([("1",)], "cik string")
+    assert {(r.cik, r.metric_tag, r.metric_value) for r in build.member_facts.collect()} == {("1", "Revenues", 5.0), ("1", audit.ALLOCATED_SBC_TAG, 3.0)}
+    assert build.first_reported.count() == 4  # the published layer keeps every concept
+
+
 def test_key_gate_does_not_broadcast_the_grid(spark):
     scores = LayerStore(spark).cut(_scores(spark))
     out = checks.gold_key_violations(scores, scores, scores)
