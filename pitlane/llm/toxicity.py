@@ -7,10 +7,10 @@ in a state that tells whether it is within one edit of a term. What stands aroun
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from pitlane.plans.storage import cut_lineage
 #: Terms of this length or more also match with one letter changed, added or left out.
 MISSPELLED_FROM = 5
 _STEM_LETTERS = (4, 5, 6, 7)
+#: Terms that begin with the same letters, so many, are counted in one place. Fewer letters would bring too many terms together.
+_BEGIN = 5
 LEAST_DOCUMENTS = 3
 _WORD = re.compile(r"[^\W_]{2,}")
 _COUNTED_AT_ONCE = 1 << 19
@@ -184,14 +186,46 @@ def _evidence(n_toxic: Column, n_clean: Column, base: float) -> Column:
     return F.when(share > max(0.5, base), n_toxic * F.log(share / base) + clean)
 
 
+def _story(text: str, words: list[str]) -> int:
+    """The smallest hash of a text's pairs of neighbouring words, which near copies mostly share."""
+    coded = " ".join(words).encode().split(b" ")
+    return min(map(zlib.crc32, map(b" ".join, zip(coded, coded[1:]))), default=zlib.crc32(text.encode())) - (1 << 31)
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as what terms are counted from: their story and distinct words, packed. It takes less than half the room to travel."""
+    for batch in batches:
+        short = []
+        for text in batch["text"]:
+            text = text.as_py().lower()
+            words = _WORD.findall(text)
+            short.append(_story(text, words).to_bytes(4, "big", signed=True) + zlib.compress(" ".join(sorted(set(words))).encode()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(short, pa.binary())], ["doc_id", "text"])
+
+
+def _wider(term: str) -> str:
+    """The longest stem that finds all that a term finds and is counted in the same place; empty if there is none."""
+    letters = len(term) - 2 if term.endswith("*") else min(len(term), _STEM_LETTERS[-1])
+    return term[:letters] + "*" if letters >= _BEGIN else ""
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word and stem stands (``n``), in how many toxic ones, and the ``stories`` of those. A story is the
-    smallest hash of a text's pairs of neighbouring words, which near copies mostly share."""
+    """In how many texts, whole or shortened, each word and stem stands (``n``), in how many toxic ones, and the ``stories`` of
+    those. The stem ``*`` stands in every text. Most stems stand in the same texts as one of their words: a row also counts
+    for so many next wider ``stems``."""
 
     def counted() -> pa.RecordBatch:
-        told = [stories.get(term, ()) for term in counts]
+        # A stem found in as many texts as a term that it covers is found in the same ones.
+        heir = {wider: term for term, n in counts.items() if (wider := _wider(term)) and counts[wider] == n}
+        terms, stems = [term for term in counts if term not in heir], []
+        for term in terms:
+            stems.append(0)
+            while heir.get(wider := _wider(term)) == term:
+                stems[-1] += 1
+                term = wider
+        told = [stories.get(term, ()) for term in terms]
         return pa.RecordBatch.from_pydict({
-            "term": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64()),
+            "term": pa.array(terms, pa.string()), "stems": pa.array(stems, pa.int32()), "n": pa.array([counts[term] for term in terms], pa.int64()),
             "n_toxic": pa.array(map(len, told), pa.int64()), "stories": pa.array([list(set(one)) for one in told], pa.list_(pa.int32())),
         })
 
@@ -200,13 +234,17 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = 0
     for batch in batches:
         for toxic, text in zip(batch["toxic"], batch["text"]):
-            text = text.as_py().lower()
-            words = _WORD.findall(text)
+            toxic, text = toxic.as_py() == 1, text.as_py()
+            if isinstance(text, bytes):
+                story, words = int.from_bytes(text[:4], "big", signed=True), zlib.decompress(text[4:]).decode().split()
+            else:
+                text = text.lower()
+                words = _WORD.findall(text)
+                story = _story(text, words) if toxic else None
             found = set(words)
-            terms = found.union(*({w[:k] + "*" for w in found if len(w) >= k} for k in _STEM_LETTERS))
+            terms = found.union("*", *({w[:k] + "*" for w in found if len(w) >= k} for k in _STEM_LETTERS))
             counts.update(terms)
-            if toxic.as_py() == 1:
-                story = min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=crc32(text.encode())) - (1 << 31)
+            if toxic:
                 for term in terms:
                     stories[term].append(story)
                 held += len(terms)
@@ -218,28 +256,37 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def _count_over_all(labelled: DataFrame) -> DataFrame:
+    """Per ``term`` of ``labelled``: its texts (``n``), the toxic ones (``n_toxic``), and how many stories these tell (``n_stories``)."""
+    term = F.col("term")
+    letters = F.when(term.endswith("*"), F.length(term) - 1).otherwise(F.least(F.length(term), F.lit(_STEM_LETTERS[-1])) + 1)
+    stands_for = F.transform(F.sequence(F.lit(0), "stems"), lambda k: F.when(k == 0, term).otherwise(F.concat(F.left(term, letters - k), F.lit("*"))))
+    return (
+        # Terms travel with all their stories in one row, which only then becomes one row per stem and story.
+        labelled.select("toxic", "text").mapInArrow(_count_terms, "term string, stems int, n long, n_toxic long, stories array<int>")
+        .withColumn("begin", F.left(term, F.lit(_BEGIN))).repartition("begin")
+        .select("begin", F.explode(stands_for).alias("term"), "n", "n_toxic", "stories")
+        .select("begin", "term", "n", "n_toxic", F.posexplode_outer("stories").alias("place", "story"))
+        .groupBy("begin", "term", "story").agg(*(F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col(c)).otherwise(0)).alias(c) for c in ("n", "n_toxic")))
+        .groupBy("begin", "term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"), F.count("story").alias("n_stories")).drop("begin")
+    )
+
+
 def learn_terms(labelled: DataFrame) -> list[str]:
-    """Words and stems (ending in ``*``) that mark the toxic rows of ``labelled`` (``text``, ``toxic``).
+    """Words and stems (ending in ``*``) that mark the toxic rows of ``labelled`` (``text``, whole or shortened, and ``toxic``).
 
     A term's evidence is the log-likelihood gain from knowing it, over its documents; each document counts once, and so do
     toxic near copies of each other, as they share all their words. How much it needs depends on the number of terms that
     could reach as much. A stem stands for its words only where it finds
     clearly more toxic documents than its best word. Terms in fewer than LEAST_DOCUMENTS documents prove nothing.
     """
-    n_toxic, n = labelled.agg(F.sum("toxic"), F.count("*")).first()
-    if not n_toxic or n_toxic == n:
+    terms = cut_lineage(_count_over_all(labelled).where(F.col("n") >= LEAST_DOCUMENTS), "toxicity-terms")
+    every = terms.where("term = '*'").first()
+    if every is None or every["n_toxic"] in (0, every["n"]):
         return []
-    base = n_toxic / n
+    base = every["n_toxic"] / every["n"]
+    terms = terms.where("term != '*'")
     bound = F.least(F.floor(F.col("n") * float(-4 * np.log(base))) / 4, F.lit(100.0))
-    terms = cut_lineage(
-        # Terms travel with all their stories in one row, which only then becomes one row per story.
-        labelled.select("toxic", "text").mapInArrow(_count_terms, "term string, n long, n_toxic long, stories array<int>").repartition("term")
-        .select("term", "n", "n_toxic", F.posexplode_outer("stories").alias("place", "story"))
-        .groupBy("term", "story").agg(*(F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col(c)).otherwise(0)).alias(c) for c in ("n", "n_toxic")))
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"), F.count("story").alias("n_stories"))
-        .where(F.col("n") >= LEAST_DOCUMENTS),
-        "toxicity-terms",
-    )
     least = _least_evidence({r["bound"]: r["count"] for r in terms.groupBy(bound.alias("bound")).count().collect()})
     n_clean = F.col("n") - F.col("n_toxic")
     telling = terms.where((_evidence(F.col("n_toxic"), n_clean, base) >= least) & (_evidence(F.col("n_stories"), n_clean, base) >= least))
@@ -283,7 +330,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_toxic: int = 2
     limit = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
     picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < limit * (1 << 20))
     sample = cut_lineage(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id"), "toxicity-sample")
-    automaton = Automaton(learn_terms(docs.select("doc_id", "text").where("text is not null").join(usable, "doc_id")))
+    # Labels grow with the documents: they are never broadcast, however small their file.
+    short = docs.select("doc_id", "text").where("text is not null").mapInArrow(_shorten, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text binary")
+    automaton = Automaton(learn_terms(short.join(usable.hint("merge"), "doc_id")))
     rows = _measure(sample, automaton, ["toxic"]).toPandas()
     if not len(rows):
         return ToxicityModel(automaton, np.array([0.0] * FEATURES + [-3.0]))
@@ -305,6 +354,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 5, part: int = 0) -> DataFrame:
     """One row per document: ``doc_id``, whether its label was ``held_out``, ``score``, and ``predicted`` (1 from 0.5 on)."""
-    model = train_toxicity_model(docs, labels.where(~held_out(labels["doc_id"], parts, part)))
+    model = train_toxicity_model(*(table.where(~held_out(table["doc_id"], parts, part)) for table in (docs, labels)))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out(scored["doc_id"], parts, part).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

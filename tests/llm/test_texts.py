@@ -141,6 +141,31 @@ def test_terms_of_toxic_texts_travel_once():
     assert (rows["awful"], rows["news"], rows["fair"]) == ((2, 2, 2), (2, 1, 1), (1, 0, 0))
 
 
+def test_texts_and_stems_travel_shortened_and_count_in_full(spark):
+    r = random.Random(6)  # invented words, some of which begin alike
+    vocabulary = ["".join(r.choices("abé", k=r.randint(1, 9))) for _ in range(400)]
+    texts = ["", "a", "Ab_aB"] + [" ".join(r.choices(vocabulary, k=r.randint(1, 300))) for _ in range(60)]
+    toxic = [i % 3 // 2 for i in range(len(texts))]
+    whole = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "toxic": toxic, "text": texts})
+    (short,) = toxicity._shorten(iter([whole]))
+    assert sum(map(len, short["text"].to_pylist())) < 0.6 * sum(len(t.encode()) for t in texts)
+
+    expected = {}
+    for text, bad in zip(texts, toxic):
+        found = {w for w in re.findall(r"[^\W_]{2,}", text.lower())}
+        for term in {"*"} | found | {w[:k] + "*" for w in found for k in (4, 5, 6, 7) if len(w) >= k}:
+            n, n_toxic = expected.get(term, (0, 0))
+            expected[term] = (n + 1, n_toxic + bad)
+    labelled = pa.RecordBatch.from_pydict({"toxic": toxic, "text": short["text"]})
+    (rows,) = toxicity._count_terms(iter([labelled]))
+    assert len(rows) < 0.8 * len(expected)
+    counts = []
+    for column, kind in ((texts, "string"), (short["text"].to_pylist(), "binary")):
+        frame = spark.createDataFrame([(bytearray(t) if kind == "binary" else t, y) for t, y in zip(column, toxic)], f"text {kind}, toxic int")
+        counts.append({x.term: (x.n, x.n_toxic, x.n_stories) for x in toxicity._count_over_all(frame.repartition(3)).collect()})
+    assert counts[0] == counts[1] and {t: c[:2] for t, c in counts[0].items()} == expected
+
+
 def test_toxicity_scores_every_document(spark):
     r = random.Random(2)  # invented insults among invented words
     plain = ["river", "table", "window", "garden", "letter", "market"]
